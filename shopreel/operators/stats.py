@@ -39,3 +39,20 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str, probs: dict
         lo, hi, f = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
         out.append((lo + f * (hi - lo)).cast("double").alias(name))
     return g.select(*out)
+
+
+def guarded_corr(x, y):
+    """Aggregate: Pearson correlation, NULL with fewer than 2 pairs or a constant side."""
+    both = x.isNotNull() & y.isNotNull()
+    xs, ys = F.when(both, x.cast("double")), F.when(both, y.cast("double"))
+    vx, vy = F.var_pop(xs), F.var_pop(ys)
+    ok = (F.count(xs) >= 2) & (vx > 0) & (vy > 0)
+    return F.when(ok, F.try_divide(F.covar_pop(xs, ys), F.sqrt(vx * vy)))
+
+
+def guarded_slope(x, y):
+    """Aggregate: least-squares slope of y on x (cov ÷ var), NULL with fewer than 2 pairs or constant x."""
+    both = x.isNotNull() & y.isNotNull()
+    xs, ys = F.when(both, x.cast("double")), F.when(both, y.cast("double"))
+    vx = F.var_pop(xs)
+    return F.when((F.count(xs) >= 2) & (vx > 0), F.try_divide(F.covar_pop(xs, ys), vx))
