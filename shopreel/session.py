@@ -36,16 +36,18 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir`` (via the SparkContext).
 
     Jobs that must materialise intermediate state or write side tables without an explicit
-    path use a fresh subfolder of it, so that every executor can reach what they write.
+    path use a fresh subfolder of it, so that every executor can reach what they write. When
+    the setting is unset (a local session), the warehouse folder is used and set as the
+    checkpoint folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "or pass an explicit output path"
-        )
+        if not root:
+            # Unset: fall back to the session's warehouse, the cluster's own table storage.
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
