@@ -9,8 +9,8 @@ from shopreel.functions.json import is_json_object
 from shopreel.functions.money import percent
 from shopreel.functions.times import HOUR_MICROS, as_timestamp, delay_micros, event_time
 from shopreel.operators import quality
-from shopreel.plans.silver import BOOKING_RULES, DELIVERY_RULES, REVIEW_RULES, SALES_RULES, route_bookings, \
-    route_deliveries, route_reviews, route_sales
+from shopreel.plans.silver import booking_rules, delivery_rules, review_rules, route_bookings, route_deliveries, \
+    route_reviews, route_sales, sales_rules
 from shopreel.sources.tables import FEED_EVENT_TIME, FEED_IDS, FEED_TABLES, TOPIC_TABLES, read_table
 
 FEEDS = list(FEED_TABLES)  # sales, bookings, deliveries, reviews
@@ -46,13 +46,12 @@ def column_profile(spark: SparkSession, data_dir: str, table: str = "pos_bronze"
 
 
 # --------------------------------------------------------------------------- scorecard
-FEED_RULES = {"sales": SALES_RULES, "bookings": BOOKING_RULES, "deliveries": DELIVERY_RULES, "reviews": REVIEW_RULES}
-# The accuracy rules that read bronze columns only (the delivery time rule belongs to timeliness).
+# The accuracy rules of each feed that read bronze columns only (event times belong to timeliness).
 ACCURACY_RULES = {
-    "sales": [SALES_RULES["quantity_positive"], SALES_RULES["unit_price_positive"]],
-    "bookings": [BOOKING_RULES["seats_booked_1_to_10"], BOOKING_RULES["ticket_price_positive"]],
-    "deliveries": [DELIVERY_RULES["quantity_received_positive"], DELIVERY_RULES["unit_cost_positive"]],
-    "reviews": [REVIEW_RULES["rating_1_to_5"]],
+    "sales": (sales_rules, ["quantity_positive", "unit_price_positive"]),
+    "bookings": (booking_rules, ["seats_booked_1_to_10", "ticket_price_positive"]),
+    "deliveries": (delivery_rules, ["quantity_received_positive", "unit_cost_positive"]),
+    "reviews": (review_rules, ["rating_1_to_5"]),
 }
 METRICS = ["completeness", "accuracy", "consistency", "timeliness"]
 
@@ -69,8 +68,9 @@ def feed_scores(bronze: DataFrame, feed: str) -> DataFrame:
     table = FEED_TABLES[feed]
     idc, tsc = FEED_IDS[table], FEED_EVENT_TIME[table]
     ok = F.lit(True)
-    for rule in ACCURACY_RULES[feed]:
-        ok = ok & F.coalesce(rule, F.lit(False))
+    rules, names = ACCURACY_RULES[feed]
+    for name in names:
+        ok = ok & F.coalesce(rules()[name], F.lit(False))
     ts = event_time(tsc)
     timely = ts.isNotNull() & (delay_micros("ingestion_timestamp", ts) <= 48 * HOUR_MICROS)
     a = bronze.agg(F.count(F.lit(1)).alias("n"), F.count_if(_filled(idc) & _filled(tsc)).alias("c"),

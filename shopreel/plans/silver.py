@@ -45,10 +45,11 @@ def _route(latest: Column, quarantine: Column | None, rules: Column, filtered: C
 
 
 # --------------------------------------------------------------------------- sales
-SALES_RULES = {
-    "quantity_positive": F.col("quantity") > 0,
-    "unit_price_positive": F.col("unit_price") > 0,
-}
+def sales_rules() -> dict[str, Column]:
+    return {
+        "quantity_positive": F.col("quantity") > 0,
+        "unit_price_positive": F.col("unit_price") > 0,
+    }
 
 SILVER_TRANSACTION_COLUMNS = [
     "transaction_id", "customer_id", "product_id", "quantity", "unit_price", "total_amount",
@@ -62,7 +63,7 @@ def route_sales(bronze: DataFrame) -> DataFrame:
     df = flag_latest(bronze, ["transaction_id"])
     df = df.withColumn("sale_ts", event_time("timestamp"))
     df = df.withColumn("delay_us", delay_micros("ingestion_timestamp", "sale_ts"))
-    df = df.withColumn("failed_rules", _failed_rules(SALES_RULES))
+    df = df.withColumn("failed_rules", _failed_rules(sales_rules()))
     quarantine = F.col("sale_ts").isNull() | (F.col("delay_us") > QUARANTINE_HOURS * HOUR_MICROS)
     return df.withColumn("route", _route(F.col("_is_latest"), quarantine, F.col("failed_rules")))
 
@@ -90,10 +91,11 @@ def silver_transactions(bronze: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFr
 
 
 # --------------------------------------------------------------------------- bookings
-BOOKING_RULES = {
-    "seats_booked_1_to_10": F.col("seats_booked").between(1, 10),
-    "ticket_price_positive": F.col("ticket_price") > 0,
-}
+def booking_rules() -> dict[str, Column]:
+    return {
+        "seats_booked_1_to_10": F.col("seats_booked").between(1, 10),
+        "ticket_price_positive": F.col("ticket_price") > 0,
+    }
 
 SILVER_SCREENING_COLUMNS = [
     "booking_id", "customer_id", "anime_title", "screening_ts", "date_key", "ticket_type",
@@ -106,7 +108,7 @@ def route_bookings(bronze: DataFrame) -> DataFrame:
     df = flag_latest(bronze, ["booking_id"])
     df = df.withColumn("screening_ts", event_time("screening_time"))
     df = df.withColumn("delay_us", delay_micros("ingestion_timestamp", "screening_ts"))
-    df = df.withColumn("failed_rules", _failed_rules(BOOKING_RULES))
+    df = df.withColumn("failed_rules", _failed_rules(booking_rules()))
     quarantine = F.col("screening_ts").isNull() | (F.col("delay_us") > QUARANTINE_HOURS * HOUR_MICROS)
     return df.withColumn("route", _route(F.col("_is_latest"), quarantine, F.col("failed_rules")))
 
@@ -135,11 +137,12 @@ def silver_screenings(bronze: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFram
 
 
 # --------------------------------------------------------------------------- deliveries
-DELIVERY_RULES = {
-    "shipment_time_parsable": F.col("shipment_ts").isNotNull(),
-    "quantity_received_positive": F.col("quantity_received") > 0,
-    "unit_cost_positive": F.col("unit_cost") > 0,
-}
+def delivery_rules() -> dict[str, Column]:
+    return {
+        "shipment_time_parsable": F.col("shipment_ts").isNotNull(),
+        "quantity_received_positive": F.col("quantity_received") > 0,
+        "unit_cost_positive": F.col("unit_cost") > 0,
+    }
 
 SILVER_INVENTORY_COLUMNS = [
     "update_id", "product_id", "supplier_id", "quantity_received", "unit_cost", "total_cost",
@@ -153,7 +156,7 @@ def route_deliveries(bronze: DataFrame, accepted: Iterable[str] = ("approved",))
     df = df.withColumn("shipment_ts", event_time("shipment_date"))
     df = df.withColumn("delivery_ts", event_time("expected_delivery"))
     df = df.withColumn("delay_us", delay_micros("ingestion_timestamp", "shipment_ts"))
-    df = df.withColumn("failed_rules", _failed_rules(DELIVERY_RULES))
+    df = df.withColumn("failed_rules", _failed_rules(delivery_rules()))
     not_accepted = ~F.coalesce(norm_label("quality_status").isin(accepted), F.lit(False))
     return df.withColumn("route", _route(F.col("_is_latest"), None, F.col("failed_rules"), not_accepted))
 
@@ -182,10 +185,11 @@ def silver_inventory(bronze: DataFrame, as_of: str = DEFAULT_AS_OF, accepted: It
 
 
 # --------------------------------------------------------------------------- reviews
-REVIEW_RULES = {
-    "rating_1_to_5": F.col("rating").between(1, 5),
-    "review_time_parsable": F.col("review_ts").isNotNull(),
-}
+def review_rules() -> dict[str, Column]:
+    return {
+        "rating_1_to_5": F.col("rating").between(1, 5),
+        "review_time_parsable": F.col("review_ts").isNotNull(),
+    }
 
 SILVER_REVIEW_COLUMNS = [
     "review_id", "customer_id", "product_id", "anime_title", "rating", "review_text",
@@ -197,7 +201,7 @@ SILVER_REVIEW_COLUMNS = [
 def route_reviews(bronze: DataFrame) -> DataFrame:
     df = flag_latest(bronze, ["review_id"])
     df = df.withColumn("review_ts", event_time("review_date"))
-    df = df.withColumn("failed_rules", _failed_rules(REVIEW_RULES))
+    df = df.withColumn("failed_rules", _failed_rules(review_rules()))
     return df.withColumn("route", _route(F.col("_is_latest"), None, F.col("failed_rules")))
 
 

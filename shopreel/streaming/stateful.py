@@ -25,7 +25,11 @@ from shopreel.session import run_folder
 from shopreel.streaming.ingest import run_stream
 from shopreel.streaming.lateness import read_table_stream
 
-ARRIVAL = F.struct("ingestion_timestamp", "partition", "offset")
+
+
+def arrival():
+    """Arrival order of a message: ingestion time, then partition, then offset."""
+    return F.struct("ingestion_timestamp", "partition", "offset")
 
 
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame | None:
@@ -53,7 +57,7 @@ def dedupe_batch(batch: DataFrame, batch_id: int, root: str, delay_hours: int) -
         b = b.where(F.col("sale_ts") >= wm)
     b = b.persist()
     try:
-        firsts = (b.groupBy("transaction_id").agg(F.min_by(F.struct(*DEDUPE_COLUMNS), ARRIVAL).alias("r"))
+        firsts = (b.groupBy("transaction_id").agg(F.min_by(F.struct(*DEDUPE_COLUMNS), arrival()).alias("r"))
                   .select("r.*"))
         seen = _earlier_batches(spark, f"{root}/seen", batch_id, "transaction_id string, sale_date date")
         if seen is not None and max_prev is not None:
@@ -89,13 +93,13 @@ def upsert_batch(batch: DataFrame, batch_id: int, root: str, as_of: str) -> None
     cols = batch.columns
     b = batch.persist()
     try:
-        cand = b.groupBy("booking_id").agg(F.max_by(F.struct(*cols), ARRIVAL).alias("r")).select("r.*")
+        cand = b.groupBy("booking_id").agg(F.max_by(F.struct(*cols), arrival()).alias("r")).select("r.*")
         log = _earlier_batches(spark, f"{root}/changes", batch_id,
                                "booking_id string, ingestion_timestamp timestamp, partition int, offset bigint")
         if log is not None:
             prev = (log.join(cand.select("booking_id"), "booking_id", "left_semi").groupBy("booking_id")
-                    .agg(F.max(ARRIVAL).alias("_prev")))
-            cand = cand.join(prev, "booking_id", "left").where(F.col("_prev").isNull() | (ARRIVAL > F.col("_prev"))).drop("_prev")
+                    .agg(F.max(arrival()).alias("_prev")))
+            cand = cand.join(prev, "booking_id", "left").where(F.col("_prev").isNull() | (arrival() > F.col("_prev"))).drop("_prev")
         routed = route_bookings(cand)
         silver = project_screenings(routed, as_of).drop("processed_at")
         changes = routed.select("booking_id", "ingestion_timestamp", "partition", "offset", "route", "failed_rules") \
@@ -111,7 +115,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, root: str, as_of: str) -> None
 def current_silver(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The silver screenings implied by the change log: the latest entry per booking, if valid."""
     log = spark.read.parquet(f"{root}/changes")
-    latest = log.groupBy("booking_id").agg(F.max_by(F.struct(*[c for c in log.columns if c != "booking_id"]), ARRIVAL).alias("r"))
+    latest = log.groupBy("booking_id").agg(F.max_by(F.struct(*[c for c in log.columns if c != "booking_id"]), arrival()).alias("r"))
     cur = latest.select("booking_id", "r.*").where(F.col("route") == "silver")
     return cur.withColumn("processed_at", F.lit(as_of).cast("timestamp")).select(*SILVER_SCREENING_COLUMNS)
 
