@@ -45,3 +45,15 @@ def percent(part: str | Column, total: str | Column) -> Column:
     """part ÷ total × 100, half up to 2 places; 0 when total is 0."""
     p = col_of(part).cast("double") * 100.0 / col_of(total).cast("double")
     return F.when(col_of(total) > 0, F.round(p, 2)).otherwise(F.lit(0.0))
+
+
+def decimal_ratio(num: str | Column, den: str | Column, factor: int = 1, places: int = 2) -> Column:
+    """num × factor ÷ den in exact decimal arithmetic, half up to ``places``; NULL when den is 0 or NULL.
+
+    Inputs are money or counts; going through decimals keeps multi-step ratios such as margins
+    from inheriting binary rounding error (21.875 stays 21.875, not 21.8749…).
+    """
+    n = col_of(num).cast("decimal(30,8)")
+    d = col_of(den).cast("decimal(30,8)")
+    q = F.try_divide(n * F.lit(factor), d)
+    return F.when(d != 0, F.round(q, places).cast("double"))

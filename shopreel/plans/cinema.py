@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopreel import DEFAULT_AS_OF
-from shopreel.functions.money import as_cents_decimal
+from shopreel.functions.money import as_cents_decimal, decimal_ratio
 from shopreel.functions.text import strip
 from shopreel.operators.ranking import top_k, top_k_per_group
 from shopreel.operators.stats import guarded_corr
@@ -97,5 +97,5 @@ def show_performance(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
         F.sum(F.coalesce(as_cents_decimal("concession_amount"), F.lit(0))).alias("conc"),
         guarded_corr(F.col("seats_booked"), F.col("concession_amount")).alias("seat_concession_corr"))
     return g.select("genre", "anime_title_id", "bookings", "seats", F.col("rev").cast("double").alias("revenue"),
-                    F.round(F.col("conc").cast("double") / F.col("seats"), 2).alias("concessions_per_seat"),
+                    decimal_ratio("conc", "seats").alias("concessions_per_seat"),
                     "seat_concession_corr")

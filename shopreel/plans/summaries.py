@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopreel import DEFAULT_AS_OF
-from shopreel.functions.money import as_cents_decimal
+from shopreel.functions.money import as_cents_decimal, decimal_ratio
 from shopreel.functions.text import strip
 from shopreel.plans.facts import known_customer, star_inputs
 from shopreel.plans.silver import load_silver
@@ -18,7 +18,7 @@ def _money(c) -> F.Column:
 
 def _change_pct(cur: str, prev: str):
     return F.when(F.col(prev).isNotNull() & (F.col(prev) != 0),
-                  F.round((F.col(cur) - F.col(prev)).cast("double") / F.col(prev).cast("double") * 100.0, 2))
+                  decimal_ratio(F.col(cur).cast("decimal(30,2)") - F.col(prev).cast("decimal(30,2)"), prev, 100))
 
 
 def distinct_customers(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -37,7 +37,7 @@ def daily_snapshot(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
     return j.select(
         "date_key", F.coalesce(_money("rev"), F.lit(0.0)).alias("revenue"),
         F.coalesce("tx", F.lit(0)).cast("long").alias("transactions"),
-        F.when(F.col("tx") > 0, F.round(F.col("rev").cast("double") / F.col("tx"), 2)).alias("avg_transaction_value"),
+        decimal_ratio("rev", "tx").alias("avg_transaction_value"),
         F.coalesce(_money("crev"), F.lit(0.0)).alias("cinema_revenue"),
         F.coalesce("tickets", F.lit(0)).cast("long").alias("tickets"))
 
