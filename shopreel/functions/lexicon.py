@@ -22,11 +22,26 @@ def bounded_values(df: DataFrame, column: str, limit: int = MAX_INLINE_TERMS) ->
     return sorted(r[0] for r in rows)
 
 
-def terms_of_kind(lexicon: DataFrame, kind: str, label: str | None = None) -> list[str]:
-    sel = lexicon.where(F.col("kind") == kind)
-    if label is not None:
-        sel = sel.where(F.col("label") == label)
-    return bounded_values(sel.select(F.lower("term").alias("term")), "term")
+class Lexicon:
+    """The terms of a lexicon table, read once (with the size bound) for inlining."""
+
+    def __init__(self, lexicon: DataFrame, limit: int = MAX_INLINE_TERMS):
+        rows = (lexicon.select(F.lower("term").alias("term"), "kind", "label").where(F.col("term").isNotNull())
+                .distinct().limit(limit + 1).collect())
+        if len(rows) > limit:
+            raise ValueError(f"lexicon holds more than {limit} terms; too many to inline")
+        self._rows = [(r.term, r.kind, r.label) for r in rows]
+
+    def terms(self, kind: str, label: str | None = None) -> list[str]:
+        return sorted({t for t, k, lb in self._rows if k == kind and (label is None or lb == label)})
+
+    def labels(self, kind: str) -> list[str]:
+        return sorted({lb for _, k, lb in self._rows if k == kind and lb is not None})
+
+
+def terms_of_kind(lexicon: DataFrame | Lexicon, kind: str, label: str | None = None) -> list[str]:
+    lex = lexicon if isinstance(lexicon, Lexicon) else Lexicon(lexicon)
+    return lex.terms(kind, label)
 
 
 def term_array(terms: list[str]) -> Column:

@@ -32,11 +32,6 @@ def date_key(ts: str | Column) -> Column:
     return F.date_format(col_of(ts), "yyyyMMdd").cast("int")
 
 
-def hours_between(later: str | Column, earlier: str | Column) -> Column:
-    """Exact difference in seconds of two timestamps, as a long (microseconds dropped)."""
-    return F.unix_timestamp(col_of(later)) - F.unix_timestamp(col_of(earlier))
-
-
 def delay_seconds(arrival: str | Column, event: str | Column) -> Column:
     """Whole seconds from event to arrival, truncated toward zero."""
     micros = F.unix_micros(col_of(arrival)) - F.unix_micros(col_of(event))

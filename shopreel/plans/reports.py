@@ -47,9 +47,8 @@ def top_products_by_units(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 # --------------------------------------------------------------------------- KPI document
 def _top_names(df: DataFrame, name_col: str, qty_col: str, out_name: str, out_qty: str, k: int = 5):
     totals = (df.groupBy(F.coalesce(F.col(name_col), F.lit("Unknown")).alias(out_name))
-              .agg(F.sum(qty_col).cast("long").alias(out_qty)))
-    top = top_k(totals.where(F.col(out_qty).isNotNull() | F.lit(True)), k,
-                [F.col(out_qty).desc_nulls_last(), F.col(out_name).asc()], "r")
+              .agg(F.sum(F.coalesce(F.col(qty_col), F.lit(0))).cast("long").alias(out_qty)))
+    top = top_k(totals, k, [F.col(out_qty).desc(), F.col(out_name).asc()], "r")
     return top.agg(ordered_array(top, "r", [out_name, out_qty]).alias("top"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopreel import DEFAULT_AS_OF
-from shopreel.functions.lexicon import any_match, bounded_values, count_matches, terms_of_kind
+from shopreel.functions.lexicon import Lexicon, any_match, count_matches
 from shopreel.functions.text import words
 from shopreel.operators.dedupe import latest_copy
 from shopreel.plans.silver import load_silver, score_and_label, sentiment_columns
@@ -33,10 +33,10 @@ def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language with the most stop-word hits; 'und' with no hits, a tie or no text."""
     r = _latest_reviews(spark, data_dir)
-    lex = read_table(spark, data_dir, "text_lexicon")
-    langs = bounded_values(lex.where(F.col("kind") == "stopword"), "label")
+    lex = Lexicon(read_table(spark, data_dir, "text_lexicon"))
+    langs = lex.labels("stopword")
     w = words("review_text")
-    hits = F.array(*[F.struct(count_matches(w, terms_of_kind(lex, "stopword", lg)).alias("n"), F.lit(lg).alias("lang"))
+    hits = F.array(*[F.struct(count_matches(w, lex.terms("stopword", lg)).alias("n"), F.lit(lg).alias("lang"))
                      for lg in langs]) if langs else F.array()
     r = r.select("review_id", "review_text", hits.alias("_h"))
     best = F.array_max(F.transform("_h", lambda x: x["n"]))
@@ -69,16 +69,17 @@ def review_spam(spark: SparkSession, data_dir: str, min_copies: int = 3) -> Data
 def review_topics(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Mentions, mean rating and sentiment counts per lexicon topic over silver reviews."""
     rev = load_silver(spark, data_dir, as_of)["reviews"]
-    lex = read_table(spark, data_dir, "text_lexicon")
-    topics = bounded_values(lex.where(F.col("kind") == "topic"), "label")
+    lexicon = read_table(spark, data_dir, "text_lexicon")
+    lex = Lexicon(lexicon)
+    topics = lex.labels("topic")
     w = words("review_text")
-    tags = F.array_compact(F.array(*[F.when(any_match(w, terms_of_kind(lex, "topic", t)), F.lit(t)) for t in topics])) \
+    tags = F.array_compact(F.array(*[F.when(any_match(w, lex.terms("topic", t)), F.lit(t)) for t in topics])) \
         if topics else F.array().cast("array<string>")
     e = rev.select("rating", "sentiment_label", F.explode(tags).alias("topic"))
     g = e.groupBy("topic").agg(F.count(F.lit(1)).alias("mentions"), F.round(F.avg("rating"), 2).alias("avg_rating"),
                                F.count_if(F.col("sentiment_label") == "positive").alias("positive"),
                                F.count_if(F.col("sentiment_label") == "negative").alias("negative"))
-    labels = lex.where(F.col("kind") == "topic").select(F.col("label").alias("topic")).where(F.col("topic").isNotNull()).distinct()
+    labels = lexicon.where(F.col("kind") == "topic").select(F.col("label").alias("topic")).where(F.col("topic").isNotNull()).distinct()
     j = labels.join(g, "topic", "left")
     return j.select("topic", F.coalesce("mentions", F.lit(0)).cast("long").alias("mentions"), "avg_rating",
                     F.coalesce("positive", F.lit(0)).cast("long").alias("positive"),
@@ -88,8 +89,7 @@ def review_topics(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 def review_keywords(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, k: int = 5) -> DataFrame:
     """Top-k TF-IDF terms of each product's reviews (a product's reviews form one document)."""
     rev = load_silver(spark, data_dir, as_of)["reviews"].where(F.col("product_id").isNotNull())
-    lex = read_table(spark, data_dir, "text_lexicon")
-    stop = terms_of_kind(lex, "stopword")
+    stop = Lexicon(read_table(spark, data_dir, "text_lexicon")).terms("stopword")
     stop_arr = F.array(*[F.lit(s) for s in stop]) if stop else F.array().cast("array<string>")
     terms = F.filter(words("review_text"), lambda t: (F.length(t) >= 3) & ~F.array_contains(stop_arr, t))
     e = rev.select("product_id", F.explode(terms).alias("term"))

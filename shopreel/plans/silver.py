@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopreel import DEFAULT_AS_OF
-from shopreel.functions.lexicon import count_matches, terms_of_kind
+from shopreel.functions.lexicon import Lexicon, count_matches
 from shopreel.functions.money import cents
 from shopreel.functions.text import canonical_label, norm_label, squeeze_spaces, strip, trimmed_or_unknown, words
 from shopreel.functions.times import HOUR_MICROS, as_timestamp, date_key, delay_micros, event_time
@@ -208,8 +208,9 @@ def route_reviews(bronze: DataFrame) -> DataFrame:
 def sentiment_columns(text: Column, lexicon: DataFrame) -> dict[str, Column]:
     """Positive and negative hits, score = (pos − neg) ÷ (pos + neg) (0 without hits) and label."""
     w = words(text)
-    pos = count_matches(w, terms_of_kind(lexicon, "positive"))
-    neg = count_matches(w, terms_of_kind(lexicon, "negative"))
+    lex = Lexicon(lexicon)
+    pos = count_matches(w, lex.terms("positive"))
+    neg = count_matches(w, lex.terms("negative"))
     return {"positive_hits": pos, "negative_hits": neg}
 
 

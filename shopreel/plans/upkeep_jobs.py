@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopreel import DEFAULT_AS_OF
 from shopreel.functions.money import as_cents_decimal, cents
-from shopreel.functions.times import HOUR_MICROS, as_date, as_timestamp, delay_micros, event_time
+from shopreel.functions.times import HOUR_MICROS, as_date, as_timestamp, delay_micros, delay_seconds, event_time
 from shopreel.operators.dedupe import latest_copy
 from shopreel.plans.silver import (SILVER_INVENTORY_COLUMNS, project_inventory, project_transactions,
                                    route_deliveries, route_sales, silver_inventory)
@@ -41,7 +41,7 @@ def late_deliveries(bronze: DataFrame, as_of: str = DEFAULT_AS_OF, hours: int =
     """Latest deliveries shipped more than ``hours`` before arrival, conformed for silver inventory."""
     d = latest_copy(bronze, ["update_id"]).withColumn("ship_ts", event_time("shipment_date"))
     late = d.where(delay_micros("ingestion_timestamp", "ship_ts") > hours * HOUR_MICROS)
-    secs = F.unix_timestamp("ingestion_timestamp") - F.unix_timestamp("ship_ts")
+    secs = delay_seconds("ingestion_timestamp", "ship_ts")
     return late.select(
         "update_id", "product_id", "supplier_id", "quantity_received", "unit_cost",
         cents(F.col("quantity_received") * F.col("unit_cost")).alias("total_cost"),

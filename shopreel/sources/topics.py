@@ -19,8 +19,8 @@ LOG_SCHEMA_DDL = ("topic string, partition int, offset bigint, timestamp timesta
 
 def read_log_stream(spark: SparkSession, data_dir: str, table: str = "topic_messages",
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a landed topic log (Parquet with Kafka's columns) from a data folder."""
-    r = spark.readStream.schema(LOG_SCHEMA_DDL).option("pathGlobFilter", f"{table}.parquet")
+    """Stream a landed topic log (Parquet files ``<table>*.parquet`` with Kafka's columns) from a data folder."""
+    r = spark.readStream.schema(LOG_SCHEMA_DDL).option("pathGlobFilter", f"{table}*.parquet")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.parquet(data_dir.rstrip("/"))

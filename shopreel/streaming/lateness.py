@@ -12,9 +12,13 @@ ROUTES = ("normal", "late", "quarantine")
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a landed table (one Parquet dataset) of a data folder."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """Stream a landed table of a data folder: its files are named ``<table>*.parquet``.
+
+    New files landing in the folder are picked up by later micro-batches.
+    """
+    glob = f"{table}*.parquet"
+    schema = spark.read.option("pathGlobFilter", glob).parquet(data_dir.rstrip("/")).schema
+    r = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.parquet(data_dir.rstrip("/"))
