@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopreel.session import materialize
+
 DEFAULT_BUCKETS = 64
 
 
@@ -35,7 +37,8 @@ def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFram
 def cumulative_counts(df: DataFrame, group: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Distinct (group, value) rows with ``_c`` (count), ``_cum`` (rows ≤ value), ``_prev`` and ``_n`` (group size)."""
     group = list(group)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    # The compact (group, value, count) table feeds the bucket edges and the running counts.
+    counts = materialize(df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c")))
     fractions = [i / buckets for i in range(1, buckets)]
     edges = counts.groupBy(*group).agg(F.percentile_approx(value, fractions, 10_000).alias("_edges"))
     if group:

@@ -9,6 +9,7 @@ from shopreel.functions.text import strip
 from shopreel.operators.stats import exact_quantiles, guarded_corr, guarded_slope
 from shopreel.plans.facts import known_customer, star_inputs
 from shopreel.plans.silver import load_silver
+from shopreel.session import materialize
 from shopreel.sources.tables import read_table
 
 
@@ -19,9 +20,9 @@ def demand_grid(tx: DataFrame, holidays: DataFrame) -> DataFrame:
     the lag windows are partitioned by product, each holding one row per day of the span.
     """
     s = tx.where(F.col("product_id").isNotNull()).withColumn("day", F.to_date("sale_ts"))
-    daily = s.groupBy("product_id", "day").agg(F.sum("quantity").alias("units"))
-    span = s.agg(F.min("day").alias("_a"), F.max("day").alias("_b"))
-    products = s.select("product_id").distinct()
+    daily = materialize(s.groupBy("product_id", "day").agg(F.sum("quantity").alias("units")))
+    span = daily.agg(F.min("day").alias("_a"), F.max("day").alias("_b"))
+    products = daily.select("product_id").distinct()
     grid = products.join(F.broadcast(span), how="inner", on=F.lit(True)).select(
         "product_id", F.explode(F.sequence("_a", "_b")).alias("day"))
     hol = holidays.select(F.col("holiday_date").alias("day")).distinct().withColumn("is_holiday", F.lit(True))
@@ -44,9 +45,9 @@ def seasonal_index(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
     """Monthly units per category ÷ the category's mean monthly units, and units adjusted by it."""
     f = star_inputs(spark, data_dir, as_of)["sales_fact"].where(F.col("category").isNotNull())
     m = f.withColumn("month", F.trunc(F.to_date("sale_ts"), "month"))
-    units = m.groupBy("category", "month").agg(F.sum("quantity").alias("units"))
-    span = m.agg(F.min("month").alias("_a"), F.max("month").alias("_b"))
-    cats = m.select("category").distinct()
+    units = materialize(m.groupBy("category", "month").agg(F.sum("quantity").alias("units")))
+    span = units.agg(F.min("month").alias("_a"), F.max("month").alias("_b"))
+    cats = units.select("category").distinct()
     grid = cats.join(F.broadcast(span), how="inner", on=F.lit(True)).select(
         "category", F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     g = grid.join(units, ["category", "month"], "left").withColumn("units", F.coalesce("units", F.lit(0)).cast("long"))
@@ -69,7 +70,7 @@ def flag_outliers(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     """Sales whose amount lies outside their category's interquartile fences (exact quartiles)."""
     tx = load_silver(spark, data_dir, as_of)["transactions"]
     cat = read_table(spark, data_dir, "product_catalog").select("product_id", F.lower(strip("category")).alias("category"))
-    s = tx.join(cat, "product_id", "left").select("transaction_id", "category", "final_amount")
+    s = materialize(tx.join(cat, "product_id", "left").select("transaction_id", "category", "final_amount"))
     q = exact_quantiles(s, ["category"], "final_amount", {"q1": 0.25, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(F.col("category").alias("_c"), (F.col("q1") - k * iqr).alias("lower_fence"),

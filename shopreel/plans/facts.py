@@ -16,6 +16,7 @@ from shopreel.functions.times import date_key
 from shopreel.operators.asof import join_as_of
 from shopreel.plans.dimensions import calendar, title_dimension, title_lookup, title_name_key
 from shopreel.plans.silver import load_silver
+from shopreel.session import materialize
 from shopreel.sources.tables import read_table
 
 
@@ -252,5 +253,6 @@ def fact_daily_summary_build(spark: SparkSession, data_dir: str, as_of: str = DE
                              start: str = "2025-01-01", end: str = "2025-06-30") -> DataFrame:
     """The daily business summary for every calendar day between ``start`` and ``end``."""
     s = star_inputs(spark, data_dir, as_of)
-    return daily_summary(spark, s["sales_fact"], s["attendance_fact"], s["inventory"], s["reviews"],
+    # Each fact feeds several per-day aggregates: compute it once.
+    return daily_summary(spark, materialize(s["sales_fact"]), materialize(s["attendance_fact"]), s["inventory"], s["reviews"],
                          read_table(spark, data_dir, "holiday_dates"), start, end)

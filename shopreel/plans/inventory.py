@@ -9,6 +9,7 @@ from shopreel.functions.text import norm_label
 from shopreel.functions.times import event_time
 from shopreel.operators.stats import exact_quantiles
 from shopreel.plans.silver import load_silver
+from shopreel.session import materialize
 from shopreel.sources.tables import read_table
 
 
@@ -43,7 +44,7 @@ def running_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     The opening stock (reported stock minus the change of the first movement) is a
     combinable ``min_by`` aggregate.
     """
-    mv = movements(read_table(spark, data_dir, "stock_movements")).withColumn("day", F.to_date("ts"))
+    mv = materialize(movements(read_table(spark, data_dir, "stock_movements")).withColumn("day", F.to_date("ts")))
     key = ["product_id", "warehouse_id"]
     change = F.coalesce("stock_change", F.lit(0))
     in_day = Window.partitionBy(*key, "day").orderBy("ts", "update_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -67,7 +68,7 @@ def inventory_turnover(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     mv = read_table(spark, data_dir, "stock_movements").dropDuplicates(["update_id"])
     stock = mv.groupBy("product_id").agg(F.avg("current_stock").alias("mean_stock"))
     j = stock.join(sold, "product_id", "left").withColumn("units_sold", F.coalesce("units_sold", F.lit(0)).cast("long"))
-    j = j.withColumn("turnover", F.when(F.col("mean_stock") > 0, F.col("units_sold") / F.col("mean_stock")))
+    j = materialize(j.withColumn("turnover", F.when(F.col("mean_stock") > 0, F.col("units_sold") / F.col("mean_stock"))))
     q = exact_quantiles(j, [], "turnover", {"q1": 0.25, "q3": 0.75}).drop("n")
     j = j.join(F.broadcast(q), how="inner", on=F.lit(True))
     mover = (F.when(F.col("turnover").isNull(), F.lit(None).cast("string")).when(F.col("turnover") >= F.col("q3"), "fast")
@@ -81,8 +82,9 @@ def stock_alerts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
     snap = inventory_snapshot(spark, data_dir)
     stock = snap.groupBy("product_id").agg(F.sum(F.coalesce("latest_stock", F.lit(0))).cast("long").alias("stock"))
     tx = load_silver(spark, data_dir, as_of)["transactions"]
-    span = tx.agg((F.datediff(F.max(F.to_date("sale_ts")), F.min(F.to_date("sale_ts"))) + 1).alias("_days"))
-    sold = tx.groupBy("product_id").agg(F.sum("quantity").alias("_units"))
+    per_day = materialize(tx.groupBy("product_id", F.to_date("sale_ts").alias("day")).agg(F.sum("quantity").alias("q")))
+    span = per_day.agg((F.datediff(F.max("day"), F.min("day")) + 1).alias("_days"))
+    sold = per_day.groupBy("product_id").agg(F.sum("q").alias("_units"))
     j = stock.join(sold, "product_id", "left").join(F.broadcast(span), how="inner", on=F.lit(True))
     demand = F.coalesce(F.col("_units"), F.lit(0)) / F.col("_days")
     j = j.withColumn("daily_demand", demand.cast("double")).withColumn("reorder_point", F.col("daily_demand") * lead_days)

@@ -73,10 +73,10 @@ def feed_scores(bronze: DataFrame, feed: str) -> DataFrame:
         ok = ok & F.coalesce(rules()[name], F.lit(False))
     ts = event_time(tsc)
     timely = ts.isNotNull() & (delay_micros("ingestion_timestamp", ts) <= 48 * HOUR_MICROS)
-    a = bronze.agg(F.count(F.lit(1)).alias("n"), F.count_if(_filled(idc) & _filled(tsc)).alias("c"),
-                   F.count_if(ok).alias("a"), F.count_if(timely).alias("t"))
-    ids = bronze.groupBy(idc).agg(F.count(F.lit(1)).alias("_c")).agg(F.count(F.lit(1)).alias("u"))
-    j = a.join(F.broadcast(ids), how="inner", on=F.lit(True))
+    # One scan: distinct ids count NULL as one more group, as the duplicate profile does.
+    j = bronze.agg(F.count(F.lit(1)).alias("n"), F.count_if(_filled(idc) & _filled(tsc)).alias("c"),
+                   F.count_if(ok).alias("a"), F.count_if(timely).alias("t"),
+                   (F.count_distinct(idc) + F.max(F.col(idc).isNull().cast("int"))).alias("u"))
     dup = F.when(F.col("n") > 0, (F.col("n") - F.col("u")) * 100.0 / F.col("n")).otherwise(F.lit(0.0))
     return j.select(F.lit(feed).alias("feed"), _share("c").alias("completeness"), _share("a").alias("accuracy"),
                     (100.0 - dup).alias("consistency"), _share("t").alias("timeliness"))

@@ -9,6 +9,7 @@ from shopreel.functions.money import cents, sum_cents
 from shopreel.functions.times import as_timestamp
 from shopreel.operators.dedupe import latest_copy
 from shopreel.operators.ranking import ordered_array, top_k
+from shopreel.session import materialize
 from shopreel.sources.tables import read_table
 
 
@@ -129,8 +130,11 @@ def business_kpi_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
 
     With ``out_root`` the report is also published there as one JSON document per run.
     """
-    pos = latest_copy(read_table(spark, data_dir, "pos_bronze"), ["transaction_id"])
-    cinema = latest_copy(read_table(spark, data_dir, "booking_bronze"), ["booking_id"])
+    # The latest copies of sales and bookings each feed two sections: compute them once.
+    pos = materialize(latest_copy(read_table(spark, data_dir, "pos_bronze"), ["transaction_id"])
+                      .select("quantity", "unit_price", "product_name"))
+    cinema = materialize(latest_copy(read_table(spark, data_dir, "booking_bronze"), ["booking_id"])
+                         .select("seats_booked", "ticket_price", "anime_title"))
     inventory = latest_copy(read_table(spark, data_dir, "delivery_bronze"), ["update_id"])
     report = kpi_report(pos, cinema, inventory, as_of)
     if out_root is not None:

@@ -13,6 +13,7 @@ from shopreel.functions.lexicon import Lexicon, any_match, count_matches
 from shopreel.functions.text import words
 from shopreel.operators.dedupe import latest_copy
 from shopreel.plans.silver import load_silver, score_and_label, sentiment_columns
+from shopreel.session import materialize
 from shopreel.sources.tables import read_table
 
 
@@ -93,7 +94,7 @@ def review_keywords(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
     stop_arr = F.array(*[F.lit(s) for s in stop]) if stop else F.array().cast("array<string>")
     terms = F.filter(words("review_text"), lambda t: (F.length(t) >= 3) & ~F.array_contains(stop_arr, t))
     e = rev.select("product_id", F.explode(terms).alias("term"))
-    tc = e.groupBy("product_id", "term").agg(F.count(F.lit(1)).alias("_c"))
+    tc = materialize(e.groupBy("product_id", "term").agg(F.count(F.lit(1)).alias("_c")))
     per_doc = Window.partitionBy("product_id")
     tc = tc.withColumn("_tf", F.col("_c") / F.sum("_c").over(per_doc))
     df = tc.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))

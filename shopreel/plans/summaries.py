@@ -9,6 +9,7 @@ from shopreel.functions.money import as_cents_decimal, decimal_ratio
 from shopreel.functions.text import strip
 from shopreel.plans.facts import known_customer, star_inputs
 from shopreel.plans.silver import load_silver
+from shopreel.session import materialize
 from shopreel.sources.tables import read_table
 
 
@@ -78,9 +79,9 @@ def growth_trends(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     """Month-over-month change of revenue, customers and units, months without sales filled with 0."""
     tx = load_silver(spark, data_dir, as_of)["transactions"]
     m = tx.withColumn("month", F.trunc(F.to_date("sale_ts"), "month"))
-    g = m.groupBy("month").agg(F.sum(as_cents_decimal("final_amount")).alias("rev"),
-                               F.count_distinct(F.when(known_customer(), F.col("customer_id"))).alias("customers"),
-                               F.sum("quantity").alias("units"))
+    g = materialize(m.groupBy("month").agg(F.sum(as_cents_decimal("final_amount")).alias("rev"),
+                                           F.count_distinct(F.when(known_customer(), F.col("customer_id"))).alias("customers"),
+                                           F.sum("quantity").alias("units")))
     span = g.agg(F.min("month").alias("a"), F.max("month").alias("b"))
     months = span.select(F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     j = months.join(g, "month", "left").select(

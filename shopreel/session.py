@@ -54,3 +54,15 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/shopreel-runs/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and continue from the stored rows.
+
+    Used where one intermediate feeds several branches of a job: the branches then read the
+    stored rows instead of each recomputing (and rescanning) the input. The checkpoint is
+    reliable (in the shared folder), so a lost executor does not force a recomputation of
+    the lineage.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
