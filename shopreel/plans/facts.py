@@ -15,7 +15,7 @@ from shopreel.functions.text import sha256_hex, strip
 from shopreel.functions.times import date_key
 from shopreel.operators.asof import join_as_of
 from shopreel.plans.dimensions import calendar, title_dimension, title_lookup, title_name_key
-from shopreel.plans.silver import load_silver
+from shopreel.plans.silver import LazyFrames, load_silver
 from shopreel.session import materialize
 from shopreel.sources.tables import read_table
 
@@ -121,20 +121,26 @@ def activity_log(sales_f: DataFrame, attendance_f: DataFrame, reviews: DataFrame
     return purchases.unionByName(screenings).unionByName(revs)
 
 
-def star_inputs(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """Silver tables, facts and the title dimension as lazy plans over the landed tables."""
+def star_inputs(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> LazyFrames:
+    """Silver tables, facts and the title dimension, each planned on first use."""
     silver = load_silver(spark, data_dir, as_of)
-    catalog = read_table(spark, data_dir, "product_catalog")
-    titles = title_dimension(read_table(spark, data_dir, "title_schedule"), as_of)
-    att = attendance_with_titles(silver["screenings"], titles)
-    return {
-        **silver,
-        "catalog": catalog,
-        "titles": titles,
-        "sales_fact": sales_fact(silver["transactions"], catalog, with_category=True),
-        "attendance_titled": att,
-        "attendance_fact": att.select(*FACT_ATTENDANCE_COLUMNS),
-    }
+    frames: LazyFrames | None = None
+
+    def get(name: str) -> DataFrame:
+        return frames[name]
+
+    frames = LazyFrames({
+        "transactions": lambda: silver["transactions"],
+        "screenings": lambda: silver["screenings"],
+        "inventory": lambda: silver["inventory"],
+        "reviews": lambda: silver["reviews"],
+        "catalog": lambda: read_table(spark, data_dir, "product_catalog"),
+        "titles": lambda: title_dimension(read_table(spark, data_dir, "title_schedule"), as_of),
+        "sales_fact": lambda: sales_fact(get("transactions"), get("catalog"), with_category=True),
+        "attendance_titled": lambda: attendance_with_titles(get("screenings"), get("titles")),
+        "attendance_fact": lambda: get("attendance_titled").select(*FACT_ATTENDANCE_COLUMNS),
+    })
+    return frames
 
 
 def customer_activity_log(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -13,7 +13,7 @@ one place, which makes the layers reconcilable:
 """
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -312,12 +312,31 @@ def silver_reviews_build(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
                     SILVER_REVIEW_COLUMNS)
 
 
-def load_silver(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The four silver tables as lazy plans over the landed bronze tables."""
-    return {
-        "transactions": silver_transactions(read_table(spark, data_dir, "pos_bronze"), as_of),
-        "screenings": silver_screenings(read_table(spark, data_dir, "booking_bronze"), as_of),
-        "inventory": silver_inventory(read_table(spark, data_dir, "delivery_bronze"), as_of),
-        "reviews": silver_reviews(read_table(spark, data_dir, "review_bronze"),
-                                  read_table(spark, data_dir, "text_lexicon"), as_of),
-    }
+class LazyFrames(Mapping):
+    """A mapping of named DataFrames, each planned only when first asked for."""
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def load_silver(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> LazyFrames:
+    """The four silver tables as plans over the landed bronze tables (planned on first use)."""
+    return LazyFrames({
+        "transactions": lambda: silver_transactions(read_table(spark, data_dir, "pos_bronze"), as_of),
+        "screenings": lambda: silver_screenings(read_table(spark, data_dir, "booking_bronze"), as_of),
+        "inventory": lambda: silver_inventory(read_table(spark, data_dir, "delivery_bronze"), as_of),
+        "reviews": lambda: silver_reviews(read_table(spark, data_dir, "review_bronze"),
+                                          read_table(spark, data_dir, "text_lexicon"), as_of),
+    })
