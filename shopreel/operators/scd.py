@@ -39,9 +39,15 @@ def version_key(key: str, start: str) -> Column:
 
 
 def latest_per_extract(extracts: DataFrame, key: str, ts: str) -> DataFrame:
-    """Rows of one extract share the calendar day of ``ts``; the latest row per key and day wins."""
-    w = Window.partitionBy(key, F.to_date(ts)).orderBy(F.col(ts).desc())
-    return (extracts.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"))
+    """Rows of one extract share the calendar day of ``ts``; the latest row per key and day wins.
+
+    The window is partitioned by the key alone (the last row of each day is the one whose
+    next row falls on another day), so later per-key windows reuse the same partitioning.
+    """
+    w = Window.partitionBy(key).orderBy(ts)
+    nxt = F.lead(F.to_date(ts)).over(w)
+    return extracts.withColumn("_next_day", nxt).where(
+        F.col("_next_day").isNull() | (F.col("_next_day") != F.to_date(ts))).drop("_next_day")
 
 
 def scd2_from_extracts(extracts: DataFrame, key: str, tracked: Sequence[str], attrs: Sequence[str],
@@ -53,7 +59,7 @@ def scd2_from_extracts(extracts: DataFrame, key: str, tracked: Sequence[str], at
     Returns ``key, *tracked, *attrs, effective_start, effective_end, is_current``.
     """
     rows = latest_per_extract(extracts, key, ts)
-    first_extract = rows.agg(F.min(F.to_date(ts)).alias("_first_day"))
+    first_extract = extracts.agg(F.min(F.to_date(ts)).alias("_first_day"))
     by_key = Window.partitionBy(key).orderBy(ts)
     prev = [F.lag(c).over(by_key) for c in tracked]
     changed = F.lit(False)
