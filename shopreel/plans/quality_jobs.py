@@ -148,21 +148,37 @@ STAR_EDGES = [
 ]
 
 
-def orphans(fact: DataFrame, fk: str, ref: DataFrame, pk: str, edge: str) -> DataFrame:
-    """Values of ``fk`` (counted per value first) with no equal ``pk`` — an anti-join."""
-    counts = fact.where(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
-    keys = ref.select(F.col(pk).alias("key_value")).where(F.col("key_value").isNotNull()).distinct()
-    return counts.join(keys, "key_value", "left_anti").select(F.lit(edge).alias("edge"), "key_value", "rows")
+def edge_values(df: DataFrame, edges: list[tuple[str, str]]) -> DataFrame:
+    """(edge, key_value) for every non-NULL value of the listed columns: one pass over the table."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(name).alias("edge"), F.col(col).cast("string").alias("key_value"))
+                                for name, col in edges]))
+    return df.select(pairs.alias("p")).select("p.*").where(F.col("key_value").isNotNull())
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Foreign-key values with no reference row, per edge of the star."""
-    parts = [orphans(read_table(spark, data_dir, t), c, read_table(spark, data_dir, rt), rc, f"{t}.{c}")
-             for t, c, rt, rc in STAR_EDGES]
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    return u
+    """Foreign-key values with no reference row, per edge of the star.
+
+    Each table is scanned once, its foreign-key columns unpivoted into (edge, value) pairs and
+    counted per pair (a combinable aggregate); one anti-join against the reference keys of
+    every edge then keeps the orphans.
+    """
+    by_table: dict[str, list[tuple[str, str]]] = {}
+    refs: dict[tuple[str, str], list[str]] = {}
+    for t, c, rt, rc in STAR_EDGES:
+        by_table.setdefault(t, []).append((f"{t}.{c}", c))
+        refs.setdefault((rt, rc), []).append(f"{t}.{c}")
+    facts = None
+    for t, edges in by_table.items():
+        part = edge_values(read_table(spark, data_dir, t), edges)
+        facts = part if facts is None else facts.unionByName(part)
+    counts = facts.groupBy("edge", "key_value").agg(F.count(F.lit(1)).alias("rows"))
+    keys = None
+    for (rt, rc), edge_names in refs.items():
+        vals = read_table(spark, data_dir, rt).select(F.col(rc).cast("string").alias("key_value")).where(
+            F.col("key_value").isNotNull()).distinct()
+        part = vals.select(F.explode(F.array(*[F.lit(e) for e in edge_names])).alias("edge"), "key_value")
+        keys = part if keys is None else keys.unionByName(part)
+    return counts.join(keys, ["edge", "key_value"], "left_anti").select("edge", "key_value", "rows")
 
 
 # --------------------------------------------------------------------------- lateness
