@@ -88,6 +88,16 @@ def scd2_from_extracts(extracts: DataFrame, key: str, tracked: Sequence[str], at
     )
 
 
+def changed_rows(incoming: DataFrame, dim: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """Incoming rows whose tracked columns differ (null-safely) from the key's open version."""
+    cur = dim.where(F.col("effective_end").isNull()).select(key, *[F.col(c).alias(f"_cur_{c}") for c in tracked])
+    j = incoming.join(cur, key)
+    differs = F.lit(False)
+    for c in tracked:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"_cur_{c}"))
+    return j.where(differs).drop(*[f"_cur_{c}" for c in tracked])
+
+
 def scd2_apply(dim: DataFrame, incoming: DataFrame, key: str, tracked: Sequence[str], attrs: Sequence[str],
                as_of: Column, open_start: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply one extract (one row per key) to a version table.

@@ -35,6 +35,11 @@ def _failed_rules(rules: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in rules.items()]))
 
 
+def apply_rules(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Add ``failed_rules`` (names of failed rules; a NULL predicate fails) and ``passes_rules``."""
+    return df.withColumn("failed_rules", _failed_rules(rules)).withColumn("passes_rules", F.size("failed_rules") == 0)
+
+
 def _route(latest: Column, quarantine: Column | None, rules: Column, filtered: Column | None = None) -> Column:
     r = F.when(~latest, F.lit("superseded"))
     if filtered is not None:

@@ -49,6 +49,14 @@ def _factor(text: str) -> F.Column:
     return F.coalesce(F.col(text).try_cast("decimal(38,10)").cast("double"), F.lit(0.0))
 
 
+def add_lineage(df: DataFrame, stage: str, as_of: str = DEFAULT_AS_OF, path_col: str = "source_file") -> DataFrame:
+    """processed_at, source_file (the row's input file unless already present) and processing_stage."""
+    out = df.withColumn("processing_stage", F.lit(stage)).withColumn("processed_at", as_timestamp(as_of))
+    if path_col not in df.columns:
+        out = out.withColumn(path_col, F.col("_metadata.file_path"))
+    return out
+
+
 def clean_records(records: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Total and lineage per raw record: price rounded half up to cents × quantity truncated toward zero.
 
@@ -63,9 +71,8 @@ def clean_records(records: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         total = F.when(F.col("feed") == f, t).otherwise(total)
     rid = F.coalesce(*[F.when(F.col(c) != "", F.col(c)) for c in ("transaction_id", "booking_id", "update_id", "review_id")],
                      F.col("id"), F.lit("unknown"))
-    r = records.withColumn("feed", feed)
-    return r.select("feed", rid.alias("record_id"), total.alias("total"), F.lit("silver").alias("processing_stage"),
-                    as_timestamp(as_of).alias("processed_at"), "source_file")
+    r = add_lineage(records.withColumn("feed", feed), "silver", as_of)
+    return r.select("feed", rid.alias("record_id"), total.alias("total"), "processing_stage", "processed_at", "source_file")
 
 
 def write_clean_json(clean: DataFrame, root: str) -> None:

@@ -32,6 +32,15 @@ def read_kafka_stream(spark: SparkSession, bootstrap: str, topics: list[str], st
             .option("subscribe", ",".join(topics)).option("startingOffsets", starting).load())
 
 
+def add_ingest_metadata(log: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+    """Transport columns of a message: key as text, broker time, partition, offset and ingestion time."""
+    return log.withColumns({
+        "message_key": F.col("key").cast("string"),
+        "kafka_timestamp": F.col("timestamp"),
+        "ingestion_timestamp": ingested_at if ingested_at is not None else F.current_timestamp(),
+    })
+
+
 def decode_topic(log: DataFrame, topic: str) -> DataFrame:
     """Messages of one topic decoded with its fixed schema, plus transport metadata.
 
@@ -39,14 +48,11 @@ def decode_topic(log: DataFrame, topic: str) -> DataFrame:
     that is not a JSON object keeps the row with every payload column NULL.
     """
     schema = payload_schema(topic)
-    m = log.where(F.col("topic") == topic)
+    m = add_ingest_metadata(log.where(F.col("topic") == topic))
     text = F.when(is_json_object("value"), F.col("value").cast("string"))
     data = F.from_json(text, schema)
-    return m.select(
-        *[data[f.name].alias(f.name) for f in schema.fields],
-        F.col("key").cast("string").alias("message_key"),
-        F.col("timestamp").alias("kafka_timestamp"), "partition", "offset",
-        F.current_timestamp().alias("ingestion_timestamp"))
+    return m.select(*[data[f.name].alias(f.name) for f in schema.fields],
+                    "message_key", "kafka_timestamp", "partition", "offset", "ingestion_timestamp")
 
 
 def archive_rows(log: DataFrame) -> DataFrame:
