@@ -245,7 +245,7 @@ def silver_reviews(bronze: DataFrame, lexicon: DataFrame, as_of: str = DEFAULT_A
 
 
 # --------------------------------------------------------------------------- writing
-def side_tables(routed: DataFrame, id_col: str, ts_col: str) -> dict[str, DataFrame]:
+def side_tables(routed: DataFrame) -> dict[str, DataFrame]:
     """Quarantine and rejected side tables of one routed feed (bronze columns kept)."""
     drop = ["_is_latest", "delay_us"]
     quarantine = routed.where(F.col("route") == "quarantine").drop(*drop, "failed_rules")
@@ -268,11 +268,11 @@ def write_side_table(df: DataFrame, path: str) -> None:
 
 # --------------------------------------------------------------------------- jobs
 def _publish(spark: SparkSession, silver: DataFrame, routed: DataFrame, out_root: str | None,
-             id_col: str, ts_col: str, columns: list[str]) -> DataFrame:
+             columns: list[str]) -> DataFrame:
     if out_root is None:
         return silver
     write_silver(silver, f"{out_root}/silver")
-    for name, df in side_tables(routed, id_col, ts_col).items():
+    for name, df in side_tables(routed).items():
         write_side_table(df, f"{out_root}/{name}")
     return spark.read.parquet(f"{out_root}/silver").select(*columns)
 
@@ -289,23 +289,21 @@ def silver_transactions_build(spark: SparkSession, data_dir: str, as_of: str = D
     silver = project_transactions(routed, as_of)
     if out_root is not None:
         silver.where("is_late_arrival").write.mode("overwrite").parquet(f"{out_root}/late")
-    return _publish(spark, silver, routed, out_root, "transaction_id", "sale_ts", SILVER_TRANSACTION_COLUMNS)
+    return _publish(spark, silver, routed, out_root, SILVER_TRANSACTION_COLUMNS)
 
 
 def silver_screenings_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                             out_root: str | None = None) -> DataFrame:
     """Silver screenings from bronze bookings (quarantine and rejected side tables with ``out_root``)."""
     routed = route_bookings(read_table(spark, data_dir, "booking_bronze"))
-    return _publish(spark, project_screenings(routed, as_of), routed, out_root, "booking_id", "screening_ts",
-                    SILVER_SCREENING_COLUMNS)
+    return _publish(spark, project_screenings(routed, as_of), routed, out_root, SILVER_SCREENING_COLUMNS)
 
 
 def silver_inventory_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                            accepted: Iterable[str] = ("approved",), out_root: str | None = None) -> DataFrame:
     """Silver inventory from bronze deliveries: accepted statuses only, validated."""
     routed = route_deliveries(read_table(spark, data_dir, "delivery_bronze"), accepted)
-    return _publish(spark, project_inventory(routed, as_of), routed, out_root, "update_id", "shipment_ts",
-                    SILVER_INVENTORY_COLUMNS)
+    return _publish(spark, project_inventory(routed, as_of), routed, out_root, SILVER_INVENTORY_COLUMNS)
 
 
 def silver_reviews_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -313,8 +311,7 @@ def silver_reviews_build(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     """Silver reviews with cleaned text and a lexicon sentiment score."""
     routed = route_reviews(read_table(spark, data_dir, "review_bronze"))
     lexicon = read_table(spark, data_dir, "text_lexicon")
-    return _publish(spark, project_reviews(routed, lexicon, as_of), routed, out_root, "review_id", "review_ts",
-                    SILVER_REVIEW_COLUMNS)
+    return _publish(spark, project_reviews(routed, lexicon, as_of), routed, out_root, SILVER_REVIEW_COLUMNS)
 
 
 class LazyFrames(Mapping):

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from shopreel.functions.money import cents, percent
 from shopreel.functions.text import squeeze_spaces, strip, words

@@ -1,5 +1,4 @@
 """Two-level window jobs checked against straightforward pandas computations at sf0.01."""
-import pandas as pd
 from pyspark.sql import functions as F
 
 from shopreel.plans import customers, inventory

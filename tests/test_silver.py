@@ -75,3 +75,16 @@ def test_screening_amounts_and_labels(spark):
     assert s["B3"].concession_amount == 2.26 and s["B3"].total_amount == 12.26
     routed = route_bookings(spark.createDataFrame(rows, BOOKING_SCHEMA))
     assert routed.where("booking_id = 'B2'").first().failed_rules == ["seats_booked_1_to_10"]
+
+
+def test_written_silver_and_side_tables_balance(spark, sf0001, scratch_dir):
+    from shopreel.plans.silver import silver_screenings_build
+    from shopreel.sources.tables import read_table
+    silver = silver_screenings_build(spark, sf0001, out_root=scratch_dir)
+    q = spark.read.parquet(f"{scratch_dir}/quarantine").count()
+    r = spark.read.parquet(f"{scratch_dir}/rejected")
+    assert r.where(F.size("failed_rules") == 0).count() == 0
+    bronze = read_table(spark, sf0001, "booking_bronze")
+    distinct_ids = bronze.select("booking_id").distinct().count()
+    assert silver.count() + q + r.count() == distinct_ids
+    assert silver.where(F.col("date_key").isNull()).count() == 0

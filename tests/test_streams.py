@@ -2,8 +2,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from shopreel.plans.silver import silver_screenings
 from shopreel.streaming.lateness import sales_lateness_stream_router, stream_volumes
 from shopreel.streaming.stateful import silver_stream_upsert, stream_dedupe
