@@ -42,14 +42,19 @@ def shared_root(spark: SparkSession) -> str:
     the setting is unset (a local session), the warehouse folder is used and set as the
     checkpoint folder.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a remote (Connect) session has no SparkContext; its server owns the setting
+    root = sc.getCheckpointDir() if sc is not None else None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
             # Unset: fall back to the session's warehouse, the cluster's own table storage.
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        if sc is not None:
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
