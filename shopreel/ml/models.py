@@ -29,9 +29,15 @@ def holdout(key: str, share: float = 0.2) -> F.Column:
 
 
 def churn_model(features: DataFrame, max_iter: int = 50):
-    """Fit a logistic regression of ``churned`` on recency, frequency, spend and feed count."""
-    data = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features").transform(
-        features.withColumn("label", F.col("churned").cast("double")))
+    """Fit a logistic regression of ``churned`` on recency, frequency, spend and feed count.
+
+    Counts and spend are heavy-tailed (shared accounts gather thousands of activities), so
+    the model sees ``log1p`` of each feature; a few extreme customers then cannot dominate
+    the fitted slope.
+    """
+    logged = [F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(f"_log_{c}") for c in CHURN_FEATURES]
+    data = VectorAssembler(inputCols=[f"_log_{c}" for c in CHURN_FEATURES], outputCol="features").transform(
+        features.select("*", *logged).withColumn("label", F.col("churned").cast("double")))
     train = data.where(~holdout("customer_id"))
     model = LogisticRegression(maxIter=max_iter, regParam=0.01, standardization=True).fit(train)
     return model, data

@@ -61,3 +61,38 @@ def test_dense_ids_are_unique_and_dense(spark):
     ids = dense_ids(keys, "k", buckets=7)
     got = sorted(r.id for r in ids.collect())
     assert got == list(range(997))
+
+
+def _brute_latest(rows):
+    """Per key, the greatest (ingestion_timestamp, partition, offset) with NULLs oldest."""
+    best = {}
+    for r in rows:
+        pos = tuple((0, 0) if v is None else (1, v) for v in r[1:4])
+        if r[0] not in best or pos > best[r[0]]:
+            best[r[0]] = pos
+    return best
+
+
+def test_flag_latest_flags_one_latest_row_per_key_with_hot_and_null_keys(spark):
+    from shopreel.operators.dedupe import flag_latest, latest_copy
+    rnd = random.Random(7)
+    rows = []
+    for i in range(3000):
+        # a third of all rows are copies of one id, some of them exact repeats
+        key = "HOT" if i % 3 == 0 else (None if i % 17 == 0 else f"id{rnd.randrange(400)}")
+        ts = None if i % 29 == 0 else dt.datetime(2025, 1, 1) + dt.timedelta(minutes=rnd.randrange(50))
+        rows.append((key, ts, rnd.randrange(3), None if i % 31 == 0 else rnd.randrange(20), i))
+    df = spark.createDataFrame(rows, "id string, ingestion_timestamp timestamp, partition int, offset int, n int").repartition(24)
+    got = flag_latest(df, ["id"], salts=6).toPandas()
+    assert len(got) == len(rows)
+    flagged = got[got["_is_latest"]]
+    assert flagged["id"].isna().sum() == 1
+    assert flagged["id"].dropna().is_unique
+    best = _brute_latest(rows)
+    assert set(flagged["id"].where(flagged["id"].notna(), "<null>")) == {k if k is not None else "<null>" for k in best}
+    for r in flagged.itertuples():
+        pos = tuple((0, 0) if v is None or v != v else (1, v) for v in (
+            None if r.ingestion_timestamp is None or str(r.ingestion_timestamp) == "NaT" else r.ingestion_timestamp.to_pydatetime(),
+            r.partition, None if r.offset != r.offset else int(r.offset)))
+        assert pos == best[None if r.id is None else r.id]
+    assert latest_copy(df, ["id"]).count() == len(best)
