@@ -39,23 +39,23 @@ def inventory_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net stock position after each movement per product and warehouse, with the reported-stock gap.
 
-    Running sums are taken per (product, warehouse, day) and offset by the totals of earlier
-    days, so a product with a very large share of movements is still spread over many tasks.
+    Running sums are taken per (product, warehouse, hour) and offset by the totals of earlier
+    hours, so a product with a very large share of movements is still spread over many tasks.
     The opening stock (reported stock minus the change of the first movement) is a
     combinable ``min_by`` aggregate.
     """
-    mv = materialize(movements(read_table(spark, data_dir, "stock_movements")).withColumn("day", F.to_date("ts")))
+    mv = materialize(movements(read_table(spark, data_dir, "stock_movements")).withColumn("_hour", F.date_trunc("hour", "ts")))
     key = ["product_id", "warehouse_id"]
     change = F.coalesce("stock_change", F.lit(0))
-    in_day = Window.partitionBy(*key, "day").orderBy("ts", "update_id").rowsBetween(Window.unboundedPreceding, 0)
-    mv = mv.withColumn("_in_day", F.sum(change).over(in_day))
-    days = mv.groupBy(*key, "day").agg(F.sum(change).alias("_day_total"))
-    before = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*key, "day", F.coalesce(F.sum("_day_total").over(before), F.lit(0)).alias("_earlier"))
+    in_hour = Window.partitionBy(*key, "_hour").orderBy("ts", "update_id").rowsBetween(Window.unboundedPreceding, 0)
+    mv = mv.withColumn("_in_hour", F.sum(change).over(in_hour))
+    hours = mv.groupBy(*key, "_hour").agg(F.sum(change).alias("_hour_total"))
+    before = Window.partitionBy(*key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(*key, "_hour", F.coalesce(F.sum("_hour_total").over(before), F.lit(0)).alias("_earlier"))
     opening = mv.groupBy(*key).agg(F.min_by(F.col("current_stock") - F.col("stock_change"),
                                             F.struct("ts", "update_id")).alias("_open"))
-    r = mv.join(days, [*key, "day"]).join(opening, key)
-    r = r.withColumn("running_net", (F.col("_earlier") + F.col("_in_day")).cast("long"))
+    r = mv.join(hours, [*key, "_hour"]).join(opening, key)
+    r = r.withColumn("running_net", (F.col("_earlier") + F.col("_in_hour")).cast("long"))
     return r.select("update_id", "product_id", "warehouse_id", "ts", "stock_change", "running_net",
                     F.col("current_stock").alias("reported_stock"),
                     (F.col("current_stock") - (F.col("_open") + F.col("running_net"))).cast("long").alias("discrepancy"))
