@@ -23,7 +23,7 @@ from shopreel.functions.lexicon import Lexicon, count_matches
 from shopreel.functions.money import cents
 from shopreel.functions.text import canonical_label, norm_label, squeeze_spaces, strip, trimmed_or_unknown, words
 from shopreel.functions.times import HOUR_MICROS, as_timestamp, date_key, delay_micros, event_time
-from shopreel.operators.dedupe import flag_latest
+from shopreel.operators.dedupe import flag_latest, latest_copy
 from shopreel.sources.tables import read_table
 
 QUARANTINE_HOURS = 48
@@ -40,6 +40,18 @@ def apply_rules(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     return df.withColumn("failed_rules", _failed_rules(rules)).withColumn("passes_rules", F.size("failed_rules") == 0)
 
 
+def copies(bronze: DataFrame, key: str, superseded: bool) -> DataFrame:
+    """The rows to route, with ``_is_latest``.
+
+    With ``superseded`` every bronze row is kept and the latest copy of each id is flagged.
+    Without, only latest copies are kept: silver, quarantine and rejected rows are all latest
+    copies, and the top-1 selection is pruned map-side before its single shuffle.
+    """
+    if superseded:
+        return flag_latest(bronze, [key])
+    return latest_copy(bronze, [key]).withColumn("_is_latest", F.lit(True))
+
+
 def _route(latest: Column, quarantine: Column | None, rules: Column, filtered: Column | None = None) -> Column:
     r = F.when(~latest, F.lit("superseded"))
     if filtered is not None:
@@ -63,9 +75,9 @@ SILVER_TRANSACTION_COLUMNS = [
 ]
 
 
-def route_sales(bronze: DataFrame) -> DataFrame:
+def route_sales(bronze: DataFrame, superseded: bool = True) -> DataFrame:
     """Every bronze sales row with ``sale_ts``, ``delay_us``, ``failed_rules`` and ``route``."""
-    df = flag_latest(bronze, ["transaction_id"])
+    df = copies(bronze, "transaction_id", superseded)
     df = df.withColumn("sale_ts", event_time("timestamp"))
     df = df.withColumn("delay_us", delay_micros("ingestion_timestamp", "sale_ts"))
     df = df.withColumn("failed_rules", _failed_rules(sales_rules()))
@@ -92,7 +104,7 @@ def project_transactions(routed: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataF
 
 
 def silver_transactions(bronze: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return project_transactions(route_sales(bronze), as_of)
+    return project_transactions(route_sales(bronze, superseded=False), as_of)
 
 
 # --------------------------------------------------------------------------- bookings
@@ -109,8 +121,8 @@ SILVER_SCREENING_COLUMNS = [
 ]
 
 
-def route_bookings(bronze: DataFrame) -> DataFrame:
-    df = flag_latest(bronze, ["booking_id"])
+def route_bookings(bronze: DataFrame, superseded: bool = True) -> DataFrame:
+    df = copies(bronze, "booking_id", superseded)
     df = df.withColumn("screening_ts", event_time("screening_time"))
     df = df.withColumn("delay_us", delay_micros("ingestion_timestamp", "screening_ts"))
     df = df.withColumn("failed_rules", _failed_rules(booking_rules()))
@@ -138,7 +150,7 @@ def project_screenings(routed: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFra
 
 
 def silver_screenings(bronze: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return project_screenings(route_bookings(bronze), as_of)
+    return project_screenings(route_bookings(bronze, superseded=False), as_of)
 
 
 # --------------------------------------------------------------------------- deliveries
@@ -155,9 +167,9 @@ SILVER_INVENTORY_COLUMNS = [
 ]
 
 
-def route_deliveries(bronze: DataFrame, accepted: Iterable[str] = ("approved",)) -> DataFrame:
+def route_deliveries(bronze: DataFrame, accepted: Iterable[str] = ("approved",), superseded: bool = True) -> DataFrame:
     accepted = [a.lower() for a in accepted]
-    df = flag_latest(bronze, ["update_id"])
+    df = copies(bronze, "update_id", superseded)
     df = df.withColumn("shipment_ts", event_time("shipment_date"))
     df = df.withColumn("delivery_ts", event_time("expected_delivery"))
     df = df.withColumn("delay_us", delay_micros("ingestion_timestamp", "shipment_ts"))
@@ -186,7 +198,7 @@ def project_inventory(routed: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFram
 
 
 def silver_inventory(bronze: DataFrame, as_of: str = DEFAULT_AS_OF, accepted: Iterable[str] = ("approved",)) -> DataFrame:
-    return project_inventory(route_deliveries(bronze, accepted), as_of)
+    return project_inventory(route_deliveries(bronze, accepted, superseded=False), as_of)
 
 
 # --------------------------------------------------------------------------- reviews
@@ -203,8 +215,8 @@ SILVER_REVIEW_COLUMNS = [
 ]
 
 
-def route_reviews(bronze: DataFrame) -> DataFrame:
-    df = flag_latest(bronze, ["review_id"])
+def route_reviews(bronze: DataFrame, superseded: bool = True) -> DataFrame:
+    df = copies(bronze, "review_id", superseded)
     df = df.withColumn("review_ts", event_time("review_date"))
     df = df.withColumn("failed_rules", _failed_rules(review_rules()))
     return df.withColumn("route", _route(F.col("_is_latest"), None, F.col("failed_rules")))
@@ -241,7 +253,7 @@ def project_reviews(routed: DataFrame, lexicon: DataFrame, as_of: str = DEFAULT_
 
 
 def silver_reviews(bronze: DataFrame, lexicon: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return project_reviews(route_reviews(bronze), lexicon, as_of)
+    return project_reviews(route_reviews(bronze, superseded=False), lexicon, as_of)
 
 
 # --------------------------------------------------------------------------- writing
@@ -285,7 +297,7 @@ def silver_transactions_build(spark: SparkSession, data_dir: str, as_of: str = D
     replaced), ``quarantine``, ``rejected`` (with ``failed_rules``) and ``late`` (2-48 h rows
     for reconciliation) under it and returns the written silver table.
     """
-    routed = route_sales(read_table(spark, data_dir, "pos_bronze"))
+    routed = route_sales(read_table(spark, data_dir, "pos_bronze"), superseded=False)
     silver = project_transactions(routed, as_of)
     if out_root is not None:
         silver.where("is_late_arrival").write.mode("overwrite").parquet(f"{out_root}/late")
@@ -295,21 +307,21 @@ def silver_transactions_build(spark: SparkSession, data_dir: str, as_of: str = D
 def silver_screenings_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                             out_root: str | None = None) -> DataFrame:
     """Silver screenings from bronze bookings (quarantine and rejected side tables with ``out_root``)."""
-    routed = route_bookings(read_table(spark, data_dir, "booking_bronze"))
+    routed = route_bookings(read_table(spark, data_dir, "booking_bronze"), superseded=False)
     return _publish(spark, project_screenings(routed, as_of), routed, out_root, SILVER_SCREENING_COLUMNS)
 
 
 def silver_inventory_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                            accepted: Iterable[str] = ("approved",), out_root: str | None = None) -> DataFrame:
     """Silver inventory from bronze deliveries: accepted statuses only, validated."""
-    routed = route_deliveries(read_table(spark, data_dir, "delivery_bronze"), accepted)
+    routed = route_deliveries(read_table(spark, data_dir, "delivery_bronze"), accepted, superseded=False)
     return _publish(spark, project_inventory(routed, as_of), routed, out_root, SILVER_INVENTORY_COLUMNS)
 
 
 def silver_reviews_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                          out_root: str | None = None) -> DataFrame:
     """Silver reviews with cleaned text and a lexicon sentiment score."""
-    routed = route_reviews(read_table(spark, data_dir, "review_bronze"))
+    routed = route_reviews(read_table(spark, data_dir, "review_bronze"), superseded=False)
     lexicon = read_table(spark, data_dir, "text_lexicon")
     return _publish(spark, project_reviews(routed, lexicon, as_of), routed, out_root, SILVER_REVIEW_COLUMNS)
 

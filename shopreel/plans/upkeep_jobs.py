@@ -65,7 +65,7 @@ def late_inventory_upsert(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     if upkeep.read_or_none(spark, silver_path) is None:
         silver_inventory(bronze, as_of).write.partitionBy("date_key").parquet(silver_path)
     late_ids = late.select("update_id")
-    routed = route_deliveries(latest_copy(bronze, ["update_id"]).join(late_ids, "update_id", "left_semi"))
+    routed = route_deliveries(latest_copy(bronze, ["update_id"]).join(late_ids, "update_id", "left_semi"), superseded=False)
     updates = project_inventory(routed, as_of).select(*SILVER_INVENTORY_COLUMNS)
     upkeep.upsert_table(spark, silver_path, updates, "update_id", partition_by="date_key")
     return side.select(*late.columns)
@@ -101,9 +101,9 @@ def touched_days(bronze: DataFrame, cutoff: str, as_of: str = DEFAULT_AS_OF) ->
     """
     cut = as_timestamp(cutoff)
     new_ids = bronze.where(F.col("ingestion_timestamp") > cut).select("transaction_id").distinct()
-    full = project_transactions(route_sales(bronze.join(new_ids, "transaction_id", "left_semi")), as_of)
+    full = project_transactions(route_sales(bronze.join(new_ids, "transaction_id", "left_semi"), superseded=False), as_of)
     old = project_transactions(route_sales(bronze.where(F.col("ingestion_timestamp") <= cut)
-                                           .join(new_ids, "transaction_id", "left_semi")), as_of)
+                                           .join(new_ids, "transaction_id", "left_semi"), superseded=False), as_of)
     return full.select("date_key").unionByName(old.select("date_key")).distinct()
 
 
@@ -118,10 +118,10 @@ def reprocess_late_days(spark: SparkSession, data_dir: str, cutoff: str = "2025-
     root = out_root or run_folder(spark, "reprocess_days")
     bronze = read_table(spark, data_dir, "pos_bronze")
     cut = as_timestamp(cutoff)
-    earlier = daily_sales(project_transactions(route_sales(bronze.where(F.col("ingestion_timestamp") <= cut)), as_of))
+    earlier = daily_sales(project_transactions(route_sales(bronze.where(F.col("ingestion_timestamp") <= cut), superseded=False), as_of))
     earlier.write.mode("overwrite").partitionBy("date_key").parquet(f"{root}/daily_sales")
     days = touched_days(bronze, cutoff, as_of)
-    silver = project_transactions(route_sales(bronze), as_of).join(days, "date_key", "left_semi")
+    silver = project_transactions(route_sales(bronze, superseded=False), as_of).join(days, "date_key", "left_semi")
     fresh = daily_sales(silver)
     fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_key").parquet(f"{root}/daily_sales")
     return spark.read.parquet(f"{root}/daily_sales").join(days, "date_key", "left_semi").select(
@@ -163,7 +163,7 @@ def export_by_date(spark: SparkSession, data_dir: str, fmt: str = "json", as_of:
                    out_root: str | None = None) -> DataFrame:
     """Export silver sales under one folder per sale date (JSON or headed CSV) and read it back."""
     root = out_root or run_folder(spark, "export")
-    silver = project_transactions(route_sales(read_table(spark, data_dir, "pos_bronze")), as_of)
+    silver = project_transactions(route_sales(read_table(spark, data_dir, "pos_bronze"), superseded=False), as_of)
     cols = [c.split(" ")[0] for c in SILVER_EXPORT_SCHEMA.split(", ")]
     files.export_by_date(silver.select(*cols), "sale_ts", f"{root}/export", fmt)
     return files.read_export(spark, f"{root}/export", SILVER_EXPORT_SCHEMA, fmt)

@@ -100,7 +100,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, root: str, as_of: str) -> None
             prev = (log.join(cand.select("booking_id"), "booking_id", "left_semi").groupBy("booking_id")
                     .agg(F.max(arrival()).alias("_prev")))
             cand = cand.join(prev, "booking_id", "left").where(F.col("_prev").isNull() | (arrival() > F.col("_prev"))).drop("_prev")
-        routed = route_bookings(cand)
+        routed = route_bookings(cand, superseded=False)
         silver = project_screenings(routed, as_of).drop("processed_at")
         changes = routed.select("booking_id", "ingestion_timestamp", "partition", "offset", "route", "failed_rules") \
             .join(silver, "booking_id", "left")

@@ -88,3 +88,18 @@ def test_written_silver_and_side_tables_balance(spark, sf0001, scratch_dir):
     distinct_ids = bronze.select("booking_id").distinct().count()
     assert silver.count() + q + r.count() == distinct_ids
     assert silver.where(F.col("date_key").isNull()).count() == 0
+
+
+def test_latest_only_routing_matches_full_routing(spark, sf001):
+    from shopreel.plans.silver import route_deliveries, route_reviews
+    from shopreel.sources.tables import read_table
+    feeds = [(route_sales, "pos_bronze", "transaction_id"), (route_bookings, "booking_bronze", "booking_id"),
+             (route_deliveries, "delivery_bronze", "update_id"), (route_reviews, "review_bronze", "review_id")]
+    for route, table, key in feeds:
+        bronze = read_table(spark, sf001, table)
+        cols = [key, "ingestion_timestamp", "partition", "offset", "route"]
+        full = route(bronze).where("_is_latest").select(*cols)
+        latest = route(bronze, superseded=False).select(*cols)
+        assert full.count() == latest.count() == bronze.select(key).distinct().count() + (
+            1 if bronze.where(F.col(key).isNull()).limit(1).count() else 0)
+        assert full.exceptAll(latest).count() == 0 and latest.exceptAll(full).count() == 0
