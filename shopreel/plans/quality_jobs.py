@@ -111,8 +111,27 @@ def route_counts(routed: DataFrame, feed: str) -> DataFrame:
     ).select(F.lit(feed).alias("feed"), "*")
 
 
-def reconcile(routed: dict[str, DataFrame]) -> DataFrame:
-    parts = [route_counts(df, f) for f, df in routed.items()]
+def latest_route_counts(bronze: DataFrame, latest_routed: DataFrame, feed: str) -> DataFrame:
+    """``route_counts`` from the routes of latest copies only.
+
+    Every id has one latest copy, so the superseded count is the bronze row count minus the
+    latest-copy count. Both come from one aggregation over the two inputs side by side; no
+    row is ranked against the other copies of its id.
+    """
+    tagged = (bronze.select(F.lit(True).alias("_bronze"), F.lit(None).cast("string").alias("route"))
+              .unionByName(latest_routed.select(F.lit(False).alias("_bronze"), "route")))
+    r = F.col("route")
+    c = tagged.agg(
+        F.count_if(F.col("_bronze")).alias("bronze_rows"), F.count_if(~F.col("_bronze")).alias("_latest"),
+        F.count_if(r == "silver").alias("silver_rows"), F.count_if(r == "quarantine").alias("quarantined"),
+        F.count_if(r == "rejected").alias("rejected"), F.count_if(r == "filtered").alias("filtered"))
+    return c.select(F.lit(feed).alias("feed"), "bronze_rows", (F.col("bronze_rows") - F.col("_latest")).alias("superseded"),
+                    "silver_rows", "quarantined", "rejected", "filtered")
+
+
+def reconcile(routed: dict[str, DataFrame], counted: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Per-feed route counts (from fully routed feeds, or counts already taken) and their total."""
+    parts = [route_counts(df, f) for f, df in routed.items()] + list((counted or {}).values())
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
@@ -124,16 +143,6 @@ def reconcile(routed: dict[str, DataFrame]) -> DataFrame:
     return u.select("feed", *[F.col(c).cast("long") for c in cols], law.alias("balanced"))
 
 
-def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bronze row accounted for as superseded, silver, quarantined, rejected or filtered."""
-    return reconcile({
-        "sales": route_sales(read_table(spark, data_dir, "pos_bronze")),
-        "bookings": route_bookings(read_table(spark, data_dir, "booking_bronze")),
-        "deliveries": route_deliveries(read_table(spark, data_dir, "delivery_bronze")),
-        "reviews": route_reviews(read_table(spark, data_dir, "review_bronze")),
-    })
-
-
 # --------------------------------------------------------------------------- orphans
 STAR_EDGES = [
     ("pos_bronze", "product_id", "product_catalog", "product_id"),
@@ -234,3 +243,14 @@ def topic_health(spark: SparkSession, data_dir: str, max_lag: int = 100) -> Data
         "topic", F.coalesce("messages", F.lit(0)).cast("long").alias("messages"),
         F.coalesce("lag", F.lit(0)).cast("long").alias("lag"))
     return out.withColumn("status", F.when((F.col("messages") > 0) & (F.col("lag") < max_lag), "healthy").otherwise("warning"))
+
+
+def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bronze row accounted for as superseded, silver, quarantined, rejected or filtered."""
+    feeds = {"sales": ("pos_bronze", route_sales), "bookings": ("booking_bronze", route_bookings),
+             "deliveries": ("delivery_bronze", route_deliveries), "reviews": ("review_bronze", route_reviews)}
+    counted = {}
+    for feed, (table, route) in feeds.items():
+        bronze = read_table(spark, data_dir, table)
+        counted[feed] = latest_route_counts(bronze, route(bronze, superseded=False), feed)
+    return reconcile({}, counted)

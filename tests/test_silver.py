@@ -103,3 +103,18 @@ def test_latest_only_routing_matches_full_routing(spark, sf001):
         assert full.count() == latest.count() == bronze.select(key).distinct().count() + (
             1 if bronze.where(F.col(key).isNull()).limit(1).count() else 0)
         assert full.exceptAll(latest).count() == 0 and latest.exceptAll(full).count() == 0
+
+
+def test_reconcile_layers_equals_counts_of_full_routing(spark, sf001):
+    from shopreel.plans.quality_jobs import reconcile_layers
+    from shopreel.plans.silver import route_deliveries, route_reviews
+    from shopreel.sources.tables import read_table
+    full = reconcile({
+        "sales": route_sales(read_table(spark, sf001, "pos_bronze")),
+        "bookings": route_bookings(read_table(spark, sf001, "booking_bronze")),
+        "deliveries": route_deliveries(read_table(spark, sf001, "delivery_bronze")),
+        "reviews": route_reviews(read_table(spark, sf001, "review_bronze")),
+    })
+    got = reconcile_layers(spark, sf001)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+    assert all(r.balanced for r in got.collect())
