@@ -16,7 +16,6 @@ from shopreel.functions.times import date_key
 from shopreel.operators.asof import join_as_of
 from shopreel.plans.dimensions import calendar, title_dimension, title_lookup, title_name_key
 from shopreel.plans.silver import LazyFrames, load_silver
-from shopreel.session import materialize
 from shopreel.sources.tables import read_table
 
 
@@ -197,9 +196,25 @@ def fact_customer_engagement_build(spark: SparkSession, data_dir: str, as_of: st
 
 
 # --------------------------------------------------------------------------- daily summary
-def _top_per_day(df: DataFrame, item: str, qty: Column, out: str) -> DataFrame:
-    per = df.where(F.col(item).isNotNull()).groupBy("date_key", item).agg(F.sum(qty).alias("_q"))
-    return per.groupBy("date_key").agg(F.min_by(item, F.struct((-F.col("_q")).alias("q"), F.col(item))).alias(out))
+def _day_sets(fact: DataFrame, item: str, sums: dict[str, Column], qty: Column) -> dict[str, DataFrame]:
+    """Per-day totals, per-(day, item) quantities and per-(day, customer) rows of one fact.
+
+    One ``GROUPING SETS`` aggregation: the fact is scanned once and its rows cross one
+    shuffle after map-side partial aggregation of all three groupings.
+    """
+    g = fact.groupingSets([["date_key"], ["date_key", item], ["date_key", "customer_id"]], "date_key", item, "customer_id").agg(
+        F.grouping_id().alias("_g"), *[c.alias(n) for n, c in sums.items()], F.sum(qty).alias("_q"))
+    # grouping_id bits, highest first, are set for the columns rolled up: (date_key, item, customer_id).
+    return {
+        "day": g.where(F.col("_g") == 3).select("date_key", *sums),
+        "item": g.where((F.col("_g") == 1) & F.col(item).isNotNull()).select("date_key", item, "_q"),
+        "customer": g.where((F.col("_g") == 2) & known_customer()).select("date_key", "customer_id"),
+    }
+
+
+def _top_per_day(per_item: DataFrame, item: str, out: str) -> DataFrame:
+    """The item with the greatest quantity each day (ties: smallest item)."""
+    return per_item.groupBy("date_key").agg(F.min_by(item, F.struct((-F.col("_q")).alias("q"), F.col(item))).alias(out))
 
 
 def daily_summary(spark: SparkSession, sales_f: DataFrame, att_f: DataFrame, inventory: DataFrame, reviews: DataFrame,
@@ -210,16 +225,17 @@ def daily_summary(spark: SparkSession, sales_f: DataFrame, att_f: DataFrame, inv
     computed from one (day, customer) aggregate with per-channel flags.
     """
     cal = calendar(spark, holidays, start, end).select("date_key", "full_date", "day_name", "is_weekend")
-    shop = sales_f.groupBy("date_key").agg(
-        F.sum(as_cents_decimal("final_amount")).alias("shop_amt"), F.count(F.lit(1)).alias("total_transactions"))
-    cin = att_f.groupBy("date_key").agg(
-        F.sum(F.coalesce("seats_booked", F.lit(0))).cast("long").alias("total_tickets_sold"),
-        F.sum(as_cents_decimal("concession_amount")).alias("conc"),
-        F.sum(as_cents_decimal("total_amount")).alias("cin_amt"))
-    top_p = _top_per_day(sales_f, "product_id", F.col("quantity"), "top_selling_product")
-    top_t = _top_per_day(att_f, "anime_title_id", F.col("seats_booked"), "top_anime_title")
-    people = (sales_f.where(known_customer()).select("date_key", "customer_id", F.lit(1).alias("shop"), F.lit(0).alias("cine"))
-              .unionByName(att_f.where(known_customer()).select("date_key", "customer_id", F.lit(0).alias("shop"), F.lit(1).alias("cine")))
+    shop_sets = _day_sets(sales_f, "product_id", {
+        "shop_amt": F.sum(as_cents_decimal("final_amount")), "total_transactions": F.count(F.lit(1))}, F.col("quantity"))
+    cin_sets = _day_sets(att_f, "anime_title_id", {
+        "total_tickets_sold": F.sum(F.coalesce("seats_booked", F.lit(0))).cast("long"),
+        "conc": F.sum(as_cents_decimal("concession_amount")), "cin_amt": F.sum(as_cents_decimal("total_amount"))},
+        F.col("seats_booked"))
+    shop, cin = shop_sets["day"], cin_sets["day"]
+    top_p = _top_per_day(shop_sets["item"], "product_id", "top_selling_product")
+    top_t = _top_per_day(cin_sets["item"], "anime_title_id", "top_anime_title")
+    people = (shop_sets["customer"].select("date_key", "customer_id", F.lit(1).alias("shop"), F.lit(0).alias("cine"))
+              .unionByName(cin_sets["customer"].select("date_key", "customer_id", F.lit(0).alias("shop"), F.lit(1).alias("cine")))
               .groupBy("date_key", "customer_id").agg(F.max("shop").alias("shop"), F.max("cine").alias("cine"))
               .groupBy("date_key").agg(F.sum("shop").cast("long").alias("unique_customers"),
                                        F.sum("cine").cast("long").alias("unique_cinema_customers"),
@@ -259,6 +275,5 @@ def fact_daily_summary_build(spark: SparkSession, data_dir: str, as_of: str = DE
                              start: str = "2025-01-01", end: str = "2025-06-30") -> DataFrame:
     """The daily business summary for every calendar day between ``start`` and ``end``."""
     s = star_inputs(spark, data_dir, as_of)
-    # Each fact feeds several per-day aggregates: compute it once.
-    return daily_summary(spark, materialize(s["sales_fact"]), materialize(s["attendance_fact"]), s["inventory"], s["reviews"],
+    return daily_summary(spark, s["sales_fact"], s["attendance_fact"], s["inventory"], s["reviews"],
                          read_table(spark, data_dir, "holiday_dates"), start, end)
