@@ -16,6 +16,7 @@ from shopreel.functions.times import date_key
 from shopreel.operators.asof import join_as_of
 from shopreel.plans.dimensions import calendar, title_dimension, title_lookup, title_name_key
 from shopreel.plans.silver import LazyFrames, load_silver
+from shopreel.session import materialize
 from shopreel.sources.tables import read_table
 
 
@@ -200,10 +201,13 @@ def _day_sets(fact: DataFrame, item: str, sums: dict[str, Column], qty: Column)
     """Per-day totals, per-(day, item) quantities and per-(day, customer) rows of one fact.
 
     One ``GROUPING SETS`` aggregation: the fact is scanned once and its rows cross one
-    shuffle after map-side partial aggregation of all three groupings.
+    shuffle after map-side partial aggregation of all three groupings. The aggregate (narrow,
+    at most one row per day, (day, item) and (day, customer)) is stored once in the shared
+    checkpoint folder; otherwise each of the three consumers would prune it differently and
+    rescan the fact.
     """
-    g = fact.groupingSets([["date_key"], ["date_key", item], ["date_key", "customer_id"]], "date_key", item, "customer_id").agg(
-        F.grouping_id().alias("_g"), *[c.alias(n) for n, c in sums.items()], F.sum(qty).alias("_q"))
+    g = materialize(fact.groupingSets([["date_key"], ["date_key", item], ["date_key", "customer_id"]], "date_key", item, "customer_id").agg(
+        F.grouping_id().alias("_g"), *[c.alias(n) for n, c in sums.items()], F.sum(qty).alias("_q")))
     # grouping_id bits, highest first, are set for the columns rolled up: (date_key, item, customer_id).
     return {
         "day": g.where(F.col("_g") == 3).select("date_key", *sums),
