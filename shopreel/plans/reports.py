@@ -46,9 +46,19 @@ def top_products_by_units(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 
 
 # --------------------------------------------------------------------------- KPI document
-def _top_names(df: DataFrame, name_col: str, qty_col: str, out_name: str, out_qty: str, k: int = 5):
-    totals = (df.groupBy(F.coalesce(F.col(name_col), F.lit("Unknown")).alias(out_name))
-              .agg(F.sum(F.coalesce(F.col(qty_col), F.lit(0))).cast("long").alias(out_qty)))
+def per_name(df: DataFrame, name_col: str, qty_col: str, price_col: str) -> DataFrame:
+    """Rows, line-total revenue and units per name (NULL names as 'Unknown').
+
+    Stored once in the shared checkpoint folder: it feeds both a section's totals and its top
+    list, and it holds one row per distinct name rather than one per sale.
+    """
+    return materialize(df.groupBy(F.coalesce(F.col(name_col), F.lit("Unknown")).alias("name")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(line_total(qty_col, price_col)).alias("t"),
+        F.sum(F.coalesce(F.col(qty_col), F.lit(0))).cast("long").alias("q")))
+
+
+def _top_names(names: DataFrame, out_name: str, out_qty: str, k: int = 5):
+    totals = names.select(F.col("name").alias(out_name), F.col("q").alias(out_qty))
     top = top_k(totals, k, [F.col(out_qty).desc(), F.col(out_name).asc()], "r")
     return top.agg(ordered_array(top, "r", [out_name, out_qty]).alias("top"))
 
@@ -58,11 +68,13 @@ def kpi_report(pos: DataFrame, cinema: DataFrame, inventory: DataFrame, as_of: s
     """The one-row business report over the latest copies of the three feeds.
 
     Each section is a one-row aggregate; the sections are combined by a union and a single
-    global aggregate, so no section ever joins another.
+    global aggregate, so no section ever joins another. Sales and bookings are reduced to one
+    row per product or title name once, and both their totals and top lists read that.
     """
-    pos_t = pos.select(line_total("quantity", "unit_price").alias("t"), "quantity", "product_name")
-    shop = pos_t.agg(
-        F.count(F.lit(1)).alias("pos_records"),
+    pos_names = per_name(pos, "product_name", "quantity", "unit_price")
+    cin_names = per_name(cinema, "anime_title", "seats_booked", "ticket_price")
+    shop = pos_names.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("pos_records"),
         F.sum("t").alias("shop_rev"),
     ).select(
         "pos_records",
@@ -70,10 +82,9 @@ def kpi_report(pos: DataFrame, cinema: DataFrame, inventory: DataFrame, as_of: s
         F.when(F.col("pos_records") > 0,
                F.round((F.col("shop_rev") / F.col("pos_records")).cast("double"), 2)).alias("average_transaction_value"),
     )
-    cin_t = cinema.select(line_total("seats_booked", "ticket_price").alias("t"), "seats_booked")
-    cine = cin_t.agg(
-        F.count(F.lit(1)).alias("cinema_records"),
-        F.sum(F.coalesce("seats_booked", F.lit(0))).cast("long").alias("seats"),
+    cine = cin_names.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("cinema_records"),
+        F.sum("q").cast("long").alias("seats"),
         F.sum("t").alias("cin_rev"),
     ).select(
         "cinema_records",
@@ -96,8 +107,8 @@ def kpi_report(pos: DataFrame, cinema: DataFrame, inventory: DataFrame, as_of: s
                F.coalesce(F.round(F.try_divide(F.col("value"), F.col("items")).cast("double"), 2),
                           F.lit(0.0))).alias("average_unit_cost"),
     )
-    tp = _top_names(pos, "product_name", "quantity", "product_name", "units", k).select(F.col("top").alias("top_products"))
-    tt = _top_names(cinema, "anime_title", "seats_booked", "anime_title", "seats", k).select(F.col("top").alias("top_titles"))
+    tp = _top_names(pos_names, "product_name", "units", k).select(F.col("top").alias("top_products"))
+    tt = _top_names(cin_names, "anime_title", "seats", k).select(F.col("top").alias("top_titles"))
     parts = [shop, cine, inv, tp, tt]
     merged = parts[0]
     for p in parts[1:]:
@@ -130,11 +141,8 @@ def business_kpi_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
 
     With ``out_root`` the report is also published there as one JSON document per run.
     """
-    # The latest copies of sales and bookings each feed two sections: compute them once.
-    pos = materialize(latest_copy(read_table(spark, data_dir, "pos_bronze"), ["transaction_id"])
-                      .select("quantity", "unit_price", "product_name"))
-    cinema = materialize(latest_copy(read_table(spark, data_dir, "booking_bronze"), ["booking_id"])
-                         .select("seats_booked", "ticket_price", "anime_title"))
+    pos = latest_copy(read_table(spark, data_dir, "pos_bronze"), ["transaction_id"])
+    cinema = latest_copy(read_table(spark, data_dir, "booking_bronze"), ["booking_id"])
     inventory = latest_copy(read_table(spark, data_dir, "delivery_bronze"), ["update_id"])
     report = kpi_report(pos, cinema, inventory, as_of)
     if out_root is not None:
