@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -39,8 +39,8 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs that must materialise intermediate state or write side tables without an explicit
     path use a fresh subfolder of it, so that every executor can reach what they write. When
-    the setting is unset (a local session), the warehouse folder is used and set as the
-    checkpoint folder.
+    the setting is unset, a local session uses its warehouse folder; on a cluster, where that
+    folder may exist on one machine only, this raises an error.
     """
     try:
         sc = spark.sparkContext
@@ -50,7 +50,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
-            # Unset: fall back to the session's warehouse, the cluster's own table storage.
+            if sc is not None and not sc.master.startswith("local["):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         if sc is not None:
             sc.setCheckpointDir(root)
@@ -63,6 +64,21 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/shopreel-runs/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into the shared folder and continue from the written rows.
+
+    Readers scan only the columns they need, Spark knows the true size when it plans joins, and
+    a lost executor costs a re-read instead of a recomputation. The folder is new for each call
+    and is removed when the session ends.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and continue from the stored rows.
 
