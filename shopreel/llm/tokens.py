@@ -4,13 +4,15 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 END_OF_DOCUMENT = 1
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
+PUNCTUATION = b".,;:!?"
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -22,8 +24,8 @@ def read_vocabulary(path: str | None = None) -> str:
 class WordTokenizer:
     """Encodes texts word by word and remembers the ids of words it has seen.
 
-    It suits vocabularies that drop white space and never join letters across it: the ids of a
-    text are then the ids of its words in order. Ids are kept as little-endian 32-bit numbers.
+    It suits vocabularies that ignore case, drop white space and never join letters across it: the
+    ids of a text are then the ids of its words in order. Ids are kept as little-endian 32-bit numbers.
     """
 
     _loaded: dict[int, WordTokenizer] = {}
@@ -34,6 +36,7 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self._ids: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}  # a full cache; words that are used again move back from it
 
     @classmethod
     def of(cls, vocabulary: str) -> WordTokenizer:
@@ -44,19 +47,48 @@ class WordTokenizer:
         return cls._loaded[key]
 
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
+        """Ids of a text; the vocabulary is assumed to ignore case."""
+        words = text.lower().split()
         known = self._ids
         try:
             return b"".join([known[w] for w in words])
         except KeyError:
             if len(known) > CACHED_WORDS:
-                known.clear()
-            new = [w for w in set(words) if w not in known]
-            found = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            for word, encoding in zip(new, found):
-                known[word] = b"".join([i.to_bytes(4, "little") for i in encoding.ids])
+                self._older, self._ids = known, {}
+                known = self._ids
+            missing = {w for w in words if w not in known}
+            again = missing & self._older.keys()
+            known.update((w, self._older[w]) for w in again)
+            self._learn(missing - again)
             return b"".join([known[w] for w in words])
 
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words. Punctuation after a letter has ids of its own, so only the rest may be new."""
+        parted, new = [], set()
+        for word in words:
+            stem = word.rstrip(PUNCTUATION)
+            if stem != word and stem.decode("utf-8", "replace").lower()[-1:].isalpha():
+                parted.append((word, stem, word[len(stem):]))
+                new.update(parted[-1][1:])
+            else:
+                new.add(word)
+        unseen = [w for w in new if w not in self._ids]
+        for at in range(0, len(unseen), 1000):
+            self._encode_words(unseen[at:at + 1000])
+        for word, stem, tail in parted:
+            self._ids[word] = self._ids[stem] + self._ids[tail]
+
+    def _encode_words(self, words: list[bytes]) -> None:
+        """Encode many words as one text and cut its ids where the next word begins."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        encoding = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ids = np.array(encoding.ids, dtype="<u4").tobytes()
+        starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        first = np.array([begin for begin, _ in encoding.offsets], dtype=np.int64)
+        cuts = (4 * np.searchsorted(first, starts)).tolist()
+        for k, word in enumerate(words):
+            self._ids[word] = ids[cuts[k]:cuts[k + 1]]
+
 
 def token_pieces(docs: DataFrame, vocabulary: str, max_tokens: int = 4096, doc_id: str = "doc_id",
                  text: str = "text") -> DataFrame:

@@ -8,7 +8,7 @@ from shopreel.llm.packing import crossover, evolve, first_packing, pack_document
 from shopreel.llm.tokens import WordTokenizer, read_vocabulary
 
 TEXTS = [None, "", " \n", "Hello, World! it's 12 o'clock", "<|endoftext|> is text", "É ́x Σας ΑΣ İ\x85b c", "wide space",
-         "w " * 9000, "long" * 20_000, "again", "again"]
+         "It's!? É, ß. x… …. a.b, ,, a' a1. ´. ² ²., 漢字。漢. 😀! İ. ŉ, é́.", "w " * 9000, "long" * 20_000, "again", "again"]
 
 
 @pytest.fixture(scope="module")
