@@ -15,7 +15,8 @@ without comparing all documents:
 
 A list of thousands of near copies would hold millions of pairs. Its documents are therefore
 first compared with the list's most typical document. Those that link to it are connected and
-need no comparison among each other; only the others meet the whole list.
+need no comparison among each other. Only the others meet the whole list, in blocks that return
+links and no candidates.
 
 Two sets of similarity 0.8 agree in fewer than 26 of 48 coordinates about once in 100,000
 pairs; more similar ones practically never do.
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopreel.llm.components import connected_components
@@ -135,14 +136,60 @@ def similar_pairs(docs: DataFrame, classes: DataFrame, width: int, similarity: f
     listed = stored(postings.join(typical.where("n > 1"), "key").select("key", "doc", "typical"), "lists")
     stars = stored(_confirm(listed.where("doc != typical").select(F.col("doc").alias("a"), F.col("typical").alias("b")).distinct(),
                             sets, similarity, matches), "star-links")
-    # A document belongs to the typical document it links to; typical documents belong to themselves.
-    owner = (stars.groupBy(F.col("a").alias("doc")).agg(F.max("b").alias("owner"))
-             .join(stars.select(F.col("b").alias("doc")).distinct(), "doc", "left_anti"))
-    owned = stored(listed.join(owner, "doc", "left").withColumn("owner", F.coalesce("owner", "doc")), "owned")
-    apart = owned.where("owner != typical").select("key", F.col("doc").alias("x"), F.col("owner").alias("owner_x"))
-    rest = (owned.join(apart, "key").where("owner != owner_x AND doc != x AND doc != typical")
-            .select(F.greatest("doc", "x").alias("a"), F.least("doc", "x").alias("b")).distinct())
-    return stars.unionByName(_confirm(rest, sets, similarity, matches))
+    groups = connected_components(stars).select(F.col("node").alias("doc"), "component")
+    members = stored(listed.where("doc != typical").select("typical", "doc").distinct().join(groups, "doc", "left")
+                     .join(groups.select(F.col("doc").alias("typical"), F.col("component").alias("main")), "typical", "left")
+                     .select("typical", "doc", F.coalesce("component", "doc").alias("group"),
+                             (F.coalesce("component", "doc") != F.coalesce("main", "typical")).alias("apart")), "members")
+    return stars.unionByName(_compare_apart(members, sets, similarity))
+
+
+def _compare_apart(members: DataFrame, sets: DataFrame, similarity: float, block_rows: int = 256) -> DataFrame:
+    """Links of documents that their lists' typical document doesn't connect, each with all of its lists.
+
+    ``members`` are the documents that share lists with a ``typical`` one. They meet in blocks of
+    bounded size, which return only links between different groups, one per document and group.
+    """
+    def blocks(n: Column) -> Column:
+        return F.ceil(n / block_rows).cast("int")
+
+    def own(n: str) -> Column:
+        return F.pmod(F.xxhash64("doc"), F.col(n).cast("long")).cast("int")
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    sizes = stored(members.groupBy("typical").agg(blocks(F.count("*")).alias("rows"), blocks(F.count_if("apart")).alias("columns"))
+                   .where("columns > 0"), "list-sizes")
+    # Small lists share a block, so that none is too small to be worth a call.
+    shared = max(1, sizes.count() // 64)
+    block = F.when((F.col("rows") == 1) & (F.col("columns") == 1), F.pmod(F.xxhash64("typical"), F.lit(shared))).otherwise(-1 - F.col("typical"))
+    members = members.join(sizes, "typical").withColumn("block", block)
+    keys = ["block", "row", "column"]
+    sides = (members.select("block", own("rows").alias("row"), every("columns").alias("column"), "typical", "doc", "group", F.lit(False).alias("apart"))
+             .unionByName(members.where("apart").select("block", every("rows").alias("row"), own("columns").alias("column"), "typical", "doc", "group", "apart")))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, part in rows.groupby("typical"):
+            apart = part["apart"].to_numpy()
+            all_sets, docs, groups = part["shingles"].to_numpy(), part["doc"].to_numpy(), part["group"].to_numpy()
+            others = np.flatnonzero(~apart)
+            if not len(others):
+                continue
+            lengths = np.array([len(s) for s in all_sets[others]])
+            joined, starts = np.concatenate(all_sets[others]), np.cumsum(lengths) - lengths
+            for x in np.flatnonzero(apart):
+                mine = np.sort(all_sets[x])
+                at = np.minimum(np.searchsorted(mine, joined), len(mine) - 1)
+                common = np.add.reduceat((mine[at] == joined).astype(np.int64), starts)
+                linked = 100 * common >= round(100 * similarity) * (len(mine) + lengths - common)
+                linked &= groups[others] != groups[x]
+                _, first = np.unique(groups[others][linked], return_index=True)
+                found += [(docs[x], y) for y in docs[others][linked][first]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return sides.join(sets.select("doc", "shingles"), "doc").groupBy(*keys).applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, matches: int = 26, doc_id: str = "doc_id",
