@@ -11,7 +11,8 @@ without comparing all documents:
    rarest postings of both. Only those lists are merged, so frequent values cost nothing, and
    documents without enough shared postings drop out at once.
 4. Skip merging: the long lists are not merged; their coordinates are looked up directly when
-   the collisions of a candidate pair are counted. The full sets then confirm each link.
+   the collisions of a candidate pair are counted. Full sets are built only for documents with
+   such a partner, and confirm each link.
 
 A list of thousands of near copies would hold millions of pairs. Its documents are therefore
 first compared with the list's most typical document. Those that link to it are connected and
@@ -23,7 +24,7 @@ pairs; more similar ones practically never do.
 """
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -81,17 +82,16 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
 def _full_sets(docs: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy()
-            rows, size = [], 0
+            ids, rows, size = batch["doc_id"].to_numpy(), [], 0
             for i, s in enumerate(shingle_sets([(t or "").encode() for t in batch["text"]], width)):
-                rows.append((ids[i], s.view(np.int64), signature(s)))
+                rows.append((ids[i], s.view(np.int64)))
                 size += len(s)
                 if size > 1 << 20:
-                    yield pd.DataFrame(rows, columns=["doc", "shingles", "signature"])
+                    yield pd.DataFrame(rows, columns=["doc", "shingles"])
                     rows, size = [], 0
             if rows:
-                yield pd.DataFrame(rows, columns=["doc", "shingles", "signature"])
-    return docs.mapInPandas(run, "doc long, shingles array<long>, signature array<int>")
+                yield pd.DataFrame(rows, columns=["doc", "shingles"])
+    return docs.mapInPandas(run, "doc long, shingles array<long>")
 
 
 def _rarest_postings(classes: DataFrame, matches: int) -> DataFrame:
@@ -110,45 +110,24 @@ def _rarest_postings(classes: DataFrame, matches: int) -> DataFrame:
         "doc", "weight", "p.key")
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, similarity: float, matches: int) -> DataFrame:
-    """The pairs whose signatures collide often enough and whose full sets are similar."""
-    percent = F.lit(round(100 * similarity))
-    sides = [sets.select(F.col("doc").alias(x), F.col("shingles").alias(f"set_{x}"), F.col("signature").alias(f"sig_{x}"))
-             for x in ("a", "b")]
-    collisions = F.size(F.filter(F.zip_with("sig_a", "sig_b", lambda x, y: x == y), lambda same: same))
-    sizes = F.size("set_a"), F.size("set_b")
-    return (pairs.join(sides[0], "a").join(sides[1], "b")
-            .where((100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (collisions >= matches))
-            .withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
-            .where(100 * F.col("common") >= percent * (sizes[0] + sizes[1] - F.col("common")))
-            .select("a", "b"))
+def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """Adds ``column`` of both documents of a pair, as ``x`` and ``y``."""
+    return (pairs.join(values.select(F.col("doc").alias("a"), F.col(column).alias("x")), "a")
+            .join(values.select(F.col("doc").alias("b"), F.col(column).alias("y")), "b"))
 
 
-def similar_pairs(docs: DataFrame, classes: DataFrame, width: int, similarity: float, matches: int) -> DataFrame:
-    """Links that connect all classes of similar sets (not every pair within a large group).
-
-    ``docs`` has ``doc_id`` and ``text``; ``classes`` has ``doc``, one id per distinct set, and ``signature``.
-    """
-    postings = stored(_rarest_postings(classes, matches), "postings")
-    found_in = postings.select("doc").distinct()
-    sets = stored(_full_sets(docs.join(found_in, docs["doc_id"] == found_in["doc"], "left_semi"), width), "shingle-sets")
-    typical = postings.groupBy("key").agg(F.max_by("doc", F.struct("weight", "doc")).alias("typical"), F.count("*").alias("n"))
-    listed = stored(postings.join(typical.where("n > 1"), "key").select("key", "doc", "typical"), "lists")
-    stars = stored(_confirm(listed.where("doc != typical").select(F.col("doc").alias("a"), F.col("typical").alias("b")).distinct(),
-                            sets, similarity, matches), "star-links")
-    groups = connected_components(stars).select(F.col("node").alias("doc"), "component")
-    members = stored(listed.where("doc != typical").select("typical", "doc").distinct().join(groups, "doc", "left")
-                     .join(groups.select(F.col("doc").alias("typical"), F.col("component").alias("main")), "typical", "left")
-                     .select("typical", "doc", F.coalesce("component", "doc").alias("group"),
-                             (F.coalesce("component", "doc") != F.coalesce("main", "typical")).alias("apart")), "members")
-    return stars.unionByName(_compare_apart(members, sets, similarity))
+def _similar(x: Column, y: Column, similarity: float) -> Column:
+    """Whether two full sets reach the similarity; sizes that rule it out are checked first."""
+    percent, both, common = F.lit(round(100 * similarity)), F.size(x) + F.size(y), F.size(F.array_intersect(x, y))
+    return (100 * F.least(F.size(x), F.size(y)) >= percent * F.greatest(F.size(x), F.size(y))) & (100 * common >= percent * (both - common))
 
 
-def _compare_apart(members: DataFrame, sets: DataFrame, similarity: float, block_rows: int = 256) -> DataFrame:
-    """Links of documents that their lists' typical document doesn't connect, each with all of its lists.
+def _in_blocks(members: DataFrame, values: DataFrame, compare: Callable[[pd.DataFrame], list[tuple[int, int]]],
+               block_rows: int = 256) -> DataFrame:
+    """Compares the ``apart`` members of each ``typical`` document's lists with all its members.
 
-    ``members`` are the documents that share lists with a ``typical`` one. They meet in blocks of
-    bounded size, which return only links between different groups, one per document and group.
+    Both sides meet in blocks of bounded size. ``compare`` gets the members of one typical document
+    in one block, with the columns of ``values``, and returns pairs of longs.
     """
     def blocks(n: Column) -> Column:
         return F.ceil(n / block_rows).cast("int")
@@ -163,33 +142,79 @@ def _compare_apart(members: DataFrame, sets: DataFrame, similarity: float, block
                    .where("columns > 0"), "list-sizes")
     # Small lists share a block, so that none is too small to be worth a call.
     shared = max(1, sizes.count() // 64)
-    block = F.when((F.col("rows") == 1) & (F.col("columns") == 1), F.pmod(F.xxhash64("typical"), F.lit(shared))).otherwise(-1 - F.col("typical"))
-    members = members.join(sizes, "typical").withColumn("block", block)
-    keys = ["block", "row", "column"]
-    sides = (members.select("block", own("rows").alias("row"), every("columns").alias("column"), "typical", "doc", "group", F.lit(False).alias("apart"))
-             .unionByName(members.where("apart").select("block", every("rows").alias("row"), own("columns").alias("column"), "typical", "doc", "group", "apart")))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, part in rows.groupby("typical"):
-            apart = part["apart"].to_numpy()
-            all_sets, docs, groups = part["shingles"].to_numpy(), part["doc"].to_numpy(), part["group"].to_numpy()
-            others = np.flatnonzero(~apart)
-            if not len(others):
-                continue
-            lengths = np.array([len(s) for s in all_sets[others]])
-            joined, starts = np.concatenate(all_sets[others]), np.cumsum(lengths) - lengths
-            for x in np.flatnonzero(apart):
-                mine = np.sort(all_sets[x])
-                at = np.minimum(np.searchsorted(mine, joined), len(mine) - 1)
-                common = np.add.reduceat((mine[at] == joined).astype(np.int64), starts)
-                linked = 100 * common >= round(100 * similarity) * (len(mine) + lengths - common)
-                linked &= groups[others] != groups[x]
-                _, first = np.unique(groups[others][linked], return_index=True)
-                found += [(docs[x], y) for y in docs[others][linked][first]]
+    small = (F.col("rows") == 1) & (F.col("columns") == 1)
+    members = members.join(sizes, "typical").withColumn(
+        "block", F.when(small, F.pmod(F.xxhash64("typical"), F.lit(shared))).otherwise(-1 - F.col("typical")))
+    same = ["typical", "doc", "group"]
+    sides = (members.select("block", own("rows").alias("row"), every("columns").alias("column"), *same, F.lit(False).alias("apart"))
+             .unionByName(members.where("apart").select("block", every("rows").alias("row"), own("columns").alias("column"), *same, "apart")))
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [pair for _, part in rows.groupby("typical") if not part["apart"].all() for pair in compare(part)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return sides.join(sets.select("doc", "shingles"), "doc").groupBy(*keys).applyInPandas(compare, "a long, b long")
+    return sides.join(values, "doc").groupBy("block", "row", "column").applyInPandas(run, "a long, b long")
+
+
+def _colliding(matches: int) -> Callable[[pd.DataFrame], list[tuple[int, int]]]:
+    """Each document that has a partner with enough collisions in the block, paired with itself."""
+    def compare(part: pd.DataFrame) -> list[tuple[int, int]]:
+        apart, docs = part["apart"].to_numpy(), part["doc"].to_numpy()
+        signatures = np.stack(part["signature"].to_numpy())
+        others, found = np.flatnonzero(~apart), set()
+        for x in np.flatnonzero(apart):
+            near = ((signatures[others] == signatures[x]).sum(axis=1) >= matches) & (docs[others] != docs[x])
+            if near.any():
+                found.update([docs[x], *docs[others][near]])
+        return [(doc, doc) for doc in found]
+    return compare
+
+
+def _linking(similarity: float) -> Callable[[pd.DataFrame], list[tuple[int, int]]]:
+    """Links by full sets between different groups, one per document and group."""
+    def compare(part: pd.DataFrame) -> list[tuple[int, int]]:
+        apart, docs, groups, sets = (part[c].to_numpy() for c in ("apart", "doc", "group", "shingles"))
+        others, found = np.flatnonzero(~apart), []
+        lengths = np.array([len(s) for s in sets[others]])
+        joined, starts = np.concatenate(sets[others]), np.cumsum(lengths) - lengths
+        for x in np.flatnonzero(apart):
+            mine = np.sort(sets[x])
+            at = np.minimum(np.searchsorted(mine, joined), len(mine) - 1)
+            common = np.add.reduceat((mine[at] == joined).astype(np.int64), starts)
+            linked = 100 * common >= round(100 * similarity) * (len(mine) + lengths - common)
+            linked &= groups[others] != groups[x]
+            _, first = np.unique(groups[others][linked], return_index=True)
+            found += [(docs[x], y) for y in docs[others][linked][first]]
+        return found
+    return compare
+
+
+def similar_pairs(docs: DataFrame, classes: DataFrame, width: int, similarity: float, matches: int) -> DataFrame:
+    """Links that connect all classes of similar sets (not every pair within a large group).
+
+    ``docs`` has ``doc_id`` and ``text``; ``classes`` has ``doc``, one id per distinct set, and ``signature``.
+    """
+    postings = stored(_rarest_postings(classes, matches), "postings")
+    typical = postings.groupBy("key").agg(F.max_by("doc", F.struct("weight", "doc")).alias("typical"), F.count("*").alias("n"))
+    pairs = (postings.join(typical.where("n > 1"), "key").where("doc != typical")
+             .select(F.col("doc").alias("a"), F.col("typical").alias("b")).distinct())
+    collisions = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same))
+    pairs = stored(_with_both(pairs, classes, "signature").select("a", "b", (collisions >= matches).alias("near")), "list-pairs")
+
+    # Documents that hardly collide with the typical one may still do so with others of its lists.
+    members = pairs.select(F.col("b").alias("typical"), F.col("a").alias("doc"), F.col("a").alias("group"), (~F.col("near")).alias("apart"))
+    promising = (_in_blocks(members, classes, _colliding(matches)).select(F.col("a").alias("doc"))
+                 .unionByName(pairs.where("near").select(F.explode(F.array("a", "b")).alias("doc"))).distinct())
+    promising = stored(promising, "promising")
+    sets = stored(_full_sets(docs.join(promising, docs["doc_id"] == promising["doc"], "left_semi"), width), "shingle-sets")
+
+    stars = stored(_with_both(pairs.where("near"), sets, "shingles").where(_similar(F.col("x"), F.col("y"), similarity)).select("a", "b"), "star-links")
+    groups = connected_components(stars).select(F.col("node").alias("doc"), "component")
+    group, main = F.coalesce("component", "doc"), F.coalesce("main", "typical")
+    members = stored(members.select("typical", "doc").join(promising, "doc").join(groups, "doc", "left")
+                     .join(groups.select(F.col("doc").alias("typical"), F.col("component").alias("main")), "typical", "left")
+                     .select("typical", "doc", group.alias("group"), (group != main).alias("apart")), "members")
+    return stars.unionByName(_in_blocks(members, sets, _linking(similarity)))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, matches: int = 26, doc_id: str = "doc_id",
