@@ -41,8 +41,8 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def _hash_block(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and start positions of the words in one block of bytes."""
+def _hash_block(data: bytes, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and start positions of the words (or of their first bytes) in one block of bytes."""
     raw = np.frombuffer(data, dtype=np.uint8)
     inside = _IS_WORD[raw]
     begins = inside.copy()
@@ -51,7 +51,13 @@ def _hash_block(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     if not len(starts):
         return np.empty(0, np.uint64), starts
     up, down = _power_tables(max(len(raw), BLOCK_BYTES))
-    sums = np.add.reduceat(_BYTE_VALUES[raw] * up[:len(raw)], starts)
+    values = _BYTE_VALUES[raw] * up[:len(raw)]
+    if prefix:
+        near = begins.copy()
+        for k in range(1, prefix):
+            near[k:] |= begins[:-k]
+        values[~near] = 0
+    sums = np.add.reduceat(values, starts)
     return mix(sums * down[starts]), starts
 
 
@@ -69,16 +75,17 @@ def _cut(text: bytes) -> Iterator[bytes]:
     yield text[at:]
 
 
-def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: Sequence[bytes], prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts in order, and where each text's words begin and end.
 
-    The words of text ``i`` are ``hashes[bounds[i]:bounds[i + 1]]``.
+    The words of text ``i`` are ``hashes[bounds[i]:bounds[i + 1]]``. With ``prefix``, words that
+    begin with the same so many bytes have equal hashes.
     """
     if len(texts) == 1 and len(texts[0]) > BLOCK_BYTES:
-        parts = [_hash_block(block)[0] for block in _cut(texts[0])]
+        parts = [_hash_block(block, prefix)[0] for block in _cut(texts[0])]
         hashes = np.concatenate(parts)
         return hashes, np.array([0, len(hashes)])
-    hashes, starts = _hash_block(b"\n".join(texts) + b"\n")
+    hashes, starts = _hash_block(b"\n".join(texts) + b"\n", prefix)
     ends = np.cumsum([len(t) + 1 for t in texts])
     return hashes, np.concatenate([[0], np.searchsorted(starts, ends)])
 
