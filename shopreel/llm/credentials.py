@@ -138,6 +138,8 @@ def redact_credentials(docs: DataFrame, mark: str = "[credential]", doc_id: str
 
 def corpus_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document of the corpus."""
-    counts = [F.size(F.filter("whole", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("whole", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
     return find_credentials(read_table(spark, data_dir, "documents")).select(
-        "doc_id", *counts, F.sha2(span_text("whole"), 256).alias("base_sha256"), span_text("spans").alias("spans"))
+        "doc_id", count(0), count(1), count(2), F.sha2(span_text("whole"), 256).alias("base_sha256"), span_text("spans").alias("spans"))
