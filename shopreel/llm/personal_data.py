@@ -35,8 +35,9 @@ RULES = {"email": (EMAIL, "@"), "ip": (IP, "."), "card": (CARD, None), "phone":
 #: Broad patterns for what the rules leave open.
 GENERATORS = {
     "number": r"(?<![0-9A-Za-z])[(+]?[0-9](?:[\x20()./-]{0,2}[0-9]){6,17}(?![0-9A-Za-z])",
-    "address": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}\x20?[(\[]?(?:@|\bat\b)[)\]]?\x20?[A-Za-z0-9-]{1,63}"
-               r"\x20?[(\[]?(?:\.|\bdot\b)[)\]]?\x20?[A-Za-z]{2,12}(?![A-Za-z])",
+    # A bare "at" or a full stop is common in prose, so a bare "at" needs a "dot" to follow.
+    "address": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}(?:\x20at\x20[A-Za-z0-9-]{1,63}\x20dot\x20"
+               r"|\x20?(?:\x20@\x20|[(\[](?:at|@)[)\]])\x20?[A-Za-z0-9-]{1,63}(?:\.|\x20?[(\[](?:dot|\.)[)\]]\x20?))[A-Za-z]{2,12}(?![A-Za-z])",
 }
 PRIVATE_WORDS = "phone|tel|call|mobile|cell|fax|contact|reach|text|whatsapp|mail|write|telefon|llama|appelez|anruf"
 OTHER_WORDS = "order|invoice|version|isbn|page|part|serial|item|total|price|date|release|model|build|case|ref"
@@ -99,9 +100,9 @@ def with_features(spans: DataFrame) -> DataFrame:
 def training_examples(spark: SparkSession, rows: int = 6000) -> DataFrame:
     """Numbers and addresses composed by rule (9 = any digit, x = any letter), each in a typical context."""
     private = ["(999) 999-9999", "999-999-9999", "999.999.9999", "099 9999999", "099/9999999", "09 99 99 99 99", "+99 999 999 999", "999 999 9999",
-               "xxxx at xxxxx dot com", "xxx.xx (at) xxxxx.org", "xxxx@xxxxx.net", "xxxx [at] xxxxxx [dot] com"]
+               "xxxx at xxxxx dot com", "xxx.xx (at) xxxxx.org", "xxxx @ xxxxx.net", "xxxx [at] xxxxxx [dot] com"]
     other = ["2099-09-09", "09/09/2099", "09.09.1999", "9999999", "99999999999", "999-9-99-999999-9", "9999 9999", "1999-2009", "99999-999-99",
-             "99.99.9999.99", "9 999 999", "999/999/99", "xx at xxxxx.xx", "9.99.999.9999", "999999999999999"]
+             "99.99.9999.99", "9 999 999", "999/999/99", "xx.xx at xxxxx dot xxxxxxxx", "9.99.999.9999", "999999999999999"]
     words = {1: ["phone ", "call me: ", "tel. ", "reach us at ", "my mail is ", "mobile ", "xxxx xx ", ""],
              0: ["order ", "invoice no. ", "version ", "isbn ", "in the year ", "serial ", "xxxx xx ", "total "]}
 
@@ -161,7 +162,7 @@ def find_personal_data(docs: DataFrame, judge: SpanJudge, doc_id: str = "doc_id"
         return F.transform(valid, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(kind)
 
     proposals = {"number": F.when(has_digit, located(t, GENERATORS["number"])).otherwise(none),
-                 "address": F.when(F.regexp_like(t, F.lit(r"@|[(\[]at[)\]]|\bat\b.{1,70}\bdot\b")), located(t, GENERATORS["address"])).otherwise(none)}
+                 "address": F.when(F.regexp_like(t, F.lit(r"\x20@\x20|[(\[](at|@)[)\]]|\x20dot\x20")), located(t, GENERATORS["address"])).otherwise(none)}
     found = stored(found.select("row", "doc_id", *map(by_rule, RULES), *[c.alias(f"maybe_{k}") for k, c in proposals.items()]), "spans")
 
     def proposed(kind: str) -> Column:
