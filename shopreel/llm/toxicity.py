@@ -68,14 +68,14 @@ def evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """By how many standard errors each feature's odds differ between toxic and other texts."""
     def counts(toxic: bool) -> tuple[np.ndarray, np.ndarray]:
         chosen = [t for t, y in zip(texts, labels) if (y > 0) == toxic]
-        with_feature = np.bincount(np.concatenate([*chosen, np.empty(0, np.int32)]).astype(np.int64), minlength=1 << FEATURE_BITS) + 0.5
+        with_feature = np.bincount(np.concatenate([*chosen, np.empty(0, np.int32)]), minlength=1 << FEATURE_BITS) + 0.5
         return with_feature, len(chosen) - with_feature + 1
     (a, b), (c, d) = counts(True), counts(False)
     return (np.log(a / b) - np.log(c / d)) / np.sqrt(1 / a + 1 / b + 1 / c + 1 / d)
 
 
 def fit(texts: Sequence[np.ndarray], labels: np.ndarray, swapped: Sequence[np.ndarray | None], fairness: float = 1.0,
-        least_evidence: float = 4.0, toxic_weight: float = 3.0, decay: float = 3e-4, steps: int = 200) -> ToxicityModel:
+        least_evidence: float = 3.5, toxic_weight: float = 3.0, decay: float = 3e-4, steps: int = 200) -> ToxicityModel:
     """Minimise log loss plus ``fairness`` times the mean squared change of the score under swaps.
 
     ``texts`` and ``swapped`` hold feature ids. Only features that clearly go with one label are
@@ -128,15 +128,15 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000, **options
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             swapped = [swap_identities(t or "") for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "found": list(text_features(batch["text"])),
-                                "swapped": [None if s is None else next(text_features([s])) for s in swapped]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "found": [f.tobytes() for f in text_features(batch["text"])],
+                                "swapped": [None if s is None else next(text_features([s])).tobytes() for s in swapped]})
 
     # The chosen labels are at most ``max_texts`` narrow rows, so they can go to every task.
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "toxic")
-            .mapInPandas(run, "doc_id long, toxic int, found array<int>, swapped array<int>").collect())
+            .mapInPandas(run, "doc_id long, toxic int, found binary, swapped binary").collect())
     rows.sort(key=lambda r: (r.doc_id, r.toxic, r.found))
-    features = [np.asarray(r.found, dtype=np.int32) for r in rows]
-    swapped = [None if r.swapped is None else np.asarray(r.swapped, dtype=np.int32) for r in rows]
+    features = [np.frombuffer(r.found, dtype=np.int32) for r in rows]
+    swapped = [None if r.swapped is None else np.frombuffer(r.swapped, dtype=np.int32) for r in rows]
     return fit(features, np.array([float(r.toxic > 0) for r in rows]), swapped, **options)
 
 
