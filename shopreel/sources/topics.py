@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from shopreel.functions.json import is_json_object, payload_text, record_id
 from shopreel.sources.schemas import PAYLOAD_DDL, payload_schema, text_schema
@@ -49,9 +50,17 @@ def decode_topic(log: DataFrame, topic: str) -> DataFrame:
     """
     schema = payload_schema(topic)
     m = add_ingest_metadata(log.where(F.col("topic") == topic))
-    text = F.when(is_json_object("value"), F.col("value").cast("string"))
-    data = F.from_json(text, schema)
-    return m.select(*[data[f.name].alias(f.name) for f in schema.fields],
+    m = m.withColumn("_text", F.when(is_json_object("value"), F.col("value").cast("string")))
+    m = m.withColumns({"_data": F.from_json("_text", schema), "_json": F.try_parse_json("_text")})
+
+    def field(f: StructField) -> Column:
+        if not isinstance(f.dataType, StringType):
+            return F.col(f"_data.{f.name}")
+        # Reading a number or flag as text succeeds, but it is not a text value.
+        is_text = F.schema_of_variant(F.try_variant_get("_json", f"$['{f.name}']", "variant")) == "STRING"
+        return F.when(is_text, F.col(f"_data.{f.name}"))
+
+    return m.select(*[field(f).alias(f.name) for f in schema.fields],
                     "message_key", "kafka_timestamp", "partition", "offset", "ingestion_timestamp")
 
 
