@@ -1,64 +1,29 @@
-"""Lexicon look-ups compiled into column expressions.
+"""Look-ups of the words of texts in a lexicon table (sentiment words, topic words, stop-words).
 
-A lexicon is a small reference table of terms (sentiment words, topic words, stop-words).
-Its terms are read once, with a hard size check, and inlined as literal arrays, so that
-matching runs as a narrow projection inside whole-stage code generation: no shuffle, no
-join and no Python.
+Words are exploded and joined to the lexicon, so it may be of any size: Spark sends a small one
+to every task and shuffles by word otherwise.
 """
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the number of terms inlined into one expression.
-MAX_INLINE_TERMS = 20_000
+from shopreel.functions.text import words
 
 
-def bounded_values(df: DataFrame, column: str, limit: int = MAX_INLINE_TERMS) -> list:
-    """Distinct non-NULL values of one column, sorted; raises when there are more than ``limit``."""
-    rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"lexicon column {column!r} holds more than {limit} values; too many to inline")
-    return sorted(r[0] for r in rows)
+def terms(lexicon: DataFrame, *kinds: str, labels: bool = False) -> DataFrame:
+    """Distinct lower-cased terms of the given kinds, with their labels if asked for."""
+    found = lexicon.where(F.col("term").isNotNull() & F.col("kind").isin(*kinds))
+    return found.select(F.lower("term").alias("term"), "kind", *(["label"] if labels else [])).distinct()
 
 
-class Lexicon:
-    """The terms of a lexicon table, read once (with the size bound) for inlining."""
+def word_hits(texts: DataFrame, key: str, text: str, lexicon_terms: DataFrame) -> DataFrame:
+    """One row per word of a text that is a term, with the columns of ``lexicon_terms``."""
+    return texts.select(key, F.explode(words(text)).alias("term")).join(lexicon_terms, "term")
 
-    def __init__(self, lexicon: DataFrame, limit: int = MAX_INLINE_TERMS):
-        rows = (lexicon.select(F.lower("term").alias("term"), "kind", "label").where(F.col("term").isNotNull())
-                .distinct().limit(limit + 1).collect())
-        if len(rows) > limit:
-            raise ValueError(f"lexicon holds more than {limit} terms; too many to inline")
-        self._rows = [(r.term, r.kind, r.label) for r in rows]
 
-    def terms(self, kind: str, label: str | None = None) -> list[str]:
-        return sorted({t for t, k, lb in self._rows if k == kind and (label is None or lb == label)})
-
-    def labels(self, kind: str) -> list[str]:
-        return sorted({lb for _, k, lb in self._rows if k == kind and lb is not None})
-
-
-def terms_of_kind(lexicon: DataFrame | Lexicon, kind: str, label: str | None = None) -> list[str]:
-    lex = lexicon if isinstance(lexicon, Lexicon) else Lexicon(lexicon)
-    return lex.terms(kind, label)
-
-
-def term_array(terms: list[str]) -> Column:
-    if not terms:
-        return F.array().cast("array<string>")
-    return F.array(*[F.lit(t) for t in terms])
-
-
-def count_matches(word_array: Column, terms: list[str]) -> Column:
-    """Number of elements of ``word_array`` that equal one of ``terms`` (occurrences count)."""
-    if not terms:
-        return F.lit(0)
-    arr = term_array(terms)
-    return F.size(F.filter(word_array, lambda w: F.array_contains(arr, w)))
-
-
-def any_match(word_array: Column, terms: list[str]) -> Column:
-    if not terms:
-        return F.lit(False)
-    return F.arrays_overlap(word_array, term_array(terms))
+def sentiment_hits(texts: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
+    """``texts`` (one row per ``key``) with the numbers of positive and negative words in ``text``."""
+    hits = (word_hits(texts, key, text, terms(lexicon, "positive", "negative")).groupBy(key)
+            .agg(F.count_if(F.col("kind") == "positive").alias("positive_hits"), F.count_if(F.col("kind") == "negative").alias("negative_hits")))
+    return texts.join(hits, key, "left").fillna(0, ["positive_hits", "negative_hits"])

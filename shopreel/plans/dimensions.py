@@ -1,7 +1,7 @@
 """Gold dimensions: versioned customers and titles, products and the calendar."""
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopreel import DEFAULT_AS_OF
@@ -9,6 +9,7 @@ from shopreel.functions.text import strip
 from shopreel.functions.times import as_date, as_timestamp, date_key
 from shopreel.operators.asof import elementary_intervals
 from shopreel.operators.scd import scd2_from_extracts, validate_versions, version_key
+from shopreel.session import run_folder, stored
 from shopreel.sources.tables import read_table
 
 CUSTOMER_TRACKED = ["segment", "loyalty_tier"]
@@ -29,14 +30,31 @@ def customer_dimension(snapshots: DataFrame) -> DataFrame:
 
 
 def customer_scd2_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Apply every customer extract in order to the versioned customer dimension."""
-    dim = customer_dimension(read_table(spark, data_dir, "customer_snapshots"))
-    if out_path is not None:
-        dim.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
+    """Apply every customer extract in order to the versioned customer dimension.
+
+    Writes ``dimension`` and ``version_counts`` under ``out_path`` (a new shared folder by default)
+    and returns the dimension.
+    """
+    out_path = out_path or run_folder(spark, "dim_customers")
+    dim = _written(customer_dimension(read_table(spark, data_dir, "customer_snapshots")), f"{out_path}/dimension")
+    version_counts(dim, "customer_id").write.mode("overwrite").parquet(f"{out_path}/version_counts")
     return dim
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def version_counts(dim: DataFrame, key: str) -> DataFrame:
+    """Per day of change: versions of new keys, versions that update a known key, and versions that expired."""
+    first = F.min("effective_start").over(Window.partitionBy(key)) == F.col("effective_start")
+    opened = dim.select(F.to_date("effective_start").alias("day"), first.alias("is_first"), F.lit(False).alias("expired"))
+    closed = dim.where("effective_end IS NOT NULL").select(F.to_date("effective_end").alias("day"), F.lit(False).alias("is_first"), F.lit(True).alias("expired"))
+    return opened.unionByName(closed).groupBy("day").agg(
+        F.count_if("is_first").alias("new"), F.count_if(~F.col("is_first") & ~F.col("expired")).alias("updated"), F.count_if("expired").alias("expired"))
+
+
 def validate_scd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integrity findings of the customer dimension (no rows when it is well formed)."""
     dim = customer_dimension(read_table(spark, data_dir, "customer_snapshots"))
@@ -84,11 +102,7 @@ def title_dimension(schedule: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFram
 def title_schedule_scd2_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                             out_path: str | None = None) -> DataFrame:
     """Apply every title extract in order to the versioned title dimension (changes are written)."""
-    dim = title_dimension(read_table(spark, data_dir, "title_schedule"), as_of)
-    if out_path is not None:
-        dim.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return dim
+    return _written(title_dimension(read_table(spark, data_dir, "title_schedule"), as_of), out_path or run_folder(spark, "dim_titles"))
 
 
 def title_name_key(c):
@@ -97,9 +111,12 @@ def title_name_key(c):
 
 
 def title_lookup(titles: DataFrame) -> DataFrame:
-    """Elementary intervals per normalised title name carrying the smallest matching title id."""
+    """Elementary intervals per normalised title name carrying the smallest matching title id.
+
+    They are stored, so that Spark knows how few they are when it plans a join with the facts.
+    """
     keyed = titles.withColumn("_name", title_name_key("title_name"))
-    return elementary_intervals(keyed, "_name", "anime_title_id", extra=("genre", "studio", "season"))
+    return stored(elementary_intervals(keyed, "_name", "anime_title_id", extra=("genre", "studio", "season")), "title-intervals")
 
 
 def current_titles(schedule: DataFrame) -> DataFrame:
@@ -121,11 +138,7 @@ def product_dimension(catalog: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFra
 def dim_products_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                        out_path: str | None = None) -> DataFrame:
     """The gold product dimension; products without a creation date get the load date."""
-    dim = product_dimension(read_table(spark, data_dir, "product_catalog"), as_of)
-    if out_path is not None:
-        dim.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return dim
+    return _written(product_dimension(read_table(spark, data_dir, "product_catalog"), as_of), out_path or run_folder(spark, "dim_products"))
 
 
 # --------------------------------------------------------------------------- calendar

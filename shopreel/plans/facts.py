@@ -16,20 +16,16 @@ from shopreel.functions.times import date_key
 from shopreel.operators.asof import join_as_of
 from shopreel.plans.dimensions import calendar, title_dimension, title_lookup, title_name_key
 from shopreel.plans.silver import LazyFrames, load_silver
-from shopreel.session import materialize
+from shopreel.session import materialize, run_folder
 from shopreel.sources.tables import read_table
+from shopreel.sources.upkeep import replace_days
 
 
-def write_fact(df: DataFrame, path: str) -> None:
-    """Write a fact partitioned by ``date_key``; only the days present are replaced."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_key").parquet(path)
-
-
-def _written(spark: SparkSession, df: DataFrame, out_path: str | None) -> DataFrame:
-    if out_path is None:
-        return df
-    write_fact(df, out_path)
-    return spark.read.parquet(out_path).select(*df.columns)
+def _written(spark: SparkSession, df: DataFrame, out_path: str | None, name: str) -> DataFrame:
+    """Write a fact partitioned by ``date_key`` (to a new shared folder by default) and read it back."""
+    path = out_path or run_folder(spark, name)
+    replace_days(df, path)
+    return spark.read.parquet(path).select(*df.columns)
 
 
 def known_customer(c: str = "customer_id") -> Column:
@@ -52,7 +48,7 @@ def sales_fact(transactions: DataFrame, catalog: DataFrame, with_category: bool
 def fact_sales_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, out_path: str | None = None) -> DataFrame:
     """One row per silver transaction with its product's title id and a hashed key."""
     s = load_silver(spark, data_dir, as_of)["transactions"]
-    return _written(spark, sales_fact(s, read_table(spark, data_dir, "product_catalog")), out_path)
+    return _written(spark, sales_fact(s, read_table(spark, data_dir, "product_catalog")), out_path, "fact_sales")
 
 
 # --------------------------------------------------------------------------- attendance
@@ -77,7 +73,7 @@ def fact_cinema_attendance_build(spark: SparkSession, data_dir: str, as_of: str
     """One row per silver booking, its title name resolved to the version valid at screening time."""
     scr = load_silver(spark, data_dir, as_of)["screenings"]
     titles = title_dimension(read_table(spark, data_dir, "title_schedule"), as_of)
-    return _written(spark, attendance_fact(scr, titles), out_path)
+    return _written(spark, attendance_fact(scr, titles), out_path, "fact_attendance")
 
 
 # --------------------------------------------------------------------------- reviews
@@ -98,7 +94,7 @@ def fact_review_engagement_build(spark: SparkSession, data_dir: str, as_of: str
                                  out_path: str | None = None) -> DataFrame:
     """One row per silver review as a customer-product or customer-title interaction."""
     rev = load_silver(spark, data_dir, as_of)["reviews"]
-    return _written(spark, review_engagement_fact(rev), out_path)
+    return _written(spark, review_engagement_fact(rev), out_path, "fact_reviews")
 
 
 # --------------------------------------------------------------------------- activity log
@@ -193,7 +189,7 @@ def engagement_fact(log: DataFrame) -> DataFrame:
 def fact_customer_engagement_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                                    out_path: str | None = None) -> DataFrame:
     """Per customer and day: purchases, spend, screenings, cinema spend, reviews, rating, score, title."""
-    return _written(spark, engagement_fact(customer_activity_log(spark, data_dir, as_of)), out_path)
+    return _written(spark, engagement_fact(customer_activity_log(spark, data_dir, as_of)), out_path, "fact_engagement")
 
 
 # --------------------------------------------------------------------------- daily summary

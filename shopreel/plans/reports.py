@@ -9,7 +9,7 @@ from shopreel.functions.money import cents
 from shopreel.functions.times import as_timestamp
 from shopreel.operators.dedupe import latest_copy
 from shopreel.operators.ranking import ordered_array, top_k
-from shopreel.session import materialize
+from shopreel.session import materialize, run_folder, stored
 from shopreel.sources.tables import read_table
 
 
@@ -139,12 +139,12 @@ def business_kpi_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
                         out_root: str | None = None) -> DataFrame:
     """Counts, shop revenue, top products, cinema tickets and revenue, top titles, inventory value.
 
-    With ``out_root`` the report is also published there as one JSON document per run.
+    The report is also published as one JSON document per run under ``out_root``, by default a new
+    shared folder.
     """
     pos = latest_copy(read_table(spark, data_dir, "pos_bronze"), ["transaction_id"])
     cinema = latest_copy(read_table(spark, data_dir, "booking_bronze"), ["booking_id"])
     inventory = latest_copy(read_table(spark, data_dir, "delivery_bronze"), ["update_id"])
-    report = kpi_report(pos, cinema, inventory, as_of)
-    if out_root is not None:
-        publish_report(report, out_root)
+    report = stored(kpi_report(pos, cinema, inventory, as_of), "kpi-report")
+    publish_report(report, out_root or run_folder(spark, "kpi_reports"))
     return report

@@ -1,7 +1,7 @@
 """Review text analytics: sentiment, language, spam, topics and keywords.
 
-Lexicon terms are inlined as literal arrays (see :mod:`shopreel.functions.lexicon`), so the
-per-review work is a narrow projection; only keyword scoring shuffles, on (product, term).
+Words are joined to the lexicon table, which Spark broadcasts while it is small. Reviews are
+already spread by id, so counting a review's hits needs no further shuffle.
 """
 from __future__ import annotations
 
@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopreel import DEFAULT_AS_OF
-from shopreel.functions.lexicon import Lexicon, any_match, count_matches
+from shopreel.functions.lexicon import sentiment_hits, terms, word_hits
 from shopreel.functions.text import words
 from shopreel.operators.dedupe import latest_copy
-from shopreel.plans.silver import load_silver, score_and_label, sentiment_columns
+from shopreel.plans.silver import load_silver, score_and_label
 from shopreel.session import materialize
 from shopreel.sources.tables import read_table
 
@@ -24,8 +24,7 @@ def _latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive and negative lexicon hits, score (pos − neg) ÷ (pos + neg) and its sign as label."""
     r = _latest_reviews(spark, data_dir)
-    lex = read_table(spark, data_dir, "text_lexicon")
-    r = r.withColumns(sentiment_columns(F.col("review_text"), lex))
+    r = sentiment_hits(r, "review_id", "review_text", read_table(spark, data_dir, "text_lexicon"))
     score, label = score_and_label()
     return r.select("review_id", F.col("positive_hits").cast("int"), F.col("negative_hits").cast("int"),
                     score.alias("score"), label.alias("label"))
@@ -34,18 +33,14 @@ def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language with the most stop-word hits; 'und' with no hits, a tie or no text."""
     r = _latest_reviews(spark, data_dir)
-    lex = Lexicon(read_table(spark, data_dir, "text_lexicon"))
-    langs = lex.labels("stopword")
-    w = words("review_text")
-    hits = F.array(*[F.struct(count_matches(w, lex.terms("stopword", lg)).alias("n"), F.lit(lg).alias("lang"))
-                     for lg in langs]) if langs else F.array()
-    r = r.select("review_id", "review_text", hits.alias("_h"))
-    best = F.array_max(F.transform("_h", lambda x: x["n"]))
-    n_best = F.size(F.filter("_h", lambda x: x["n"] == best))
-    winner = F.filter("_h", lambda x: x["n"] == best)[0]["lang"]
-    und = F.col("review_text").isNull() | best.isNull() | (best == 0) | (n_best > 1)
-    return r.select("review_id", F.when(und, "und").otherwise(winner).alias("language"),
-                    F.when(und, 0).otherwise(best).cast("int").alias("hits"))
+    stopwords = terms(read_table(spark, data_dir, "text_lexicon"), "stopword", labels=True).where(F.col("label").isNotNull())
+    per_language = word_hits(r, "review_id", "review_text", stopwords).groupBy("review_id", "label").agg(F.count("*").cast("int").alias("hits"))
+    best = per_language.groupBy("review_id").agg(F.max("hits").alias("most"), F.collect_list(F.struct("hits", "label")).alias("all"))
+    winners = F.filter("all", lambda x: x["hits"] == F.col("most"))
+    clear = F.coalesce(F.size(winners) == 1, F.lit(False))
+    return r.select("review_id").join(best, "review_id", "left").select(
+        "review_id", F.when(clear, F.get(winners, F.lit(0))["label"]).otherwise("und").alias("language"),
+        F.when(clear, F.col("most")).otherwise(0).alias("hits"))
 
 
 def review_spam(spark: SparkSession, data_dir: str, min_copies: int = 3) -> DataFrame:
@@ -71,12 +66,9 @@ def review_topics(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     """Mentions, mean rating and sentiment counts per lexicon topic over silver reviews."""
     rev = load_silver(spark, data_dir, as_of)["reviews"]
     lexicon = read_table(spark, data_dir, "text_lexicon")
-    lex = Lexicon(lexicon)
-    topics = lex.labels("topic")
-    w = words("review_text")
-    tags = F.array_compact(F.array(*[F.when(any_match(w, lex.terms("topic", t)), F.lit(t)) for t in topics])) \
-        if topics else F.array().cast("array<string>")
-    e = rev.select("rating", "sentiment_label", F.explode(tags).alias("topic"))
+    topics = terms(lexicon, "topic", labels=True).withColumnRenamed("label", "topic")
+    tagged = word_hits(rev, "review_id", "review_text", topics).select("review_id", "topic").distinct()
+    e = tagged.join(rev.select("review_id", "rating", "sentiment_label"), "review_id")
     g = e.groupBy("topic").agg(F.count(F.lit(1)).alias("mentions"), F.round(F.avg("rating"), 2).alias("avg_rating"),
                                F.count_if(F.col("sentiment_label") == "positive").alias("positive"),
                                F.count_if(F.col("sentiment_label") == "negative").alias("negative"))
@@ -90,10 +82,9 @@ def review_topics(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 def review_keywords(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, k: int = 5) -> DataFrame:
     """Top-k TF-IDF terms of each product's reviews (a product's reviews form one document)."""
     rev = load_silver(spark, data_dir, as_of)["reviews"].where(F.col("product_id").isNotNull())
-    stop = Lexicon(read_table(spark, data_dir, "text_lexicon")).terms("stopword")
-    stop_arr = F.array(*[F.lit(s) for s in stop]) if stop else F.array().cast("array<string>")
-    terms = F.filter(words("review_text"), lambda t: (F.length(t) >= 3) & ~F.array_contains(stop_arr, t))
-    e = rev.select("product_id", F.explode(terms).alias("term"))
+    stopwords = terms(read_table(spark, data_dir, "text_lexicon"), "stopword").select("term")
+    e = (rev.select("product_id", F.explode(words("review_text")).alias("term")).where(F.length("term") >= 3)
+         .join(stopwords, "term", "left_anti"))
     tc = materialize(e.groupBy("product_id", "term").agg(F.count(F.lit(1)).alias("_c")))
     per_doc = Window.partitionBy("product_id")
     tc = tc.withColumn("_tf", F.col("_c") / F.sum("_c").over(per_doc))

@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopreel import DEFAULT_AS_OF
-from shopreel.functions.lexicon import Lexicon, count_matches
+from shopreel.functions.lexicon import sentiment_hits
 from shopreel.functions.money import cents
-from shopreel.functions.text import canonical_label, norm_label, squeeze_spaces, strip, trimmed_or_unknown, words
+from shopreel.functions.text import canonical_label, norm_label, squeeze_spaces, strip, trimmed_or_unknown
 from shopreel.functions.times import HOUR_MICROS, as_timestamp, date_key, delay_micros, event_time
 from shopreel.operators.dedupe import flag_latest, latest_copy
+from shopreel.session import run_folder, stored
 from shopreel.sources.tables import read_table
+from shopreel.sources.upkeep import replace_days
 
 QUARANTINE_HOURS = 48
 LATE_HOURS = 2
@@ -222,16 +224,8 @@ def route_reviews(bronze: DataFrame, superseded: bool = True) -> DataFrame:
     return df.withColumn("route", _route(F.col("_is_latest"), None, F.col("failed_rules")))
 
 
-def sentiment_columns(text: Column, lexicon: DataFrame) -> dict[str, Column]:
-    """Positive and negative hits, score = (pos − neg) ÷ (pos + neg) (0 without hits) and label."""
-    w = words(text)
-    lex = Lexicon(lexicon)
-    pos = count_matches(w, lex.terms("positive"))
-    neg = count_matches(w, lex.terms("negative"))
-    return {"positive_hits": pos, "negative_hits": neg}
-
-
 def score_and_label(pos: str = "positive_hits", neg: str = "negative_hits") -> tuple[Column, Column]:
+    """Score = (pos − neg) ÷ (pos + neg), 0 without hits, and its sign as a label."""
     p, n = F.col(pos), F.col(neg)
     score = F.when(p + n > 0, (p - n).cast("double") / (p + n)).otherwise(F.lit(0.0))
     label = F.when(score > 0, "positive").when(score < 0, "negative").otherwise("neutral")
@@ -239,8 +233,7 @@ def score_and_label(pos: str = "positive_hits", neg: str = "negative_hits") -> t
 
 
 def project_reviews(routed: DataFrame, lexicon: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    hits = sentiment_columns(F.col("review_text"), lexicon)
-    df = routed.where(F.col("route") == "silver").withColumns(hits)
+    df = sentiment_hits(routed.where(F.col("route") == "silver"), "review_id", "review_text", lexicon)
     score, label = score_and_label()
     return df.select(
         "review_id", "customer_id", "product_id", "anime_title", "rating",
@@ -266,12 +259,8 @@ def side_tables(routed: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_silver(silver: DataFrame, path: str) -> None:
-    """Write (or rewrite) a silver table partitioned by ``date_key``.
-
-    With dynamic partition overwrite only the days present in ``silver`` are replaced.
-    """
-    (silver.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date_key").parquet(path))
+    """Write (or rewrite) a silver table partitioned by ``date_key``; days that lost all rows become empty."""
+    replace_days(silver, path)
 
 
 def write_side_table(df: DataFrame, path: str) -> None:
@@ -279,10 +268,7 @@ def write_side_table(df: DataFrame, path: str) -> None:
 
 
 # --------------------------------------------------------------------------- jobs
-def _publish(spark: SparkSession, silver: DataFrame, routed: DataFrame, out_root: str | None,
-             columns: list[str]) -> DataFrame:
-    if out_root is None:
-        return silver
+def _publish(spark: SparkSession, silver: DataFrame, routed: DataFrame, out_root: str, columns: list[str]) -> DataFrame:
     write_silver(silver, f"{out_root}/silver")
     for name, df in side_tables(routed).items():
         write_side_table(df, f"{out_root}/{name}")
@@ -293,35 +279,43 @@ def silver_transactions_build(spark: SparkSession, data_dir: str, as_of: str = D
                               out_root: str | None = None) -> DataFrame:
     """Silver transactions from bronze sales.
 
-    With ``out_root`` the job writes ``silver`` (partitioned by date_key, touched days
-    replaced), ``quarantine``, ``rejected`` (with ``failed_rules``) and ``late`` (2-48 h rows
-    for reconciliation) under it and returns the written silver table.
+    The job writes ``silver`` (partitioned by date_key), ``quarantine``, ``rejected`` (with
+    ``failed_rules``) and ``late`` (2-48 h rows for reconciliation) under ``out_root``, by default
+    a new folder in the cluster's shared folder, and returns the written silver table.
     """
-    routed = route_sales(read_table(spark, data_dir, "pos_bronze"), superseded=False)
+    out_root = out_root or run_folder(spark, "silver_transactions")
+    routed = stored(route_sales(read_table(spark, data_dir, "pos_bronze"), superseded=False), "routed")
     silver = project_transactions(routed, as_of)
-    if out_root is not None:
-        silver.where("is_late_arrival").write.mode("overwrite").parquet(f"{out_root}/late")
+    write_side_table(silver.where("is_late_arrival"), f"{out_root}/late")
     return _publish(spark, silver, routed, out_root, SILVER_TRANSACTION_COLUMNS)
 
 
 def silver_screenings_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                             out_root: str | None = None) -> DataFrame:
-    """Silver screenings from bronze bookings (quarantine and rejected side tables with ``out_root``)."""
-    routed = route_bookings(read_table(spark, data_dir, "booking_bronze"), superseded=False)
+    """Silver screenings from bronze bookings, with quarantine and rejected side tables."""
+    out_root = out_root or run_folder(spark, "silver_screenings")
+    routed = stored(route_bookings(read_table(spark, data_dir, "booking_bronze"), superseded=False), "routed")
     return _publish(spark, project_screenings(routed, as_of), routed, out_root, SILVER_SCREENING_COLUMNS)
 
 
 def silver_inventory_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                            accepted: Iterable[str] = ("approved",), out_root: str | None = None) -> DataFrame:
-    """Silver inventory from bronze deliveries: accepted statuses only, validated."""
-    routed = route_deliveries(read_table(spark, data_dir, "delivery_bronze"), accepted, superseded=False)
+    """Silver inventory from bronze deliveries: accepted statuses only, validated.
+
+    Deliveries of other statuses are counted per status in ``filtered_statuses``.
+    """
+    out_root = out_root or run_folder(spark, "silver_inventory")
+    routed = stored(route_deliveries(read_table(spark, data_dir, "delivery_bronze"), accepted, superseded=False), "routed")
+    filtered = routed.where("route = 'filtered'").groupBy(norm_label("quality_status").alias("quality_status"))
+    write_side_table(filtered.agg(F.count("*").alias("deliveries")), f"{out_root}/filtered_statuses")
     return _publish(spark, project_inventory(routed, as_of), routed, out_root, SILVER_INVENTORY_COLUMNS)
 
 
 def silver_reviews_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                          out_root: str | None = None) -> DataFrame:
     """Silver reviews with cleaned text and a lexicon sentiment score."""
-    routed = route_reviews(read_table(spark, data_dir, "review_bronze"), superseded=False)
+    out_root = out_root or run_folder(spark, "silver_reviews")
+    routed = stored(route_reviews(read_table(spark, data_dir, "review_bronze"), superseded=False), "routed")
     lexicon = read_table(spark, data_dir, "text_lexicon")
     return _publish(spark, project_reviews(routed, lexicon, as_of), routed, out_root, SILVER_REVIEW_COLUMNS)
 

@@ -17,7 +17,7 @@ from shopreel.functions.times import HOUR_MICROS, as_date, as_timestamp, delay_m
 from shopreel.operators.dedupe import latest_copy
 from shopreel.plans.silver import (SILVER_INVENTORY_COLUMNS, project_inventory, project_transactions,
                                    route_deliveries, route_sales, silver_inventory)
-from shopreel.session import run_folder
+from shopreel.session import run_folder, stored
 from shopreel.sources import files, topics, upkeep
 from shopreel.sources.tables import read_table
 
@@ -113,17 +113,17 @@ def reprocess_late_days(spark: SparkSession, data_dir: str, cutoff: str = "2025-
 
     The earlier state (built from rows ingested up to the cut-off) is written partitioned by
     date_key; the touched days are recomputed from all rows and overwrite just their
-    partitions. The returned rows are the touched days, equal to a full rebuild.
+    partitions; a day that lost its last sale becomes empty. The returned rows are the touched days,
+    equal to a full rebuild.
     """
     root = out_root or run_folder(spark, "reprocess_days")
     bronze = read_table(spark, data_dir, "pos_bronze")
     cut = as_timestamp(cutoff)
     earlier = daily_sales(project_transactions(route_sales(bronze.where(F.col("ingestion_timestamp") <= cut), superseded=False), as_of))
     earlier.write.mode("overwrite").partitionBy("date_key").parquet(f"{root}/daily_sales")
-    days = touched_days(bronze, cutoff, as_of)
+    days = stored(touched_days(bronze, cutoff, as_of), "touched-days")
     silver = project_transactions(route_sales(bronze, superseded=False), as_of).join(days, "date_key", "left_semi")
-    fresh = daily_sales(silver)
-    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_key").parquet(f"{root}/daily_sales")
+    upkeep.replace_days(stored(daily_sales(silver), "daily-sales"), f"{root}/daily_sales", days)
     return spark.read.parquet(f"{root}/daily_sales").join(days, "date_key", "left_semi").select(
         "date_key", "transactions", "revenue")
 
@@ -144,10 +144,14 @@ RETENTION_YEARS = {"bronze": 2, "silver": 5, "gold": 10}
 
 
 def apply_retention(spark: SparkSession, data_dir: str, as_of: str = "2025-07-03", layer: str = "bronze",
-                    out_root: str | None = None) -> DataFrame:
-    """Load bronze sales into a table partitioned by ingestion date and drop partitions past retention."""
+                    years: int | None = None, out_root: str | None = None) -> DataFrame:
+    """Load bronze sales into a table partitioned by ingestion date and drop partitions past retention.
+
+    ``years`` defaults to the layer's retention. The landed sales are one unpartitioned file set, so
+    they are loaded first; ``upkeep.apply_retention`` drops partitions of an existing table.
+    """
     root = out_root or run_folder(spark, "retention")
-    years = RETENTION_YEARS[layer]
+    years = RETENTION_YEARS[layer] if years is None else years
     cutoff = str(spark.range(1).select(F.add_months(as_date(as_of), -12 * years)).first()[0])
     db = f"shopreel_{uuid.uuid4().hex[:12]}"
     cols = ["transaction_id", "customer_id", "quantity", "unit_price", "timestamp", "partition", "offset",

@@ -101,10 +101,15 @@ def raw_json_to_clean_json(spark: SparkSession, raw_root: str, layout: str, out_
             spark.read.parquet(f"{out_root}/unreadable"))
 
 
+# Padded text keeps its white space, and NULL is told from empty text.
+CSV_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_NULL = "\\N"
+
+
 def write_csv_seed(df: DataFrame, path: str) -> None:
     """One headed, quoted UTF-8 CSV file; NULL is an empty field, an empty string is ``""``."""
     (df.coalesce(1).write.mode("overwrite").option("header", "true").option("quoteAll", "false")
-     .option("escape", '"').option("encoding", "UTF-8").option("dateFormat", "yyyy-MM-dd")
+     .option("escape", '"').option("encoding", "UTF-8").option("dateFormat", "yyyy-MM-dd").options(**CSV_TEXT)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 
 
@@ -116,12 +121,16 @@ def load_seed_csv(spark: SparkSession, path: str, schema: str | StructType) -> D
 
 
 def export_by_date(df: DataFrame, ts: str, root: str, fmt: str = "json") -> None:
-    """Write rows under ``date=YYYY-MM-DD`` folders of their own timestamp, as JSON or headed CSV."""
+    """Write rows under ``date=YYYY-MM-DD`` folders of their own timestamp, as JSON or headed CSV.
+
+    In CSV files, ``\\N`` stands for NULL.
+    """
     if fmt not in ("json", "csv"):
         raise ValueError("fmt must be 'json' or 'csv'")
-    w = df.withColumn("date", F.date_format(ts, "yyyy-MM-dd")).write.mode("overwrite").partitionBy("date")
+    w = df.withColumn("date", F.date_format(ts, "yyyy-MM-dd")).hint("rebalance", "date").write.mode("overwrite").partitionBy("date")
     if fmt == "csv":
-        w.option("header", "true").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(root)
+        w.options(**CSV_TEXT, nullValue=CSV_NULL).option("escape", '"').option("header", "true").option(
+            "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(root)
     else:
         w.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(root)
 
@@ -130,7 +139,8 @@ def read_export(spark: SparkSession, root: str, schema: str, fmt: str = "json")
     """Read an export back with the given schema plus the ``date`` folder value as text."""
     full = f"{schema}, date string"
     if fmt == "csv":
-        return (spark.read.schema(full).option("header", "true")
+        return (spark.read.schema(full).options(**CSV_TEXT, nullValue=CSV_NULL).option("header", "true")
+                .option("escape", '"').option("multiLine", "true")
                 .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX").csv(root))
     return spark.read.schema(full).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX").json(root)
 

@@ -1,8 +1,7 @@
 """Table upkeep on Parquet: upserts, compaction, retention and partition-scoped rewrites.
 
 Parquet tables have no row-level MERGE, so an upsert computes the new state as a DataFrame,
-cuts its lineage with ``checkpoint()`` (written to the cluster's shared checkpoint folder)
-and then overwrites — only the touched ``date_key`` partitions when the table is
+stores it in the cluster's shared folder and then overwrites — only the touched ``date_key`` partitions when the table is
 partitioned. One writer per table is assumed.
 """
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from shopreel.session import shared_root
+from shopreel.session import stored
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -37,33 +36,45 @@ def merge_rows(target: DataFrame | None, updates: DataFrame, key: str) -> DataFr
     return keep.unionByName(updates.select(*target.columns))
 
 
+def replace_days(df: DataFrame, path: str, days: DataFrame | None = None, partition_by: str = "date_key") -> None:
+    """Write ``df`` into the table at ``path``, replacing the partitions ``days`` (all, by default).
+
+    A listed partition for which ``df`` has no rows becomes empty; other partitions stay as they
+    are. Rows are gathered by partition first, so that each partition gets few files, and a
+    large one is still written by several tasks.
+    """
+    spark = df.sparkSession
+    current = read_or_none(spark, path)
+    (df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_by).parquet(path))
+    if current is None:
+        return
+    old = spark.read.parquet(path).select(partition_by).distinct()
+    if days is not None:
+        old = old.join(days.select(partition_by), partition_by, "left_semi")
+    emptied = old.join(df.select(partition_by), partition_by, "left_anti").where(F.col(partition_by).isNotNull()).collect()
+    nothing = spark.createDataFrame([], df.drop(partition_by).schema)
+    for (value,) in emptied:  # at most one per partition
+        nothing.write.mode("overwrite").parquet(f"{path}/{partition_by}={value}")
+
+
 def upsert_table(spark: SparkSession, path: str, updates: DataFrame, key: str, partition_by: str | None = None) -> DataFrame:
     """Upsert ``updates`` (one row per key) into the Parquet table at ``path`` and return the table.
 
     Unpartitioned tables are rewritten whole. Partitioned tables rewrite only partitions that
-    gain or lose rows; if a partition would lose all of its rows the whole table is rewritten,
-    since an emptied partition cannot be cleared by a partition overwrite. Running the same
-    upsert twice leaves the table unchanged.
+    gain or lose rows. Running the same upsert twice leaves the table unchanged.
     """
-    shared_root(spark)  # checkpoint() below needs the shared folder
     current = read_or_none(spark, path)
     if current is None or partition_by is None:
-        merged = merge_rows(current, updates, key).checkpoint()
+        merged = stored(merge_rows(current, updates, key), "merged")
         w = merged.write.mode("overwrite")
         (w.partitionBy(partition_by) if partition_by else w).parquet(path)
         return spark.read.parquet(path)
     cols = current.columns
     old_days = current.join(updates.select(key), key, "left_semi").select(partition_by)
-    touched = old_days.unionByName(updates.select(partition_by)).distinct()
+    touched = stored(old_days.unionByName(updates.select(partition_by)).distinct(), "touched")
     in_touched = current.join(touched, partition_by, "left_semi")
-    merged = merge_rows(in_touched.select(*cols), updates.select(*cols), key).checkpoint()
-    emptied = touched.join(merged.select(partition_by).distinct(), partition_by, "left_anti")
-    if emptied.limit(1).count() > 0:
-        everything = merge_rows(current.select(*cols), updates.select(*cols), key).checkpoint()
-        everything.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(path)
-    else:
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_by).parquet(path))
+    replace_days(stored(merge_rows(in_touched.select(*cols), updates.select(*cols), key), "merged"), path, touched, partition_by)
     return spark.read.parquet(path)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shopreel.operators.dedupe import latest_copy
 from shopreel.plans import facts, reports
+from shopreel.sources.tables import read_table
 
 
 def _plan(df):
@@ -34,7 +35,8 @@ def test_daily_summary_scans_each_feed_once(spark, sf001):
 
 
 def test_kpi_report_reads_stored_name_aggregates(spark, sf001):
-    df = reports.business_kpi_report(spark, sf001)
+    feeds = [("pos_bronze", "transaction_id"), ("booking_bronze", "booking_id"), ("delivery_bronze", "update_id")]
+    df = reports.kpi_report(*[latest_copy(read_table(spark, sf001, table), [key]) for table, key in feeds])
     df.write.format("noop").mode("overwrite").save()
     scans = _scans(_plan(df))
     assert scans == {"delivery_bronze": 1}, scans

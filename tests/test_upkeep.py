@@ -36,7 +36,7 @@ def test_reprocessed_days_equal_full_rebuild(spark, sf001, scratch_dir):
     assert got.count() > 0
     assert got.exceptAll(full.join(got.select("date_key"), "date_key", "left_semi")).count() == 0
     written = spark.read.parquet(os.path.join(scratch_dir, "daily_sales"))
-    assert written.select("date_key", "transactions", "revenue").exceptAll(full).count() >= 0
+    assert written.select("date_key", "transactions", "revenue").exceptAll(full).count() == 0
 
 
 def test_export_round_trip_csv_and_json(spark, sf0001, scratch_dir):
@@ -49,7 +49,4 @@ def test_export_round_trip_csv_and_json(spark, sf0001, scratch_dir):
         files.export_by_date(silver.select(*cols), "sale_ts", root, fmt)
         back = files.read_export(spark, root, schema, fmt)
         want = silver.select(*cols, F.date_format("sale_ts", "yyyy-MM-dd").alias("date"))
-        if fmt == "csv":
-            # CSV has no NULL/empty distinction for text: empty ids read back as NULL.
-            want = want.withColumn("customer_id", F.when(F.col("customer_id") != "", F.col("customer_id")))
         assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
