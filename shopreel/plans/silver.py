@@ -79,7 +79,11 @@ SILVER_TRANSACTION_COLUMNS = [
 
 def route_sales(bronze: DataFrame, superseded: bool = True) -> DataFrame:
     """Every bronze sales row with ``sale_ts``, ``delay_us``, ``failed_rules`` and ``route``."""
-    df = copies(bronze, "transaction_id", superseded)
+    return route_sale_copies(copies(bronze, "transaction_id", superseded))
+
+
+def route_sale_copies(df: DataFrame) -> DataFrame:
+    """``route_sales`` for copies that carry ``_is_latest`` already."""
     df = df.withColumn("sale_ts", event_time("timestamp"))
     df = df.withColumn("delay_us", delay_micros("ingestion_timestamp", "sale_ts"))
     df = df.withColumn("failed_rules", _failed_rules(sales_rules()))

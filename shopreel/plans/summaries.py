@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopreel import DEFAULT_AS_OF
-from shopreel.functions.money import as_cents_decimal, decimal_ratio
+from shopreel.functions.money import as_cents_decimal, cents, decimal_ratio
 from shopreel.functions.text import strip
+from shopreel.functions.times import date_key
 from shopreel.plans.facts import known_customer, star_inputs
-from shopreel.plans.silver import load_silver
+from shopreel.plans.silver import load_silver, route_sale_copies
 from shopreel.session import materialize
 from shopreel.sources.tables import read_table
 
@@ -131,3 +132,37 @@ def daily_sales_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
         F.sum("quantity").cast("long").alias("units"))
     return g.select("date_key", "category", "segment", F.col("rev").cast("double").alias("revenue"), "transactions",
                     "units", F.round(F.col("units") / F.col("transactions"), 2).alias("basket_size"))
+
+
+def sales_by_store_channel(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Revenue, transactions and units per day, store location and channel."""
+    tx = load_silver(spark, data_dir, as_of)["transactions"]
+    return tx.groupBy("date_key", "store_location", "channel").agg(
+        F.sum(as_cents_decimal("final_amount")).cast("double").alias("revenue"), F.count("*").alias("transactions"), F.sum("quantity").alias("units"))
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Each day's revenue as known when the day closed, against its final value.
+
+    A copy of a sale stands from its arrival until the next copy arrives. It counts as known at the
+    close of its own day if the day's end lies in that span, and as final if no copy follows.
+    """
+    order = Window.partitionBy("transaction_id").orderBy("ingestion_timestamp", "partition", "offset")
+    copies = read_table(spark, data_dir, "pos_bronze").withColumns({
+        "_next": F.lead("ingestion_timestamp").over(order), "_is_latest": F.lit(True)})
+    routed = route_sale_copies(copies).withColumn("_last", F.col("_next").isNull())
+    close = F.date_trunc("day", "sale_ts") + F.expr("INTERVAL 1 DAY")
+    known = (F.col("ingestion_timestamp") < close) & (F.col("_last") | (F.col("_next") >= close))
+    valid = routed.where("route = 'silver'").select(
+        date_key("sale_ts").alias("date_key"), known.alias("first"), F.col("_last").alias("final"),
+        as_cents_decimal(cents(F.col("quantity") * cents("unit_price"))).alias("amount"))
+
+    def total(state: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col(state), F.col("amount"))), F.lit(0).cast("decimal(30,2)"))
+
+    days = valid.where("first OR final").groupBy("date_key").agg(
+        F.count_if("first").alias("first_transactions"), total("first").alias("a"), F.count_if("final").alias("final_transactions"), total("final").alias("b"))
+    change = (F.col("b") - F.col("a")).cast("double")
+    return days.select("date_key", "first_transactions", F.col("a").cast("double").alias("first_revenue"), "final_transactions",
+                       F.col("b").cast("double").alias("final_revenue"), change.alias("restated_revenue"),
+                       F.when(F.col("a") != 0, change / F.col("a").cast("double") * 100).alias("restated_pct"))
