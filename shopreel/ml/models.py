@@ -5,6 +5,8 @@ they are stable across runs and recomputation.
 """
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -18,7 +20,8 @@ from shopreel import DEFAULT_AS_OF
 from shopreel.operators.ids import dense_ids
 from shopreel.plans.customers import churn_features, interaction_matrix
 from shopreel.plans.demand import demand_features
-from shopreel.session import shared_root
+from shopreel.session import shared_root, stored
+from shopreel.sources.tables import read_table
 
 CHURN_FEATURES = ["recency_days", "frequency", "monetary", "feeds_used"]
 
@@ -70,9 +73,9 @@ def product_recommendations(spark: SparkSession, data_dir: str, as_of: str = DEF
                             rank: int = 16, max_iter: int = 10) -> DataFrame:
     """Top-k products per customer that the customer has not bought, from implicit-feedback ALS.
 
-    Every customer is scored against every product by the model's blocked recommendation
-    step; enough candidates are kept per customer (k plus the largest number of products
-    any customer bought) that removing bought products always leaves k when k exist.
+    Customers are grouped by how many products they bought, in powers of two, and each group asks
+    the model's blocked recommendation step for k more products than its members bought. So removing
+    bought products always leaves k where k exist, and candidates grow with a customer's own purchases.
     """
     inter = interaction_matrix(spark, data_dir, as_of)
     users = dense_ids(inter, "customer_id", "uid")
@@ -83,8 +86,12 @@ def product_recommendations(spark: SparkSession, data_dir: str, as_of: str = DEF
               regParam=0.05, alpha=10.0, coldStartStrategy="drop", seed=7)
     model = als.fit(data)
     bought = data.where(F.col("purchases") > 0).select("uid", "iid")
-    widest = bought.groupBy("uid").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + int(widest))
+    counts = users.select("uid").join(bought.groupBy("uid").count(), "uid", "left").select(
+        "uid", F.ceil(F.log2(1 + F.coalesce("count", F.lit(0)))).cast("int").alias("size"))
+    counts = stored(counts, "purchase-counts")
+    sizes = [r.size for r in counts.select("size").distinct().collect()]  # a few dozen at most
+    recs = reduce(DataFrame.unionByName, [
+        model.recommendForUserSubset(counts.where(F.col("size") == size).select("uid"), k + 2 ** size - 1) for size in sorted(sizes)])
     e = recs.select("uid", F.explode("recommendations").alias("r")).select("uid", "r.iid", "r.rating")
     e = e.join(bought, ["uid", "iid"], "left_anti")
     w = Window.partitionBy("uid").orderBy(F.col("rating").desc(), F.col("iid"))
@@ -107,16 +114,18 @@ def demand_forecast(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
     f = demand_features(spark, data_dir, as_of).fillna(0, subset=["lag_1", "lag_7", "mean_7"]).checkpoint()
     w = Window.partitionBy("product_id").orderBy("day")
     last_day = f.agg(F.max("day").alias("_last"))
+    holidays = F.broadcast(read_table(spark, data_dir, "holiday_dates").select(F.col("holiday_date").alias("_holiday")).distinct())
     outputs = []
     for h in range(1, horizon + 1):
         target_day = F.date_add("day", h)
         d = (f.withColumn("label", F.lead("units", h).over(w).cast("double"))
              .withColumn("target_dow", F.dayofweek(target_day).cast("double"))
-             .withColumn("target_holiday", F.lead("is_holiday", h).over(w).cast("double")))
+             .join(holidays, target_day == F.col("_holiday"), "left")
+             .withColumn("target_holiday", F.col("_holiday").isNotNull().cast("double")).drop("_holiday"))
         vec = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features", handleInvalid="keep")
-        train = vec.transform(d.where(F.col("label").isNotNull()).fillna(0.0, subset=["target_holiday"]))
+        train = vec.transform(d.where(F.col("label").isNotNull()))
         model = LinearRegression(maxIter=20, regParam=0.1, elasticNetParam=0.0).fit(train)
-        last = d.join(F.broadcast(last_day), F.col("day") == F.col("_last")).drop("_last").fillna(0.0, subset=["target_holiday"])
+        last = d.join(F.broadcast(last_day), F.col("day") == F.col("_last")).drop("_last")
         pred = model.transform(vec.transform(last)).select(
             "product_id", F.date_add("day", h).alias("day"), F.lit(h).alias("horizon"),
             F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_units"))
