@@ -131,23 +131,21 @@ def _page(urn: str | None) -> int | None:
     return int(number) if number else None
 
 
-def write_archives(pages: DataFrame, folder: str, bundle_bytes: int = 256 << 20, least_shared: int = 100,
-                   date: str = "1970-01-01T00:00:00Z") -> DataFrame:
-    """Writes every page into bundles under ``folder``; returns the manifest.
+def write_archives(pages: DataFrame, folder: str, least_shared: int = 100, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+    """Writes every page into bundles under ``folder``, one for each part of the table; returns the manifest.
 
+    Only page ids and digests are compared across the table; the pages themselves stay where they are
+    read, unless there are too many revisits to send their ids to every task.
     A NULL html is an empty payload. Payloads of fewer than ``least_shared`` bytes are never
     shared. Rows that repeat a page id each get a record. A task that runs twice writes the same
     bundle again, which then replaces itself.
     """
     html = F.coalesce("html", F.lit(""))
     digests = pages.select("page_id", F.sha2(html, 256).alias("digest"), F.octet_length(html).cast("long").alias("bytes"))
-    total = digests.agg(F.sum("bytes")).first()[0] or 0
-    n_bundles = max(1, -(-total // bundle_bytes), min(pages.sparkSession.sparkContext.defaultParallelism, total // (8 << 20)))
     first = digests.where(F.col("bytes") >= least_shared).groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
-    revisits = (digests.join(first.where("n > 1").drop("n"), "digest").where("page_id > refers_to")
-                .select("page_id", "refers_to").distinct())
-    dealt = (pages.select("page_id", "url", "html").repartition(n_bundles, "page_id").join(revisits, "page_id", "left")
-             .sortWithinPartitions("page_id", "url", "html"))
+    revisits = stored(digests.join(first.where("n > 1").drop("n"), "digest").where("page_id > refers_to")
+                      .select("page_id", "refers_to").distinct(), "revisits")
+    dealt = pages.select("page_id", "url", "html").join(revisits, "page_id", "left").sortWithinPartitions("page_id", "url", "html")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         batch = next(batches, None)

@@ -28,7 +28,7 @@ def expected():
 
 
 def test_pages_come_back_from_the_archives(pages, scratch_dir):
-    manifest = write_archives(pages.withColumn("digest", F.lit(1)).withColumn("refers_to", F.lit(2)), scratch_dir, bundle_bytes=1_000_000)
+    manifest = write_archives(pages.withColumn("digest", F.lit(1)).withColumn("refers_to", F.lit(2)), scratch_dir)
     records = read_archives(manifest, scratch_dir).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
     assert sorted(map(tuple, records.collect()), key=str) == sorted(expected(), key=str)
 
