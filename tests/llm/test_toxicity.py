@@ -3,7 +3,6 @@ import os
 import random
 
 import numpy as np
-import pytest
 
 from shopreel.llm.toxicity import document_toxicity, fit, score_documents, swap_identities, text_features, train
 
