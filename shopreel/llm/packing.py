@@ -7,7 +7,9 @@ each cell is solved by several islands that start from different packings:
   sequences that would hold a piece twice, and best-fits the displaced pieces into free space;
 * after each epoch the islands' best packings migrate to all islands of the cell;
 * well-filled sequences of a cell's best packing are final. Pieces of the others are pooled
-  and packed again in fewer cells, so that little space is lost at the cells' borders.
+  and packed again in fewer cells, so that little space is lost at the cells' borders;
+* once hardly any piece gets into a well-filled sequence, the rest can't be packed tightly (long
+  pieces without short ones to fill up, for example), and all sequences are final.
 
 Every piece is placed exactly once, at any size of the corpus, and no task sees more than one
 cell at a time. The result depends only on the pieces, not on how they are spread over machines.
@@ -27,6 +29,7 @@ from shopreel.session import stored
 from shopreel.sources.tables import read_table
 
 WELL_FILLED = 0.998
+LEAST_FINAL = 0.1  # share of the pieces that must get into well-filled sequences for another attempt at the rest
 
 
 def best_fit(sizes: np.ndarray, items: np.ndarray, sequence_of: np.ndarray, free: list[int], capacity: int) -> None:
@@ -142,11 +145,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, islands: int = 2, epoch
     """
     if not pieces.where(f"length IS NULL OR length < 1 OR length > {capacity}").isEmpty():
         raise ValueError(f"pieces must be 1 to {capacity} tokens long")
-    pending, done, attempt = pieces, [], 0
-    while True:
-        n_cells = -(-pending.count() // cell_pieces)
-        if not n_cells:
-            break
+    pending, n_pending, done = pieces, pieces.count(), []
+    while n_pending:
+        n_cells = -(-n_pending // cell_pieces)
         row = F.struct((-F.col("length")).alias("_order"), *pieces.columns)
         cells = stored(pending.withColumn("_cell", F.pmod(F.xxhash64(*pieces.columns), F.lit(n_cells)))
                        .groupBy(F.col("_cell").alias("cell")).agg(F.sort_array(F.collect_list(row)).alias("rows")), "cells")
@@ -164,12 +165,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, islands: int = 2, epoch
         placed = stored(cells.join(best, "cell").select("cell", F.inline(F.arrays_zip(
             "rows", F.col("best.sequence_of").alias("sequence"), F.col("best.offset_of").alias("offset"),
             F.col("best.fill_of").alias("fill")))), "placed")
-        final = F.lit(n_cells == 1) | (F.col("fill") >= WELL_FILLED * capacity)
-        name = F.lit(attempt << 56) + F.col("cell") * (1 << 20) + F.col("sequence")
+        final = F.col("fill") >= WELL_FILLED * capacity
+        n_left = placed.where(~final).count() if n_cells > 1 else 0
+        if n_cells == 1 or n_left > (1 - LEAST_FINAL) * n_pending:
+            final, n_left = F.lit(True), 0
+        name = F.lit(len(done) << 56) + F.col("cell") * (1 << 20) + F.col("sequence")
         done.append(placed.where(final).select("rows.*", name.alias("sequence_id"), "offset").drop("_order"))
-        if n_cells == 1:
-            break
-        pending, attempt = placed.where(~final).select("rows.*").drop("_order"), attempt + 1
+        pending, n_pending = placed.where(~final).select("rows.*").drop("_order"), n_left
     return reduce(DataFrame.unionByName, done) if done else pieces.selectExpr("*", "0L AS sequence_id", "0L AS offset")
 
 

@@ -61,6 +61,14 @@ def test_packing_is_tight_over_many_cells_and_repeats_exactly(spark):
     assert sorted(pack_pieces(pieces.repartition(7), cell_pieces=300).collect()) == sorted(rows)
 
 
+def test_pieces_that_fill_no_sequence_are_packed_too(spark):
+    sizes = [2100] * 120 + [1996] * 30
+    pieces = spark.createDataFrame(list(enumerate(sizes)), "doc_id long, length long")
+    rows = pack_pieces(pieces, cell_pieces=20).collect()
+    assert sorted((r.doc_id, r.length) for r in rows) == list(enumerate(sizes))
+    assert check_sequences(rows, 4096) == 120
+
+
 def test_evolution_improves_on_best_fit():
     # Triples that fill a sequence exactly are hard for best fit alone.
     rng = np.random.default_rng(3)
