@@ -7,8 +7,9 @@ documents break a rule only mildly; whether that matters depends on the host the
 1. failures of every rule are added up per host,
 2. each host's failure rate is shrunk towards the rate of all hosts by a beta prior that is
    fitted to the hosts (a host with three pages proves little, one with a million a lot),
-3. hosts whose shrunk rate passes ``host_limit`` are marked, and their verdict is joined back:
-   documents of a marked host are also rejected for mild failures of that rule.
+3. hosts are marked whose shrunk rate stands clearly above the rate of all hosts, or passes
+   ``host_limit`` where failures are common everywhere. Their verdict is joined back: documents
+   of a marked host are also rejected for mild failures of that rule.
 
 Clean documents break no rule even mildly, so they stay, whatever their host does.
 """
@@ -116,13 +117,20 @@ def _beta_prior(hosts: DataFrame, failures: str, least_weight: float = 5.0) -> t
 
 
 def host_verdicts(counted: DataFrame, rules: tuple[Rule, ...] = RULES, host_limit: float = 0.5) -> DataFrame:
-    """One row per host with each rule's shrunk failure rate and whether it passes ``host_limit``."""
+    """One row per host with each rule's shrunk failure rate and whether the host is marked for it.
+
+    A rate is clearly above that of all hosts if the odds of a failure are more than twice as high,
+    even at three standard deviations below the rate.
+    """
     hosts = stored(counted.where(F.col("host").isNotNull()).groupBy("host").agg(
         F.count("*").alias("n_docs"), *[F.count_if(r.broken(r.mild)).alias(r.name) for r in rules]), "hosts")
     for r in rules:
         alpha, beta = _beta_prior(hosts, r.name)
-        rate = (F.col(r.name) + alpha) / (F.col("n_docs") + alpha + beta)
-        hosts = hosts.withColumns({f"{r.name}_rate": rate, f"{r.name}_marked": rate > host_limit})
+        weight = F.col("n_docs") + alpha + beta
+        rate = (F.col(r.name) + alpha) / weight
+        at_least = rate - 3 * F.sqrt(rate * (1 - rate) / (weight + 1))
+        marked = (at_least > 2 * alpha / (2 * alpha + beta)) | (rate > host_limit)
+        hosts = hosts.withColumns({f"{r.name}_rate": rate, f"{r.name}_marked": marked})
     return hosts
 
 

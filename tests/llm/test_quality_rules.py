@@ -42,6 +42,14 @@ def test_marked_host_loses_mild_failures_but_keeps_clean_documents(documents):
     assert kept == {100, 300, 301} | {200 + i for i in range(40)}
 
 
+def test_host_clearly_above_the_others_is_marked(documents):
+    mild = " ".join(f"word{i}" + "#" * (i % 5 == 0) for i in range(100))
+    rows = [(1000 * h + i, prose(100, i), f"h{h}") for h in range(5) for i in range(60)] + [(9000, mild, "h0")]
+    rows += [(10_000 + i, mild if i < 24 else prose(100, i), "worse") for i in range(60)]
+    rejected = {r.doc_id for r in judge_documents(documents(rows)).where("NOT kept").collect()}
+    assert rejected == {10_000 + i for i in range(24)}
+
+
 def test_small_host_is_shrunk_towards_all_hosts(documents):
     mild = " ".join(f"word{i}" + "#" * (i % 5 == 0) for i in range(100))
     rows = [(1000 * h + i, prose(100, i), f"h{h}") for h in range(5) for i in range(30)] + [(9000, mild, "tiny")]
