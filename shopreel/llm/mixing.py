@@ -84,8 +84,8 @@ def mix_plan(docs: DataFrame, weigh: Callable[[Sequence[str | None]], Sequence[f
              source: str = "source") -> DataFrame:
     """Every document with its size in words, its source's size and target, and its ``copies``.
 
-    A copy names its shard and how many of the document's words it takes: all of them, but for one
-    document per source, where the target ends. ``weigh`` gets the sources in code point order,
+    A copy names its shard and how many of the document's words the target asks for: all of them,
+    but for one document per source, where the target ends. ``weigh`` gets the sources in code point order,
     NULL last. A NULL text has no words. Repeated rows are separate documents. The same rows give
     the same plan, however they are partitioned.
     """
@@ -130,16 +130,13 @@ def mix_plan(docs: DataFrame, weigh: Callable[[Sequence[str | None]], Sequence[f
 def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The mix itself: the rows of ``docs`` as often as they are taken, dealt to shards and shuffled there.
 
-    The columns stay as they are; where a target ends within a document, its text is cut after the
-    last word taken. Rows that repeat an id share one plan.
+    The columns stay as they are. A document in which a target ends is taken whole, so a source can
+    pass its target by less than one document. Rows that repeat an id share one plan.
     """
     plan = mix_plan(docs, doc_id=doc_id, text=text, **options)
-    plan = plan.groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.struct("copies", "size")).alias("_plan"))
-    words = F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    cut = F.when(F.col("_copy.words") < F.col("_plan.size"),
-                 F.array_join(F.slice(words, F.lit(1), F.col("_copy.words").cast("int")), "")).otherwise(F.col(text))
-    mixed = (docs.join(plan, docs[doc_id].eqNullSafe(plan["_id"])).withColumn("_copy", F.explode("_plan.copies"))
-             .withColumn(text, cut).repartition("_copy.shard"))
+    plan = plan.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    mixed = (docs.join(plan, docs[doc_id].eqNullSafe(plan["_id"])).withColumn("_copy", F.explode("_copies"))
+             .repartition("_copy.shard"))
     return mixed.sortWithinPartitions("_copy.shard", F.xxhash64(doc_id, "_copy")).select(docs.columns)
 
 

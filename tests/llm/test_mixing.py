@@ -1,5 +1,5 @@
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -57,15 +57,15 @@ def test_tree_meets_quotas_and_mixes_evenly():
     assert np.array_equal(counts, split_quotas([6400, 640, 0, 64], 64, seed=1))
 
 
-def test_mixed_documents_hold_the_planned_words(documents):
-    docs = documents(corpus()).withColumn("size", F.lit("clash"))
-    planned = {r.doc_id: sorted(c.words for c in r.copies) for r in mix_plan(docs).collect()}
+def test_mixed_documents_are_whole_and_as_many_as_planned(documents):
+    rows = corpus()
+    docs = documents(rows).withColumn("size", F.lit("clash"))
+    plan = mix_plan(docs).collect()
+    assert any(c.words < r.size for r in plan for c in r.copies)
+    copies = {r.doc_id: len(r.copies) for r in plan}
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
-    got = defaultdict(list)
-    for r in mixed.collect():
-        got[r.doc_id].append(len(WORD.findall(r.text)))
-    assert {i: sorted(w) for i, w in got.items()} == {i: w for i, w in planned.items() if w}
+    assert Counter((r.doc_id, r.text) for r in mixed.collect()) == {(i, t): copies[i] for i, t, _ in rows if copies[i]}
 
 
 def test_empty_table(documents):
