@@ -141,11 +141,13 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = 100, date:
     bundle again, which then replaces itself.
     """
     html = F.coalesce("html", F.lit(""))
-    digests = pages.select("page_id", F.sha2(html, 256).alias("digest"), F.octet_length(html).cast("long").alias("bytes"))
+    digest = F.unhex(F.sha2(html, 256)).alias("digest")
+    digests = pages.select("page_id", digest, F.octet_length(html).cast("long").alias("bytes"))
     first = digests.where(F.col("bytes") >= least_shared).groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
     revisits = stored(digests.join(first.where("n > 1").drop("n"), "digest").where("page_id > refers_to")
-                      .select("page_id", "refers_to").distinct(), "revisits")
-    dealt = pages.select("page_id", "url", "html").join(revisits, "page_id", "left").sortWithinPartitions("page_id", "url", "html")
+                      .select("page_id", "digest", "refers_to").distinct(), "revisits")
+    dealt = (pages.select("page_id", "url", "html", digest).join(revisits, ["page_id", "digest"], "left").drop("digest")
+             .sortWithinPartitions("page_id", "url", "html"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         batch = next(batches, None)
