@@ -122,12 +122,17 @@ def train(docs: DataFrame, max_texts: int = 4000) -> LanguageModel:
     Rows without a language or without a letter are ignored. Features are made where the texts are; only
     those of the chosen documents reach the driver.
     """
+    spark = docs.sparkSession
     known = (docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
              .select("lang", "text", F.xxhash64("text").alias("_hash")))
-    hashes = known.select("lang", "_hash").distinct()
-    n_langs = hashes.select("lang").distinct().count()
+    counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    each = max_texts // max(len(counts), 1)
+    # A part of the hashes that holds a few times as many texts as needed; only that part is put in order.
+    part = spark.createDataFrame([(lang, min(1.0, 4 * (each + 25) / n)) for lang, n in counts.items()], "lang string, part double")
+    hashes = (known.join(F.broadcast(part), "lang").where(F.pmod("_hash", F.lit(1 << 30)) <= F.col("part") * (1 << 30))
+              .select("lang", "_hash").distinct())
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("_hash"))
-    chosen = hashes.withColumn("_turn", turn).where(F.col("_turn") <= max_texts // max(n_langs, 1)).drop("_turn")
+    chosen = hashes.withColumn("_turn", turn).where(F.col("_turn") <= each).drop("_turn")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
