@@ -1,12 +1,14 @@
 """Type-2 slowly changing dimensions.
 
-Two forms share one semantics:
+These forms share one semantics:
 
 * :func:`scd2_from_extracts` builds the whole version history from every extract in one plan:
   per key, rows are ordered by extract time, a change of any tracked column (compared
   null-safely) starts a new version, and other columns take the values of the version's last
   row (updated in place while the version was open). Windows are partitioned by the natural
   key, whose rows number at most the number of extracts.
+* :func:`touched_versions` compares one extract with the stored open versions and lists every
+  version that it adds, closes or updates. :mod:`shopreel.sources.versions` stores them.
 * :func:`scd2_apply` applies one extract to an existing dimension with a single full outer
   join against the open versions and reports new, updated and expired counts. Applying the
   same extract twice changes nothing.
@@ -139,6 +141,31 @@ def scd2_apply(dim: DataFrame, incoming: DataFrame, key: str, tracked: Sequence[
     return out, counts
 
 
+def touched_versions(current: DataFrame, extract: DataFrame, key: str, tracked: Sequence[str], attrs: Sequence[str],
+                     ts: str = "extracted_at", open_start: Column | None = None) -> DataFrame:
+    """Every version that ``extract`` touches, as it is afterwards, with an ``action``.
+
+    ``current`` holds the open versions. A key's last row in the extract (by ``ts``) counts. An unknown key
+    gives a 'new' version, from ``open_start`` if given, else from its ``ts``. A change of a tracked column gives an
+    'opened' version and the 'expired' one before it; a change of other columns alone an 'updated' one.
+    Keys that don't change, or that the extract lacks, give no row.
+    """
+    cols = [*tracked, *attrs]
+    latest = extract.groupBy(key).agg(F.max_by(F.struct(*cols, F.col(ts).alias("at")), ts).alias("i"))
+    stored = current.select(F.col(key).alias("_key"), F.struct(*cols, F.col("effective_start").alias("at")).alias("d"), F.lit(True).alias("_known"))
+    both = latest.join(stored, F.col(key).eqNullSafe(F.col("_key")), "left")
+
+    def version(action: str, side: str, start: Column, end: Column | None = None) -> Column:
+        return F.struct(F.lit(action).alias("action"), *[F.col(f"{side}.{c}").alias(c) for c in cols],
+                        start.alias("effective_start"), (F.lit(None).cast("timestamp") if end is None else end).alias("effective_end"))
+
+    at, since = F.col("i.at"), F.col("d.at")
+    versions = (F.when(F.col("_known").isNull(), F.array(version("new", "i", at if open_start is None else open_start)))
+                .when(_null_safe_differs(tracked, "d", "i"), F.array(version("expired", "d", since, at), version("opened", "i", at)))
+                .when(_null_safe_differs(attrs, "d", "i"), F.array(version("updated", "i", since))))
+    return both.select(key, F.inline(versions))
+
+
 def validate_versions(dim: DataFrame, key: str) -> DataFrame:
     """Findings for keys without exactly one open version, gaps, overlaps and bad intervals.
 

@@ -5,7 +5,7 @@
 
 Silver tables are written partitioned by ``date_key`` (touched days replaced) with their
 quarantine and rejected side tables; gold writes the dimensions, facts, daily summary and
-the KPI report. Each step reads the landed bronze tables of ``--data``.
+the KPI report. Facts are built from the silver tables of the lake, so run silver first.
 """
 from __future__ import annotations
 
@@ -26,15 +26,16 @@ def run_silver(spark: SparkSession, data_dir: str, lake: str, as_of: str = DEFAU
 
 
 def run_gold(spark: SparkSession, data_dir: str, lake: str, as_of: str = DEFAULT_AS_OF) -> None:
+    silver_root = f"{lake}/silver"
     dimensions.customer_scd2_job(spark, data_dir, out_path=f"{lake}/gold/dim_customers")
     dimensions.title_schedule_scd2_job(spark, data_dir, as_of, out_path=f"{lake}/gold/dim_titles")
     dimensions.dim_products_build(spark, data_dir, as_of, out_path=f"{lake}/gold/dim_products")
     dimensions.dim_calendar_build(spark, data_dir).write.mode("overwrite").parquet(f"{lake}/gold/dim_calendar")
-    facts.fact_sales_build(spark, data_dir, as_of, out_path=f"{lake}/gold/fact_sales")
-    facts.fact_cinema_attendance_build(spark, data_dir, as_of, out_path=f"{lake}/gold/fact_cinema_attendance")
-    facts.fact_review_engagement_build(spark, data_dir, as_of, out_path=f"{lake}/gold/fact_review_engagement")
-    facts.fact_customer_engagement_build(spark, data_dir, as_of, out_path=f"{lake}/gold/fact_customer_engagement")
-    (facts.fact_daily_summary_build(spark, data_dir, as_of).write.mode("overwrite")
+    facts.fact_sales_build(spark, data_dir, as_of, out_path=f"{lake}/gold/fact_sales", silver=silver_root)
+    facts.fact_cinema_attendance_build(spark, data_dir, as_of, out_path=f"{lake}/gold/fact_cinema_attendance", silver=silver_root)
+    facts.fact_review_engagement_build(spark, data_dir, as_of, out_path=f"{lake}/gold/fact_review_engagement", silver=silver_root)
+    facts.fact_customer_engagement_build(spark, data_dir, as_of, out_path=f"{lake}/gold/fact_customer_engagement", silver=silver_root)
+    (facts.fact_daily_summary_build(spark, data_dir, as_of, silver=silver_root).write.mode("overwrite")
      .partitionBy("date_key").parquet(f"{lake}/gold/fact_daily_summary"))
     reports.business_kpi_report(spark, data_dir, as_of, out_root=f"{lake}/gold/kpi_reports")
 

@@ -8,9 +8,10 @@ from shopreel import DEFAULT_AS_OF
 from shopreel.functions.text import strip
 from shopreel.functions.times import as_date, as_timestamp, date_key
 from shopreel.operators.asof import elementary_intervals
-from shopreel.operators.scd import scd2_from_extracts, validate_versions, version_key
+from shopreel.operators.scd import OPEN_START, scd2_from_extracts, touched_versions, validate_versions, version_key
 from shopreel.session import run_folder, stored
 from shopreel.sources.tables import read_table
+from shopreel.sources.versions import VersionTable
 
 CUSTOMER_TRACKED = ["segment", "loyalty_tier"]
 CUSTOMER_ATTRS = ["name", "email", "signup_date", "preferred_genres"]
@@ -21,14 +22,45 @@ TITLE_ATTRS = ["title", "genre", "season", "studio", "release_date", "popularity
 # --------------------------------------------------------------------------- customers
 def customer_dimension(snapshots: DataFrame) -> DataFrame:
     """Type-2 customers: segment and loyalty tier are versioned, other columns updated in place."""
-    v = scd2_from_extracts(snapshots, "customer_id", CUSTOMER_TRACKED, CUSTOMER_ATTRS)
-    return v.select(
+    return with_customer_keys(scd2_from_extracts(snapshots, "customer_id", CUSTOMER_TRACKED, CUSTOMER_ATTRS))
+
+
+def with_customer_keys(versions: DataFrame) -> DataFrame:
+    return versions.select(
         version_key("customer_id", "effective_start").alias("customer_key"),
         "customer_id", "name", "email", "signup_date", "segment", "loyalty_tier", "preferred_genres",
-        "effective_start", "effective_end", "is_current",
+        "effective_start", "effective_end", F.col("effective_end").isNull().alias("is_current"),
     )
 
 
+def apply_customer_extract(table: VersionTable, extract: DataFrame) -> DataFrame:
+    """Apply one customer extract to the stored dimension and return the versions that it touched.
+
+    Customers of the very first extract are valid from :data:`~shopreel.operators.scd.OPEN_START`.
+    """
+    current = table.current()
+    start = F.lit(OPEN_START).cast("timestamp") if current.isEmpty() else None
+    return table.apply(touched_versions(current, extract, "customer_id", CUSTOMER_TRACKED, CUSTOMER_ATTRS, open_start=start))
+
+
+def customer_extract_apply(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Apply the newest customer extract (the latest day's rows) to the stored customer dimension.
+
+    Returns one row per version touched: 'new', 'opened', 'expired' or 'updated'. If ``out_root`` (a new
+    shared folder by default) holds no dimension yet, it is first built from all earlier extracts.
+    Applying an extract again changes nothing.
+    """
+    snapshots = read_table(spark, data_dir, "customer_snapshots")
+    newest = snapshots.agg(F.max(F.to_date("extracted_at"))).first()[0]
+    is_new = F.to_date("extracted_at") == F.lit(newest)
+    earlier = scd2_from_extracts(snapshots.where(~is_new), "customer_id", CUSTOMER_TRACKED, CUSTOMER_ATTRS).drop("is_current")
+    table = VersionTable(spark, out_root or run_folder(spark, "customer_versions"), "customer_id", earlier.schema)
+    if not table.exists():
+        table.create(earlier)
+    return apply_customer_extract(table, snapshots.where(is_new)).select(
+        "customer_id", "action", "segment", "loyalty_tier", "effective_start", "effective_end")
+
+
 def customer_scd2_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Apply every customer extract in order to the versioned customer dimension.
 

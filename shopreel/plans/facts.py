@@ -18,14 +18,14 @@ from shopreel.plans.dimensions import calendar, title_dimension, title_lookup, t
 from shopreel.plans.silver import LazyFrames, load_silver
 from shopreel.session import materialize, run_folder
 from shopreel.sources.tables import read_table
-from shopreel.sources.upkeep import replace_days
+from shopreel.sources.upkeep import read_written, replace_days
 
 
 def _written(spark: SparkSession, df: DataFrame, out_path: str | None, name: str) -> DataFrame:
     """Write a fact partitioned by ``date_key`` (to a new shared folder by default) and read it back."""
     path = out_path or run_folder(spark, name)
     replace_days(df, path)
-    return spark.read.parquet(path).select(*df.columns)
+    return read_written(df, path)
 
 
 def known_customer(c: str = "customer_id") -> Column:
@@ -45,9 +45,13 @@ def sales_fact(transactions: DataFrame, catalog: DataFrame, with_category: bool
     return j.select(*cols, "category") if with_category else j.select(*cols)
 
 
-def fact_sales_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, out_path: str | None = None) -> DataFrame:
-    """One row per silver transaction with its product's title id and a hashed key."""
-    s = load_silver(spark, data_dir, as_of)["transactions"]
+def fact_sales_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, out_path: str | None = None,
+                     silver: str | None = None) -> DataFrame:
+    """One row per silver transaction with its product's title id and a hashed key.
+
+    Like all fact builds, it reads written silver tables from the folder ``silver`` if given, else bronze.
+    """
+    s = load_silver(spark, data_dir, as_of, silver)["transactions"]
     return _written(spark, sales_fact(s, read_table(spark, data_dir, "product_catalog")), out_path, "fact_sales")
 
 
@@ -69,9 +73,9 @@ def attendance_fact(screenings: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def fact_cinema_attendance_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                                 out_path: str | None = None) -> DataFrame:
+                                 out_path: str | None = None, silver: str | None = None) -> DataFrame:
     """One row per silver booking, its title name resolved to the version valid at screening time."""
-    scr = load_silver(spark, data_dir, as_of)["screenings"]
+    scr = load_silver(spark, data_dir, as_of, silver)["screenings"]
     titles = title_dimension(read_table(spark, data_dir, "title_schedule"), as_of)
     return _written(spark, attendance_fact(scr, titles), out_path, "fact_attendance")
 
@@ -91,9 +95,9 @@ def review_engagement_fact(reviews: DataFrame) -> DataFrame:
 
 
 def fact_review_engagement_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                                 out_path: str | None = None) -> DataFrame:
+                                 out_path: str | None = None, silver: str | None = None) -> DataFrame:
     """One row per silver review as a customer-product or customer-title interaction."""
-    rev = load_silver(spark, data_dir, as_of)["reviews"]
+    rev = load_silver(spark, data_dir, as_of, silver)["reviews"]
     return _written(spark, review_engagement_fact(rev), out_path, "fact_reviews")
 
 
@@ -117,9 +121,9 @@ def activity_log(sales_f: DataFrame, attendance_f: DataFrame, reviews: DataFrame
     return purchases.unionByName(screenings).unionByName(revs)
 
 
-def star_inputs(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> LazyFrames:
+def star_inputs(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, written: str | None = None) -> LazyFrames:
     """Silver tables, facts and the title dimension, each planned on first use."""
-    silver = load_silver(spark, data_dir, as_of)
+    silver = load_silver(spark, data_dir, as_of, written)
     frames: LazyFrames | None = None
 
     def get(name: str) -> DataFrame:
@@ -139,9 +143,9 @@ def star_inputs(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF)
     return frames
 
 
-def customer_activity_log(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def customer_activity_log(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, silver: str | None = None) -> DataFrame:
     """One log of purchases, screenings and reviews with time, feed, event id, title, amount and rating."""
-    s = star_inputs(spark, data_dir, as_of)
+    s = star_inputs(spark, data_dir, as_of, silver)
     return activity_log(s["sales_fact"], s["attendance_fact"], s["reviews"], s["catalog"])
 
 
@@ -187,9 +191,9 @@ def engagement_fact(log: DataFrame) -> DataFrame:
 
 
 def fact_customer_engagement_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                                   out_path: str | None = None) -> DataFrame:
+                                   out_path: str | None = None, silver: str | None = None) -> DataFrame:
     """Per customer and day: purchases, spend, screenings, cinema spend, reviews, rating, score, title."""
-    return _written(spark, engagement_fact(customer_activity_log(spark, data_dir, as_of)), out_path, "fact_engagement")
+    return _written(spark, engagement_fact(customer_activity_log(spark, data_dir, as_of, silver)), out_path, "fact_engagement")
 
 
 # --------------------------------------------------------------------------- daily summary
@@ -272,8 +276,8 @@ def daily_summary(spark: SparkSession, sales_f: DataFrame, att_f: DataFrame, inv
 
 
 def fact_daily_summary_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                             start: str = "2025-01-01", end: str = "2025-06-30") -> DataFrame:
+                             start: str = "2025-01-01", end: str = "2025-06-30", silver: str | None = None) -> DataFrame:
     """The daily business summary for every calendar day between ``start`` and ``end``."""
-    s = star_inputs(spark, data_dir, as_of)
+    s = star_inputs(spark, data_dir, as_of, silver)
     return daily_summary(spark, s["sales_fact"], s["attendance_fact"], s["inventory"], s["reviews"],
                          read_table(spark, data_dir, "holiday_dates"), start, end)

@@ -26,7 +26,7 @@ from shopreel.functions.times import HOUR_MICROS, as_timestamp, date_key, delay_
 from shopreel.operators.dedupe import flag_latest, latest_copy
 from shopreel.session import run_folder, stored
 from shopreel.sources.tables import read_table
-from shopreel.sources.upkeep import replace_days
+from shopreel.sources.upkeep import read_written, replace_days
 
 QUARANTINE_HOURS = 48
 LATE_HOURS = 2
@@ -272,11 +272,11 @@ def write_side_table(df: DataFrame, path: str) -> None:
 
 
 # --------------------------------------------------------------------------- jobs
-def _publish(spark: SparkSession, silver: DataFrame, routed: DataFrame, out_root: str, columns: list[str]) -> DataFrame:
+def _publish(silver: DataFrame, routed: DataFrame, out_root: str, columns: list[str]) -> DataFrame:
     write_silver(silver, f"{out_root}/silver")
     for name, df in side_tables(routed).items():
         write_side_table(df, f"{out_root}/{name}")
-    return spark.read.parquet(f"{out_root}/silver").select(*columns)
+    return read_written(silver, f"{out_root}/silver").select(*columns)
 
 
 def silver_transactions_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -291,7 +291,7 @@ def silver_transactions_build(spark: SparkSession, data_dir: str, as_of: str = D
     routed = stored(route_sales(read_table(spark, data_dir, "pos_bronze"), superseded=False), "routed")
     silver = project_transactions(routed, as_of)
     write_side_table(silver.where("is_late_arrival"), f"{out_root}/late")
-    return _publish(spark, silver, routed, out_root, SILVER_TRANSACTION_COLUMNS)
+    return _publish(silver, routed, out_root, SILVER_TRANSACTION_COLUMNS)
 
 
 def silver_screenings_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -299,7 +299,7 @@ def silver_screenings_build(spark: SparkSession, data_dir: str, as_of: str = DEF
     """Silver screenings from bronze bookings, with quarantine and rejected side tables."""
     out_root = out_root or run_folder(spark, "silver_screenings")
     routed = stored(route_bookings(read_table(spark, data_dir, "booking_bronze"), superseded=False), "routed")
-    return _publish(spark, project_screenings(routed, as_of), routed, out_root, SILVER_SCREENING_COLUMNS)
+    return _publish(project_screenings(routed, as_of), routed, out_root, SILVER_SCREENING_COLUMNS)
 
 
 def silver_inventory_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -312,7 +312,7 @@ def silver_inventory_build(spark: SparkSession, data_dir: str, as_of: str = DEFA
     routed = stored(route_deliveries(read_table(spark, data_dir, "delivery_bronze"), accepted, superseded=False), "routed")
     filtered = routed.where("route = 'filtered'").groupBy(norm_label("quality_status").alias("quality_status"))
     write_side_table(filtered.agg(F.count("*").alias("deliveries")), f"{out_root}/filtered_statuses")
-    return _publish(spark, project_inventory(routed, as_of), routed, out_root, SILVER_INVENTORY_COLUMNS)
+    return _publish(project_inventory(routed, as_of), routed, out_root, SILVER_INVENTORY_COLUMNS)
 
 
 def silver_reviews_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -321,7 +321,7 @@ def silver_reviews_build(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     out_root = out_root or run_folder(spark, "silver_reviews")
     routed = stored(route_reviews(read_table(spark, data_dir, "review_bronze"), superseded=False), "routed")
     lexicon = read_table(spark, data_dir, "text_lexicon")
-    return _publish(spark, project_reviews(routed, lexicon, as_of), routed, out_root, SILVER_REVIEW_COLUMNS)
+    return _publish(project_reviews(routed, lexicon, as_of), routed, out_root, SILVER_REVIEW_COLUMNS)
 
 
 class LazyFrames(Mapping):
@@ -343,12 +343,19 @@ class LazyFrames(Mapping):
         return len(self._builders)
 
 
-def load_silver(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> LazyFrames:
-    """The four silver tables as plans over the landed bronze tables (planned on first use)."""
-    return LazyFrames({
+def load_silver(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, written: str | None = None) -> LazyFrames:
+    """The four silver tables, planned on first use.
+
+    With ``written``, the folder that holds the builds' output (``<table>/silver``), they are read from
+    there; otherwise they are plans over the landed bronze tables.
+    """
+    planned = LazyFrames({
         "transactions": lambda: silver_transactions(read_table(spark, data_dir, "pos_bronze"), as_of),
         "screenings": lambda: silver_screenings(read_table(spark, data_dir, "booking_bronze"), as_of),
         "inventory": lambda: silver_inventory(read_table(spark, data_dir, "delivery_bronze"), as_of),
         "reviews": lambda: silver_reviews(read_table(spark, data_dir, "review_bronze"),
                                           read_table(spark, data_dir, "text_lexicon"), as_of),
     })
+    if written is None:
+        return planned
+    return LazyFrames({name: lambda name=name: read_written(planned[name], f"{written}/{name}/silver") for name in planned})

@@ -22,6 +22,11 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def read_written(df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, to which ``df`` was written. It has the columns of ``df`` even if it has no rows."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def latest_by(df: DataFrame, key: str, order: Column) -> DataFrame:
     """One row per key: the greatest ``order`` (a combinable aggregate, no window)."""
     cols = [c for c in df.columns if c != key]
@@ -78,6 +83,31 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, key: str, p
     return spark.read.parquet(path)
 
 
+def upsert_days(path: str, rows: DataFrame, ids: DataFrame, key: str, totals: dict[str, Column], partition_by: str = "date_key") -> DataFrame:
+    """Make ``rows`` the only rows of the given ``ids`` in the table at ``path``; rewrite just the partitions that change.
+
+    An id without a row in ``rows`` leaves the table. A partition changes if the multiset of its rows
+    does, in any column. Returns a row per changed partition: ``rows_before``, ``rows_after``, and each of
+    ``totals`` (aggregates by name) before and after. Repeating a call finds nothing to change and writes nothing.
+    """
+    table = read_written(rows, path)
+    rows = stored(rows, "new-rows")
+    old = stored(table.join(ids.select(key), key, "left_semi").select(*rows.columns), "old-rows")
+    days = stored(old.exceptAll(rows).unionByName(rows.exceptAll(old)).select(partition_by).distinct(), "changed-days")
+    totals = {"rows": F.count("*"), **totals}
+
+    def measured(df: DataFrame, when: str) -> DataFrame:
+        return df.groupBy(partition_by).agg(*[c.alias(f"{name}_{when}") for name, c in totals.items()])
+
+    current = table.join(days, partition_by, "left_semi")
+    content = stored(current.join(ids.select(key), key, "left_anti").select(*rows.columns)
+                     .unionByName(rows.join(days, partition_by, "left_semi").select(*rows.columns)), "changed-content")
+    changes = stored(days.join(measured(current, "before"), partition_by, "left").join(measured(content, "after"), partition_by, "left"), "changes")
+    if not days.isEmpty():
+        replace_days(content, path, days, partition_by)
+    return changes.na.fill(0, ["rows_before", "rows_after"])
+
+
 def compact(spark: SparkSession, src: DataFrame, dst: str, cluster_by: Sequence[str], bloom_columns: Sequence[str],
             rows_per_file: int = 2_000_000, table_name: str | None = None) -> DataFrame:
     """Rewrite rows into fewer, range-clustered files with Parquet Bloom filters; refresh statistics.
