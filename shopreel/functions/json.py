@@ -15,13 +15,14 @@ def payload_text(value: str | Column) -> Column:
 def is_json_object(value: str | Column) -> Column:
     """True when the bytes are valid UTF-8 holding one JSON object and nothing else but white space.
 
-    The text is parsed as the only element of an array, since a parser ignores what follows a
-    complete value. NULL bytes give false.
+    A parser ignores what follows a complete value. So the text is parsed as the only element of an
+    array and as a member of an object: no tail can close both early. NULL bytes give false.
     """
     s = col_of(value).cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), s, F.lit("]")))
     one_object = F.schema_of_variant(wrapped).startswith("ARRAY<OBJECT") & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.coalesce(F.is_valid_utf8(s) & one_object, F.lit(False))
+    as_member = F.try_parse_json(F.concat(F.lit('{"v":'), s, F.lit("}"))).isNotNull()
+    return F.coalesce(F.is_valid_utf8(s) & one_object & as_member, F.lit(False))
 
 
 RECORD_ID_FIELDS = ("transaction_id", "booking_id", "update_id", "review_id")

@@ -2,10 +2,12 @@
 
     python -m shopreel.pipeline silver --data /landed --lake /lake --as-of "2025-07-03 00:00:00"
     python -m shopreel.pipeline gold   --data /landed --lake /lake
+    python -m shopreel.pipeline stream --data /landed --lake /lake --brokers host:9092
 
 Silver tables are written partitioned by ``date_key`` (touched days replaced) with their
 quarantine and rejected side tables; gold writes the dimensions, facts, daily summary and
-the KPI report. Facts are built from the silver tables of the lake, so run silver first.
+the KPI report. The stream layer carries all topics into silver tables under ``<lake>/live``, from Kafka if
+``--brokers`` is given, else from the landed log. Facts are built from the silver tables of the lake, so run silver first.
 """
 from __future__ import annotations
 
@@ -16,6 +18,9 @@ from pyspark.sql import SparkSession
 from shopreel import DEFAULT_AS_OF
 from shopreel.plans import dimensions, facts, reports, silver
 from shopreel.session import build_session
+from shopreel.sources.tables import TOPIC_TABLES, read_table
+from shopreel.sources.topics import read_kafka_stream, read_log_stream
+from shopreel.streaming.silver import stream_to_silver
 
 
 def run_silver(spark: SparkSession, data_dir: str, lake: str, as_of: str = DEFAULT_AS_OF) -> None:
@@ -40,16 +45,25 @@ def run_gold(spark: SparkSession, data_dir: str, lake: str, as_of: str = DEFAULT
     reports.business_kpi_report(spark, data_dir, as_of, out_root=f"{lake}/gold/kpi_reports")
 
 
+def run_topics(spark: SparkSession, data_dir: str, lake: str, as_of: str = DEFAULT_AS_OF, brokers: str | None = None) -> None:
+    log = read_kafka_stream(spark, brokers, list(TOPIC_TABLES)) if brokers else read_log_stream(spark, data_dir)
+    stream_to_silver(log, read_table(spark, data_dir, "text_lexicon"), f"{lake}/live", as_of)
+
+
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(description="Run one layer of the shop and cinema pipeline.")
-    p.add_argument("layer", choices=["silver", "gold"])
+    p.add_argument("layer", choices=["silver", "gold", "stream"])
     p.add_argument("--data", required=True, help="folder of landed bronze and reference tables")
     p.add_argument("--lake", required=True, help="folder the layer's tables are written under")
     p.add_argument("--as-of", default=DEFAULT_AS_OF)
     p.add_argument("--master", default=None)
+    p.add_argument("--brokers", default=None, help="Kafka servers to stream from")
     a = p.parse_args(argv)
     spark = build_session(a.master)
-    (run_silver if a.layer == "silver" else run_gold)(spark, a.data, a.lake, a.as_of)
+    if a.layer == "stream":
+        run_topics(spark, a.data, a.lake, a.as_of, a.brokers)
+    else:
+        (run_silver if a.layer == "silver" else run_gold)(spark, a.data, a.lake, a.as_of)
 
 
 if __name__ == "__main__":

@@ -42,13 +42,16 @@ def apply_rules(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     return df.withColumn("failed_rules", _failed_rules(rules)).withColumn("passes_rules", F.size("failed_rules") == 0)
 
 
-def copies(bronze: DataFrame, key: str, superseded: bool) -> DataFrame:
+def copies(bronze: DataFrame, key: str, superseded: bool | None) -> DataFrame:
     """The rows to route, with ``_is_latest``.
 
     With ``superseded`` every bronze row is kept and the latest copy of each id is flagged.
     Without, only latest copies are kept: silver, quarantine and rejected rows are all latest
-    copies, and the top-1 selection is pruned map-side before its single shuffle.
+    copies, and the top-1 selection is pruned map-side before its single shuffle. With None, the rows
+    are taken for latest copies as they are.
     """
+    if superseded is None:
+        return bronze.withColumn("_is_latest", F.lit(True))
     if superseded:
         return flag_latest(bronze, [key])
     return latest_copy(bronze, [key]).withColumn("_is_latest", F.lit(True))
@@ -77,7 +80,7 @@ SILVER_TRANSACTION_COLUMNS = [
 ]
 
 
-def route_sales(bronze: DataFrame, superseded: bool = True) -> DataFrame:
+def route_sales(bronze: DataFrame, superseded: bool | None = True) -> DataFrame:
     """Every bronze sales row with ``sale_ts``, ``delay_us``, ``failed_rules`` and ``route``."""
     return route_sale_copies(copies(bronze, "transaction_id", superseded))
 
@@ -127,7 +130,7 @@ SILVER_SCREENING_COLUMNS = [
 ]
 
 
-def route_bookings(bronze: DataFrame, superseded: bool = True) -> DataFrame:
+def route_bookings(bronze: DataFrame, superseded: bool | None = True) -> DataFrame:
     df = copies(bronze, "booking_id", superseded)
     df = df.withColumn("screening_ts", event_time("screening_time"))
     df = df.withColumn("delay_us", delay_micros("ingestion_timestamp", "screening_ts"))
@@ -173,7 +176,7 @@ SILVER_INVENTORY_COLUMNS = [
 ]
 
 
-def route_deliveries(bronze: DataFrame, accepted: Iterable[str] = ("approved",), superseded: bool = True) -> DataFrame:
+def route_deliveries(bronze: DataFrame, accepted: Iterable[str] = ("approved",), superseded: bool | None = True) -> DataFrame:
     accepted = [a.lower() for a in accepted]
     df = copies(bronze, "update_id", superseded)
     df = df.withColumn("shipment_ts", event_time("shipment_date"))
@@ -221,7 +224,7 @@ SILVER_REVIEW_COLUMNS = [
 ]
 
 
-def route_reviews(bronze: DataFrame, superseded: bool = True) -> DataFrame:
+def route_reviews(bronze: DataFrame, superseded: bool | None = True) -> DataFrame:
     df = copies(bronze, "review_id", superseded)
     df = df.withColumn("review_ts", event_time("review_date"))
     df = df.withColumn("failed_rules", _failed_rules(review_rules()))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField
 
 from shopreel.functions.json import is_json_object, payload_text, record_id
 from shopreel.sources.schemas import PAYLOAD_DDL, payload_schema, text_schema
-from shopreel.sources.tables import table_path
+from shopreel.sources.tables import FEED_IDS, TOPIC_TABLES, table_path
 
 LOG_SCHEMA_DDL = ("topic string, partition int, offset bigint, timestamp timestamp, timestampType int, "
                   "key binary, value binary")
@@ -64,6 +64,17 @@ def decode_topic(log: DataFrame, topic: str) -> DataFrame:
                     "message_key", "kafka_timestamp", "partition", "offset", "ingestion_timestamp")
 
 
+def message_id() -> Column:
+    """The record id of a message of any topic, as :func:`decode_topic` reads it: NULL unless it is a text value."""
+    message = F.try_parse_json(F.when(is_json_object("value"), F.col("value").cast("string")))
+    ids = []
+    for topic, table in TOPIC_TABLES.items():
+        path = f"$['{FEED_IDS[table]}']"
+        is_text = F.schema_of_variant(F.try_variant_get(message, path, "variant")) == "STRING"
+        ids.append(F.when((F.col("topic") == topic) & is_text, F.try_variant_get(message, path, "string")))
+    return F.coalesce(*ids)
+
+
 def archive_rows(log: DataFrame) -> DataFrame:
     """Every message whole: topic, partition, offset, arrival date, record id, payload text, bytes."""
     return log.select("topic", "partition", "offset", F.to_date("timestamp").alias("arrival_date"),

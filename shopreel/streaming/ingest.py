@@ -1,6 +1,8 @@
 """Topic → bronze, archive and JSON-lines landing as checkpointed streams."""
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +14,33 @@ DEFAULT_TRIGGER = "30 seconds"
 DEFAULT_RUN_SECONDS = 300
 
 
-def run_stream(writer, run_seconds: int | None, available_now: bool):
-    """Start a stream; with ``available_now`` drain what is there and stop, else run for ``run_seconds``."""
+def wait_for(query, run_seconds: float | None = None, idle_seconds: float | None = None) -> None:
+    """Let a started stream run for ``run_seconds``, or until no data came for ``idle_seconds``; then stop it.
+
+    Time counts as idle only while no batch is running and the source has nothing new.
+    """
+    started = idle_since = time.monotonic()
+    last_batch = None
+    while query.isActive:
+        query.awaitTermination(0.2)
+        now, progress = time.monotonic(), query.lastProgress
+        batch = progress["batchId"] if progress and progress["numInputRows"] else last_batch
+        if batch != last_batch or query.status["isDataAvailable"] or progress is None:
+            idle_since, last_batch = now, batch
+        if (run_seconds is not None and now - started >= run_seconds) or (idle_seconds is not None and now - idle_since >= idle_seconds):
+            query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def run_stream(writer, run_seconds: float | None = None, available_now: bool = False, idle_seconds: float | None = None):
+    """Start a stream; with ``available_now`` drain what is there and stop, else see :func:`wait_for`."""
     if available_now:
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
     else:
         q = writer.start()
-        q.awaitTermination(run_seconds)
-        q.stop()
+        wait_for(q, run_seconds, idle_seconds)
     return q
 
 
@@ -51,18 +71,17 @@ def topic_to_bronze_stream(spark: SparkSession, data_dir: str, topic: str = "pos
 
 
 def drain_topics_archive(spark: SparkSession, data_dir: str, out_root: str | None = None,
-                         idle_seconds: int = 5) -> DataFrame:
+                         idle_seconds: float = 5) -> DataFrame:
     """Archive every message of all topics from the earliest unread offset, then stop.
 
     The archive is partitioned by topic and arrival date; consumed offsets live in the
-    checkpoint, so a rerun reads only new messages. Against a broker the same query runs with
-    a processing-time trigger and stops once a batch finds no data for ``idle_seconds``.
+    checkpoint, so a rerun reads only new messages. The run ends once no message came for ``idle_seconds``.
     """
     root = out_root or run_folder(spark, "archive")
     rows = archive_rows(read_log_stream(spark, data_dir))
     w = (rows.writeStream.format("parquet").outputMode("append").partitionBy("topic", "arrival_date")
          .option("checkpointLocation", f"{root}/_checkpoint").option("path", f"{root}/archive"))
-    run_stream(w, idle_seconds, available_now=True)
+    run_stream(w, idle_seconds=idle_seconds)
     return spark.read.parquet(f"{root}/archive").select(
         "topic", "partition", "offset", "arrival_date", "record_id", "payload", "bytes")
 
