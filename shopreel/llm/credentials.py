@@ -15,7 +15,9 @@ is compared only within its scopes.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +31,8 @@ ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 IDENTIFIER = re.compile(r"\b(?:user(?:name)?|login|account|client_?id|key_?id)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9@._-]{3,}", re.A | re.I)
-SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[^\s]*[0-9])(?=[^\s]*[A-Z])(?=[^\s]*[a-z])[A-Za-z0-9+/_=-]{20,}")
+RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")  # a secret if it mixes digits and both cases
+MIXED = [re.compile(letters).search for letters in ("[0-9]", "[A-Z]", "[a-z]")]
 ENDPOINT = re.compile(r"[a-z][a-z0-9+.-]{1,20}://[^\s\"'<>]+")
 # Lower-case bytes without which a pattern cannot match; they are much faster to look for.
 ASSIGN_WORDS = (b"passw", b"secret", b"token", b"key")
@@ -54,18 +57,19 @@ def candidate_parts(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[i
     if assigned and any(w in lower for w in IDENTIFIER_WORDS):
         weak += [(m.start(), 3, m.end()) for m in IDENTIFIER.finditer(text)]
     if whole or weak:
-        weak += [(m.start(), 4, m.end()) for m in SECRET.finditer(text)]
+        weak += [(m.start(), 4, m.end()) for m in RANDOM.finditer(text) if all(has(m[0]) for has in MIXED)]
         if b"://" in raw:
             weak += [(m.start(), 5, m.end()) for m in ENDPOINT.finditer(text)]
-    # A weak part inside a whole credential says nothing new.
+    # A weak part that overlaps a whole credential says nothing new.
     spans = sorted(whole)
-    return spans, sorted(w for w in weak if not any(s <= w[0] < e or w[0] <= s < w[2] for s, _, e in spans))
+    starts, furthest = [s for s, _, _ in spans], [0, *accumulate((e for _, _, e in spans), max)]
+    return spans, sorted(w for w in weak if furthest[bisect_left(starts, w[2])] <= w[0])
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = [candidate_parts(t or "") for t in batch["text"]]
-        yield batch[["row", "doc_id"]].assign(whole=[f[0] for f in found], weak=[f[1] for f in found])
+        yield batch.drop(columns="text").assign(whole=[f[0] for f in found], weak=[f[1] for f in found])
 
 
 def link_parts(scanned: DataFrame, scope: int = 400) -> DataFrame:
@@ -87,19 +91,24 @@ def link_parts(scanned: DataFrame, scope: int = 400) -> DataFrame:
     return linked.where(F.col("part.kind") >= 3).groupBy("row").agg(F.collect_set("part").alias("linked"))
 
 
+def _find(docs: DataFrame, scope: int, keys: Sequence[Column], text: str) -> DataFrame:
+    """``keys`` (whole numbers), ``whole`` and ``spans`` of every row."""
+    names = [f"key_{i}" for i in range(len(keys))]
+    scanned = stored(docs.select(F.monotonically_increasing_id().alias("row"), *[k.cast("long").alias(n) for n, k in zip(names, keys)],
+                                 F.col(text).alias("text"))
+                     .mapInPandas(_scan, f"row long, {' '.join(f'{n} long,' for n in names)} whole {PARTS}, weak {PARTS}"), "credential-parts")
+    spans = F.when(F.col("linked").isNull(), F.col("whole")).otherwise(F.array_sort(F.concat("whole", "linked")))
+    return scanned.join(link_parts(scanned, scope), "row", "left").select(*names, "whole", spans.alias("spans"))
+
+
 def find_credentials(docs: DataFrame, scope: int = 400, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document with its ``whole`` credentials and ``spans``, which adds the linked parts.
 
     Both are arrays of (start, kind, end) in order; positions count code points, ``kind`` is an
-    index of ``KINDS``. A NULL text counts as empty. Repeated rows are searched separately.
+    index of ``KINDS``. A NULL text counts as empty. Repeated rows are searched separately, an empty
+    table gives no rows, and the time for a very long text grows with its length.
     """
-    scanned = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("long").alias("doc_id"),
-                                 F.col(text).alias("text"))
-                     .mapInPandas(_scan, f"row long, doc_id long, whole {PARTS}, weak {PARTS}"), "credential-parts")
-    linked = link_parts(scanned, scope)
-    return scanned.join(linked, "row", "left").select(
-        "doc_id", "whole", F.when(F.col("linked").isNull(), F.col("whole")).otherwise(
-            F.array_sort(F.concat("whole", "linked"))).alias("spans"))
+    return _find(docs, scope, [F.col(doc_id)], text).withColumnRenamed("key_0", "doc_id")
 
 
 def span_text(spans: str) -> Column:
@@ -118,21 +127,22 @@ def _outside(spans: list[dict]) -> list[tuple[int, int]]:
     return [*found, (at, 2**31 - 1)]
 
 
-def redact_credentials(docs: DataFrame, mark: str = "[credential]", doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def redact_credentials(docs: DataFrame, mark: str = "[credential]", text: str = "text", scope: int = 400) -> DataFrame:
     """``docs`` with every credential in the text replaced by ``mark``; other columns and all rows stay.
 
-    Rows that repeat an id but differ in text must not occur: spans belong to an id.
+    Spans belong to the text, whose two hashes they are joined by, so ids may be missing or repeated.
     """
-    found = (find_credentials(docs, doc_id=doc_id, text=text, **options).where((F.size("spans") > 0) & F.col("doc_id").isNotNull())
-             .groupBy(F.col("doc_id").alias("_id")).agg(F.max("spans").alias("_spans")))
+    keys = [F.xxhash64(docs[text]), F.crc32(F.encode(docs[text], "UTF-8"))]
+    found = (_find(docs, scope, keys, text).where(F.size("spans") > 0)
+             .groupBy("key_0", "key_1").agg(F.max("spans").alias("_spans")))
 
     def gaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"_id": batch["_id"], "_gaps": [_outside(spans) for spans in batch["_spans"]]})
+            yield batch[["key_0", "key_1"]].assign(_gaps=[_outside(spans) for spans in batch["_spans"]])
 
-    found = stored(found.mapInPandas(gaps, "_id long, _gaps array<struct<start: int, length: int>>"), "gaps")
+    found = stored(found.mapInPandas(gaps, "key_0 long, key_1 long, _gaps array<struct<start: int, length: int>>"), "gaps")
     clean = F.array_join(F.transform("_gaps", lambda g: F.substring(docs[text], g["start"] + 1, g["length"])), mark)
-    return (docs.join(found, docs[doc_id] == found["_id"], "left")
+    return (docs.join(found, (keys[0] == found["key_0"]) & (keys[1] == found["key_1"]), "left")
             .select(*[F.when(F.col("_gaps").isNull(), docs[c]).otherwise(clean).alias(c) if c == text else docs[c] for c in docs.columns]))
 
 

@@ -28,7 +28,7 @@ from shopreel.sources.tables import read_table
 # same spans as trying every position, without scanning a long run again from each of its characters.
 EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"[0-9](?:[\x20-]?[0-9])++"
+CARD = r"(?:(?<![0-9])|\G)[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 RULES = {"email": (EMAIL, "@"), "ip": (IP, "."), "card": (CARD, None), "phone": (PHONE, "+")}
 
@@ -42,13 +42,18 @@ GENERATORS = {
 PRIVATE_WORDS = "phone|tel|call|mobile|cell|fax|contact|reach|text|whatsapp|mail|write|telefon|llama|appelez|anruf"
 OTHER_WORDS = "order|invoice|version|isbn|page|part|serial|item|total|price|date|release|model|build|case|ref"
 CONTEXT = 24
+BLOCK = 500
+REACH = 1024  # no proposed span is longer
 SPAN = "struct<start: int, end: int, match: string, before: string>"
 FEATURES = ["n_digits", "n_groups", "longest_group", "first_group", "has_plus", "has_bracket", "has_dash", "has_slash", "has_dot", "has_space",
-            "has_at", "length", "private_word", "other_word", "like_date"]
+            "has_at", "has_article", "length", "private_word", "other_word", "like_date"]
 
 
 def located(text: Column, pattern: str) -> Column:
-    """Leftmost, non-overlapping matches with their positions in code points and the text before them."""
+    """Leftmost, non-overlapping matches with their positions in code points and the text before them.
+
+    Matches are placed block by block, so that a long list isn't copied for each of them.
+    """
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("piece"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
@@ -58,7 +63,18 @@ def located(text: Column, pattern: str) -> Column:
         span = F.struct(begin.alias("start"), end.alias("end"), part["match"].alias("match"), F.right(part["piece"], F.lit(CONTEXT)).alias("before"))
         return F.when(part["match"].isNull(), state).otherwise(
             F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans")))
-    return F.aggregate(parts, start, add, lambda state: state["spans"])
+
+    def append(state: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: F.struct((s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"),
+                                                               s["match"].alias("match"), s["before"].alias("before")))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["spans"], moved).alias("spans"))
+
+    def in_blocks(all_parts: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(all_parts) - 1) / BLOCK).cast("int"))
+        blocks = F.transform(numbers, lambda i: F.aggregate(F.slice(all_parts, i * BLOCK + 1, F.lit(BLOCK)), start, add))
+        return F.aggregate(blocks, start, append, lambda state: state["spans"])
+    # The matches are the only element of an array, so that they are found once for all blocks.
+    return F.get(F.transform(F.array(parts), in_blocks), F.lit(0))
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -89,6 +105,7 @@ def with_features(spans: DataFrame) -> DataFrame:
         "n_digits": F.length(F.regexp_replace(match, "[^0-9]", "")), "n_groups": F.size(groups),
         "longest_group": F.coalesce(F.array_max(F.transform(groups, F.length)), F.lit(0)), "first_group": F.coalesce(F.length(F.get(groups, F.lit(0))), F.lit(0)),
         "length": F.length(match), "has_at": F.regexp_like(match, F.lit("@|at")),
+        "has_article": F.regexp_like(match, F.lit(r"(?i)\x20at\x20(the|an?|this|that|my|your|our|his|her|its|their)\x20")),
         "private_word": F.regexp_like(before, F.lit(PRIVATE_WORDS)), "other_word": F.regexp_like(before, F.lit(OTHER_WORDS)),
         "like_date": F.regexp_like(match, F.lit(r"^((19|20)\d\d[./-]\d{1,2}[./-]\d{1,2}|\d{1,2}[./-]\d{1,2}[./-](19|20)\d\d)")),
         **{f"has_{name}": match.contains(sign) for name, sign in
@@ -102,7 +119,7 @@ def training_examples(spark: SparkSession, rows: int = 6000) -> DataFrame:
     private = ["(999) 999-9999", "999-999-9999", "999.999.9999", "099 9999999", "099/9999999", "09 99 99 99 99", "+99 999 999 999", "999 999 9999",
                "xxxx at xxxxx dot com", "xxx.xx (at) xxxxx.org", "xxxx @ xxxxx.net", "xxxx [at] xxxxxx [dot] com"]
     other = ["2099-09-09", "09/09/2099", "09.09.1999", "9999999", "99999999999", "999-9-99-999999-9", "9999 9999", "1999-2009", "99999-999-99",
-             "99.99.9999.99", "9 999 999", "999/999/99", "xx.xx at xxxxx dot xxxxxxxx", "9.99.999.9999", "999999999999999"]
+             "99.99.9999.99", "9 999 999", "999/999/99", "xx.xx at xxxxx dot xxxxxxxx", "xxxx at the dot xx", "xxx at this dot xxxx", "9.99.999.9999", "999999999999999"]
     words = {1: ["phone ", "call me: ", "tel. ", "reach us at ", "my mail is ", "mobile ", "xxxx xx ", ""],
              0: ["order ", "invoice no. ", "version ", "isbn ", "in the year ", "serial ", "xxxx xx ", "total "]}
 
@@ -141,11 +158,24 @@ def train_judge(spark: SparkSession, false_alarms: float = 0.005) -> SpanJudge:
     return SpanJudge(trees, max(0.5, highest + 1e-6))
 
 
+def not_overlapping(spans: DataFrame, others: DataFrame, counts: Column | None = None) -> DataFrame:
+    """``spans`` (shorter than ``REACH``) that overlap none of ``others`` in their row, or none that ``counts``.
+
+    Spans meet only others nearby, however many there are in a text.
+    """
+    near = F.explode(F.sequence(F.floor(F.col("start") / REACH) - 1, F.floor((F.col("end") - 1) / REACH)))
+    others = others.select(F.col("row").alias("_row"), F.col("start").alias("_start"), F.col("end").alias("_end"), near.alias("_near"),
+                           *[c for c in others.columns if c not in ("row", "start", "end")])
+    overlap = (F.col("row") == F.col("_row")) & (F.floor(F.col("start") / REACH) == F.col("_near")) & (F.col("_start") < F.col("end")) & (F.col("_end") > F.col("start"))
+    return spans.join(others, overlap if counts is None else overlap & counts, "left_anti")
+
+
 def find_personal_data(docs: DataFrame, judge: SpanJudge, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document with its spans by rule (one array per kind) and ``judged``, the spans the trees add.
 
     Spans count code points, the end excluded. A NULL text counts as empty; repeated rows are
-    searched separately; other columns don't matter.
+    searched separately; other columns don't matter. An empty table gives no rows. A text of several
+    megabytes takes seconds, whatever it holds.
     """
     t = F.col("text")
     none = F.array().cast(f"array<{SPAN}>")
@@ -168,12 +198,13 @@ def find_personal_data(docs: DataFrame, judge: SpanJudge, doc_id: str = "doc_id"
     def proposed(kind: str) -> Column:
         return F.transform(f"maybe_{kind}", lambda s: F.struct(F.lit(kind).alias("kind"), s.alias("span")))
 
-    maybe = found.select("row", F.concat(*RULES).alias("ruled"), F.explode(F.concat(*map(proposed, GENERATORS))).alias("m"))
-    maybe = maybe.where(~F.exists("ruled", lambda r: (r["start"] < F.col("m.span.end")) & (r["end"] > F.col("m.span.start"))))
-    judged = (judge.likelihood(maybe.select("row", "m.kind", "m.span.*")).where(F.col("likelihood") >= judge.threshold)
-              .groupBy("row").agg(F.collect_list(F.struct("start", "end", "kind", "likelihood")).alias("all")))
-    better = lambda s, o: (o["start"] < s["end"]) & (o["end"] > s["start"]) & (F.struct(o["likelihood"], o["start"], o["kind"]) > F.struct(s["likelihood"], s["start"], s["kind"]))
-    judged = judged.select("row", F.array_sort(F.filter("all", lambda s: ~F.exists("all", lambda o: better(s, o)))).alias("judged"))
+    maybe = found.select("row", F.explode(F.concat(*map(proposed, GENERATORS))).alias("m")).select("row", "m.kind", "m.span.*")
+    ruled = found.select("row", F.inline(F.concat(*RULES)))
+    judged = stored(judge.likelihood(not_overlapping(maybe, ruled)).where(F.col("likelihood") >= judge.threshold)
+                    .select("row", "start", "end", "kind", "likelihood"), "judged-spans")
+    order = F.struct("likelihood", "start", "kind")
+    best = not_overlapping(judged.withColumn("order", order), judged.select("row", "start", "end", order.alias("other_order")), F.expr("other_order > order"))
+    judged = best.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind", "likelihood"))).alias("judged"))
     return found.join(judged, "row", "left").select("doc_id", *RULES, "judged")
 
 

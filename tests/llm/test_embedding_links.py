@@ -63,5 +63,5 @@ def test_table_distances_stay_within_the_coding_error():
 
 def test_nothing_usable(spark):
     assert linked_vectors(build(spark, [])).count() == 0
-    assert [tuple(r) for r in linked_vectors(build(spark, [(4, None), (None, [1.0])])).collect()] == [(4, 0, 4, True), (None, 0, None, True)]
+    assert {tuple(r) for r in linked_vectors(build(spark, [(4, None), (None, [1.0])])).collect()} == {(4, 0, 4, True), (None, 0, None, True)}
     assert [tuple(r) for r in linked_vectors(build(spark, [(4, [1.0, 2.0]), (4, [1.0, 2.0])])).collect()] == [(4, 1, 4, True)] * 2

@@ -1,7 +1,9 @@
 """All names, addresses and numbers in these tests are made up."""
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopreel.llm.personal_data import find_personal_data, train_judge
 
@@ -49,3 +51,12 @@ def test_trees_add_likely_spans_and_leave_other_numbers(documents, judge):
 
 def test_empty_table(documents, judge):
     assert find_personal_data(documents([]), judge).count() == 0
+
+
+def test_long_texts_take_time_in_proportion(documents, judge):
+    texts = ["12, 345 67, " * 150_000, "(415) 555-0134, " * 60_000, "a.b@example.com " * 50_000, "x" * 3_000_000]
+    begun = time.monotonic()
+    found = find_personal_data(documents(list(enumerate(texts))), judge)
+    sizes = {r.doc_id: tuple(r[1:]) for r in found.select("doc_id", F.size("email"), F.get("email", F.size("email") - 1)["end"], F.coalesce(F.size("judged"), F.lit(0))).collect()}
+    assert sizes[0][0] == sizes[1][0] == sizes[3][0] == 0 and sizes[2][:2] == (50_000, 50_000 * 16 - 1)
+    assert sizes[1][2] == 60_000 and time.monotonic() - begun < 120
