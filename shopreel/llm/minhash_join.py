@@ -245,10 +245,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, ma
                     F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
 
 
-def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without the near copies of documents that stay; columns and other rows are unchanged."""
-    copies = near_duplicates(docs, **options).where(~F.col("kept")).select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, docs[options.get("doc_id", "doc_id")] == copies["_copy"], "left_anti")
+def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """``docs`` without the near copies of documents that stay; columns and other rows are unchanged.
+
+    A row without an id goes by a hash of its text, above all ids in use, so that documents with an id stay rather
+    than their copies without one. Rows that agree in both id and text stay or go together.
+    """
+    key = F.coalesce(docs[doc_id].cast("long"), F.xxhash64(docs[text]).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62)))
+    groups = near_duplicates(docs.select(key.alias("key"), docs[text].alias("text")), doc_id="key", text="text", **options)
+    copies = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_copy")).distinct()
+    return docs.join(copies, key == copies["_copy"], "left_anti")
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopreel.llm.tokens import read_vocabulary, token_pieces
@@ -183,12 +183,16 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 4096, **opt
 
 
 def packed_tokens(docs: DataFrame, placed: DataFrame, vocabulary: str, capacity: int = 4096) -> DataFrame:
-    """The sequences themselves: one row per piece with its token ids, together and in order by sequence.
+    """The sequences themselves: the rows of ``placed`` with their token ids, together and in order by sequence.
 
-    Documents must have distinct ids, which name their pieces.
+    ``ids`` holds little-endian 32-bit numbers. Documents may repeat or lack an id: pieces that agree in
+    document, place, length and checksum are the same.
     """
-    ids = token_pieces(docs, vocabulary, capacity).select("doc_id", "piece", "ids")
-    return (placed.select("doc_id", "piece", "sequence_id", "offset").join(ids, ["doc_id", "piece"])
+    same = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    ids = (token_pieces(docs, vocabulary, capacity).withColumn("ids_crc32", F.crc32("ids"))
+           .groupBy(*same).agg(F.first("ids").alias("ids")).withColumnsRenamed({c: f"_{c}" for c in same}))
+    both = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same])
+    return (placed.join(ids, both).drop(*[f"_{c}" for c in same])
             .repartition("sequence_id").sortWithinPartitions("sequence_id", "offset"))
 
 

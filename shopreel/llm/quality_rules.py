@@ -157,10 +157,16 @@ def judge_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES, host_limit
             .select("doc_id", *COUNTS[:5], "base_failed", "kept", "host", "broken_rules"))
 
 
-def keep_good_documents(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that pass the rules, with their columns unchanged (a row without an id stays)."""
-    rejected = judge_documents(docs, **options).where(~F.col("kept")).select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, docs[options.get("doc_id", "doc_id")] == rejected["_rejected"], "left_anti")
+def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source", **options) -> DataFrame:
+    """The rows of ``docs`` that pass the rules, with their columns unchanged.
+
+    A verdict depends on the text and the host, so rows are told by a hash of these; ids may be missing or repeated.
+    """
+    key = F.xxhash64(F.coalesce(docs[text], F.lit("")), docs[host].isNull(), F.coalesce(docs[host].cast("string"), F.lit("")))
+    judged = judge_documents(docs.select(key.alias("key"), docs[text].alias("text"), docs[host].alias("host")),
+                             doc_id="key", text="text", host="host", **options)
+    rejected = judged.where(~F.col("kept")).select(F.col("doc_id").alias("_rejected")).distinct()
+    return docs.join(rejected, key == rejected["_rejected"], "left_anti")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ class WordTokenizer:
     """Encodes texts word by word and remembers the ids of words it has seen.
 
     It suits vocabularies that ignore case, drop white space and never join letters across it: the
-    ids of a text are then the ids of its words in order. Ids are kept as little-endian 32-bit numbers.
+    ids of a text are then the ids of its words in order. A text that names one of the vocabulary's special
+    tokens is encoded as a whole. Ids are kept as little-endian 32-bit numbers.
     """
 
     _loaded: dict[int, WordTokenizer] = {}
@@ -34,7 +35,9 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self._tokenizer.encode_special_tokens = True  # single words are lower-cased first, which may create a name
+        self._whole = Tokenizer.from_str(vocabulary)
+        self._special = [t.content.encode() for t in self._whole.get_added_tokens_decoder().values() if t.special]
         self._ids: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}  # a full cache; words that are used again move back from it
 
@@ -48,6 +51,8 @@ class WordTokenizer:
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a text; the vocabulary is assumed to ignore case."""
+        if any(name in text for name in self._special):
+            return np.array(self._whole.encode(text.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
         words = text.lower().split()
         known = self._ids
         try:

@@ -59,9 +59,11 @@ def test_groups_match_comparing_everything(documents):
 
 
 def test_filter_keeps_one_of_each_group(documents):
-    docs = documents([(5, "a b c d e f g h"), (2, "A b c d e f g h"), (9, "other words"), (None, "a b c d e f g h"), (7, None), (8, None)])
+    docs = documents([(5, "a b c d e f g h"), (2, "A b c d e f g h"), (9, "other words"), (None, "a b c d e f g h"), (7, None), (8, None), (None, "some more words of a text")])
     left = keep_one_of_each(docs.selectExpr("*", "1 AS kept", "2 AS doc"))
-    assert sorted(str(r.doc_id) for r in left.collect()) == ["2", "7", "8", "9", "None"]
+    assert sorted((str(r.doc_id), r.text) for r in left.collect() if r.text) == [
+        ("2", "A b c d e f g h"), ("9", "other words"), ("None", "some more words of a text")]
+    assert left.where("text IS NULL").count() == 2
     assert left.columns == [*docs.columns, "kept", "doc"]
     assert near_duplicates(documents([])).count() == 0
 

@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 from shopreel.llm.packing import crossover, evolve, first_packing, pack_documents, pack_pieces, packed_tokens
 from shopreel.llm.tokens import WordTokenizer, read_vocabulary
 
-TEXTS = [None, "", " \n", "Hello, World! it's 12 o'clock", "<|endoftext|> is text", "É ́x Σας ΑΣ İ\x85b c", "wide space",
+TEXTS = [None, "", " \n", "Hello, World! it's 12 o'clock", "<|endoftext|> is a mark", "Not <|ENDOFTEXT|>, but a<|endoftext|>b", "É ́x Σας ΑΣ İ\x85b c", "wide space",
          "It's!? É, ß. x… …. a.b, ,, a' a1. ´. ² ²., 漢字。漢. 😀! İ. ŉ, é́.", "w " * 9000, "long" * 20_000, "again", "again"]
 
 
@@ -17,9 +17,7 @@ def vocabulary():
 
 
 def plain_ids(vocabulary, text):
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+    return [*Tokenizer.from_str(vocabulary).encode(text or "", add_special_tokens=False).ids, 1]
 
 
 def check_sequences(rows, capacity):

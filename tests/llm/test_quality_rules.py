@@ -57,8 +57,8 @@ def test_small_host_is_shrunk_towards_all_hosts(documents):
 
 
 def test_filter_keeps_columns_and_rows(documents, spark):
-    docs = documents([(1, prose(80)), (1, prose(80)), (2, "short"), (None, "short")]).selectExpr("*", "1 AS kept", "2 AS host")
+    docs = documents([(1, prose(80)), (1, prose(80)), (2, "short"), (None, "short"), (2, prose(90)), (None, prose(90))]).selectExpr("*", "1 AS kept", "2 AS host")
     good = keep_good_documents(docs)
     assert good.columns == docs.columns
-    assert sorted(str(r.doc_id) for r in good.collect()) == ["1", "1", "None"]
+    assert sorted((str(r.doc_id), r.text) for r in good.collect()) == [("1", prose(80))] * 2 + [("2", prose(90)), ("None", prose(90))]
     assert judge_documents(documents([])).count() == 0
