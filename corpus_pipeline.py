@@ -2,8 +2,8 @@
 
 Each stage reads what the one before it kept, as Parquet, and its decisions take effect: rejected
 documents and near copies go, credentials are blanked out in the text, and the mix holds every
-source as often as its target says. The last stage returns where each piece of the remaining
-documents lies in the training sequences.
+source as often as its target says. The last stage returns the training sequences: the token ids of
+each piece of the remaining documents, and where it lies.
 """
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopreel.llm.credentials import redact_credentials
 from shopreel.llm.minhash_join import keep_one_of_each
 from shopreel.llm.mixing import mixed_documents
-from shopreel.llm.packing import pack_documents
+from shopreel.llm.packing import pack_documents, packed_tokens
 from shopreel.llm.quality_rules import keep_good_documents
 from shopreel.llm.tokens import read_vocabulary
 from shopreel.session import stored
@@ -40,8 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its place in the training sequences."""
-    return pack_documents(docs, read_vocabulary())
+    """Every piece of every document with its token ids and its place, in order by training sequence."""
+    vocabulary = read_vocabulary()
+    return packed_tokens(docs, pack_documents(docs, vocabulary), vocabulary)
 
 
 STAGES = [
