@@ -137,16 +137,17 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = 100, date:
     Only page ids and digests are compared across the table; the pages themselves stay where they are
     read, unless there are too many revisits to send their ids to every task.
     A NULL html is an empty payload. Payloads of fewer than ``least_shared`` bytes are never
-    shared. Rows that repeat a page id each get a record. A task that runs twice writes the same
+    shared. Rows that repeat a page id each get a record. A page without an id revisits one that has an id. A task that runs twice writes the same
     bundle again, which then replaces itself.
     """
     html = F.coalesce("html", F.lit(""))
     digest = F.unhex(F.sha2(html, 256)).alias("digest")
     digests = pages.select("page_id", digest, F.octet_length(html).cast("long").alias("bytes"))
     first = digests.where(F.col("bytes") >= least_shared).groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
-    revisits = stored(digests.join(first.where("n > 1").drop("n"), "digest").where("page_id > refers_to")
-                      .select("page_id", "digest", "refers_to").distinct(), "revisits")
-    dealt = (pages.select("page_id", "url", "html", digest).join(revisits, ["page_id", "digest"], "left").drop("digest")
+    revisits = stored(digests.join(first.where("n > 1 AND refers_to IS NOT NULL"), "digest").where("page_id IS NULL OR page_id > refers_to")
+                      .select(F.col("page_id").alias("_page"), F.col("digest").alias("_digest"), "refers_to").distinct(), "revisits")
+    same = F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("digest") == F.col("_digest"))
+    dealt = (pages.select("page_id", "url", "html", digest).join(revisits, same, "left").drop("digest", "_page", "_digest")
              .sortWithinPartitions("page_id", "url", "html"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

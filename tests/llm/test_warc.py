@@ -48,10 +48,11 @@ def test_single_records_and_plain_decompression(pages, scratch_dir):
 
 
 def test_each_payload_of_a_page_is_stored(spark, scratch_dir):
-    pages = spark.createDataFrame([(1, "u", "a" * 200), (2, "u", "a" * 200), (2, "u", "b" * 200)], "page_id long, url string, html string")
+    pages = spark.createDataFrame([(1, "u", "a" * 200), (2, "u", "a" * 200), (2, "u", "b" * 200), (None, "u", "a" * 200), (None, "u", "c" * 200)], "page_id long, url string, html string")
     records = read_archives(write_archives(pages, scratch_dir), scratch_dir).collect()
-    digest = {c: hashlib.sha256(c.encode() * 200).hexdigest() for c in "ab"}
-    assert {(r.page_id, r.payload_digest, r.refers_to) for r in records} == {(1, digest["a"], None), (2, digest["a"], 1), (2, digest["b"], None)}
+    digest = {c: hashlib.sha256(c.encode() * 200).hexdigest() for c in "abc"}
+    assert {(r.page_id, r.payload_digest, r.refers_to) for r in records} == {(1, digest["a"], None), (2, digest["a"], 1), (2, digest["b"], None),
+                                                                           (None, digest["a"], 1), (None, digest["c"], None)}
 
 
 def test_no_pages(pages, scratch_dir):
