@@ -36,8 +36,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True  # single words are lower-cased first, which may create a name
-        self._whole = Tokenizer.from_str(vocabulary)
-        self._special = [t.content.encode() for t in self._whole.get_added_tokens_decoder().values() if t.special]
+        self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values() if t.special]
         self._ids: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}  # a full cache; words that are used again move back from it
 
@@ -52,7 +51,10 @@ class WordTokenizer:
     def encode(self, text: bytes) -> bytes:
         """Ids of a text; the vocabulary is assumed to ignore case."""
         if any(name in text for name in self._special):
-            return np.array(self._whole.encode(text.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
+            self._tokenizer.encode_special_tokens = False
+            ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+            self._tokenizer.encode_special_tokens = True
+            return np.array(ids, dtype="<u4").tobytes()
         words = text.lower().split()
         known = self._ids
         try:
