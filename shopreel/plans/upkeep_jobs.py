@@ -7,19 +7,21 @@ cluster's shared checkpoint folder.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopreel import DEFAULT_AS_OF
 from shopreel.functions.money import as_cents_decimal, cents
-from shopreel.functions.times import HOUR_MICROS, as_date, as_timestamp, delay_micros, delay_seconds, event_time
+from shopreel.functions.times import HOUR_MICROS, as_date, as_timestamp, date_key, delay_micros, delay_seconds, event_time
 from shopreel.operators.dedupe import latest_copy
 from shopreel.plans.silver import (SILVER_INVENTORY_COLUMNS, project_inventory, project_transactions,
-                                   route_deliveries, route_sales, silver_inventory)
+                                   route_deliveries, route_sales, silver_inventory, silver_transactions)
 from shopreel.session import run_folder, stored
-from shopreel.sources import files, topics, upkeep
-from shopreel.sources.tables import read_table
+from shopreel.sources import catalog, files, topics, upkeep
+from shopreel.sources.schemas import bronze_schema
+from shopreel.sources.tables import TOPIC_TABLES, read_table
 
 SILVER_EXPORT_SCHEMA = ("transaction_id string, customer_id string, product_id string, quantity int, unit_price double, "
                         "final_amount double, sale_ts timestamp")
@@ -36,6 +38,31 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.drift_report(topics.read_log(spark, data_dir))
 
 
+# --------------------------------------------------------------------------- bronze catalog
+def bronze_catalog_load(spark: SparkSession, data_dir: str, database: str | None = None,
+                        out_root: str | None = None) -> DataFrame:
+    """Load the landed rows of all feeds into catalog tables, one batch per feed and day of arrival.
+
+    The tables are created from the feeds' declared schemas in ``database`` (a new one under
+    ``out_root`` by default), unless they exist. Rows that don't fit are refused with an error, and
+    days that a table holds already are not loaded again. Returns a row per batch: its rows, and
+    the rows of the table once it was loaded, both read back from the table.
+    """
+    root = out_root or run_folder(spark, "bronze_catalog")
+    database = database or f"shopreel_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
+    day = F.to_date("ingestion_timestamp")
+    batches = []
+    for topic, feed in TOPIC_TABLES.items():
+        name = topic.replace("-", "_")
+        catalog.create_table(spark, f"{database}.{name}", bronze_schema(topic))
+        catalog.append_batches(read_table(spark, data_dir, feed), f"{database}.{name}", day)
+        batches.append(spark.table(f"{database}.{name}").groupBy(F.lit(name).alias("table_name"), day.alias("batch_date"))
+                       .agg(F.count("*").alias("rows_appended")))
+    in_order = Window.partitionBy("table_name").orderBy("batch_date")
+    return reduce(DataFrame.unionByName, batches).withColumn("rows_total", F.sum("rows_appended").over(in_order))
+
+
 # --------------------------------------------------------------------------- late arrivals
 def late_deliveries(bronze: DataFrame, as_of: str = DEFAULT_AS_OF, hours: int = 24) -> DataFrame:
     """Latest deliveries shipped more than ``hours`` before arrival, conformed for silver inventory."""
@@ -54,20 +81,22 @@ def late_inventory_upsert(spark: SparkSession, data_dir: str, as_of: str = DEFAU
                           out_root: str | None = None) -> DataFrame:
     """Record late deliveries in a side table and upsert them into silver inventory by update_id.
 
-    Silver inventory is created from bronze on the first run; late rows that pass the silver
-    rules replace matching ids or are inserted. Rerunning changes nothing.
+    Silver inventory is created from bronze on the first run. Late rows that pass the silver rules
+    replace matching ids or are inserted; a late id whose latest copy no longer passes (re-sent as
+    rejected, for example) leaves silver. Only the days that change are rewritten, so rerunning
+    changes nothing.
     """
     root = out_root or run_folder(spark, "late_inventory")
     bronze = read_table(spark, data_dir, "delivery_bronze")
-    late = late_deliveries(bronze, as_of)
+    late = stored(late_deliveries(bronze, as_of), "late-deliveries")
     side = upkeep.upsert_table(spark, f"{root}/late_arrivals", late, "update_id")
     silver_path = f"{root}/silver_inventory"
     if upkeep.read_or_none(spark, silver_path) is None:
-        silver_inventory(bronze, as_of).write.partitionBy("date_key").parquet(silver_path)
+        upkeep.replace_days(silver_inventory(bronze, as_of), silver_path)
     late_ids = late.select("update_id")
     routed = route_deliveries(latest_copy(bronze, ["update_id"]).join(late_ids, "update_id", "left_semi"), superseded=False)
     updates = project_inventory(routed, as_of).select(*SILVER_INVENTORY_COLUMNS)
-    upkeep.upsert_table(spark, silver_path, updates, "update_id", partition_by="date_key")
+    upkeep.upsert_days(silver_path, updates, late_ids, "update_id", {})
     return side.select(*late.columns)
 
 
@@ -80,11 +109,23 @@ def late_sales(bronze: DataFrame, as_of: str = DEFAULT_AS_OF, hours: int = 2) ->
 
 
 def late_sales_reconciliation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                              out_root: str | None = None) -> DataFrame:
-    """Sales that arrived more than 2 hours after their event, upserted into a reconciliation side table."""
-    root = out_root or run_folder(spark, "late_sales")
-    late = late_sales(read_table(spark, data_dir, "pos_bronze"), as_of)
-    return upkeep.upsert_table(spark, f"{root}/reconciliation", late, "transaction_id").select(*late.columns)
+                              out_root: str | None = None, since: str | None = None) -> DataFrame:
+    """Sales that arrived more than 2 hours after their event, upserted into a reconciliation side table.
+
+    The table is partitioned by the day of the sale, and a run rewrites only the days it changes. With
+    ``since``, only sales that arrived after that time are looked at: what was read before is older
+    than any new copy, so the new copies decide.
+    """
+    path = f"{out_root or run_folder(spark, 'late_sales')}/reconciliation"
+    landed = read_table(spark, data_dir, "pos_bronze")
+    if since is not None:
+        landed = landed.where(F.col("ingestion_timestamp") > as_timestamp(since))
+    late = stored(late_sales(landed, as_of).withColumn("date_key", date_key("sale_ts")), "late-sales")
+    if upkeep.read_or_none(spark, path) is None:
+        upkeep.replace_days(late, path)
+    else:
+        upkeep.upsert_days(path, late, late, "transaction_id", {})
+    return upkeep.read_written(late, path).drop("date_key")
 
 
 # --------------------------------------------------------------------------- incremental days
@@ -107,6 +148,13 @@ def touched_days(bronze: DataFrame, cutoff: str, as_of: str = DEFAULT_AS_OF) ->
     return full.select("date_key").unionByName(old.select("date_key")).distinct()
 
 
+def sales_of_days(bronze: DataFrame, days: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Silver sales of the given days. Only sales with a copy on one of them are searched for their latest copy."""
+    on_days = bronze.withColumn("date_key", date_key(event_time("timestamp"))).join(days, "date_key", "left_semi")
+    candidates = bronze.join(on_days.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    return silver_transactions(candidates, as_of).join(days, "date_key", "left_semi")
+
+
 def reprocess_late_days(spark: SparkSession, data_dir: str, cutoff: str = "2025-06-15 00:00:00",
                         as_of: str = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
     """Rebuild only the daily-sales partitions touched by sales ingested after ``cutoff``.
@@ -122,8 +170,7 @@ def reprocess_late_days(spark: SparkSession, data_dir: str, cutoff: str = "2025-
     earlier = daily_sales(project_transactions(route_sales(bronze.where(F.col("ingestion_timestamp") <= cut), superseded=False), as_of))
     earlier.write.mode("overwrite").partitionBy("date_key").parquet(f"{root}/daily_sales")
     days = stored(touched_days(bronze, cutoff, as_of), "touched-days")
-    silver = project_transactions(route_sales(bronze, superseded=False), as_of).join(days, "date_key", "left_semi")
-    upkeep.replace_days(stored(daily_sales(silver), "daily-sales"), f"{root}/daily_sales", days)
+    upkeep.replace_days(stored(daily_sales(sales_of_days(bronze, days, as_of)), "daily-sales"), f"{root}/daily_sales", days)
     return spark.read.parquet(f"{root}/daily_sales").join(days, "date_key", "left_semi").select(
         "date_key", "transactions", "revenue")
 

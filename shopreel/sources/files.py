@@ -38,9 +38,12 @@ def split_unreadable(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad_files
 
 
-def route_by_path(path_col: str = "source_file") -> F.Column:
-    """Feed from the file path: 'sales' or 'pos' → pos, 'cinema' → cinema, 'inventory' → inventory, first match wins."""
-    p = F.col(path_col)
+def route_by_path(path_col: str = "source_file", root: str = "") -> F.Column:
+    """Feed from the file path: 'sales' or 'pos' → pos, 'cinema' → cinema, 'inventory' → inventory, first match wins.
+
+    Only the part below the folder ``root`` counts, wherever the landing zone lies.
+    """
+    p = F.regexp_replace(path_col, rf"^.*?\Q{root.rstrip('/')}\E/", "") if root else F.col(path_col)
     return (F.when(p.contains("sales") | p.contains("pos"), "pos").when(p.contains("cinema"), "cinema")
             .when(p.contains("inventory"), "inventory").otherwise("other"))
 
@@ -57,12 +60,13 @@ def add_lineage(df: DataFrame, stage: str, as_of: str = DEFAULT_AS_OF, path_col:
     return out
 
 
-def clean_records(records: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def clean_records(records: DataFrame, as_of: str = DEFAULT_AS_OF, root: str = "") -> DataFrame:
     """Total and lineage per raw record: price rounded half up to cents × quantity truncated toward zero.
 
-    A missing or unreadable factor counts as 0; records of other feeds get a NULL total.
+    A missing or unreadable factor counts as 0; records of other feeds get a NULL total. The feed
+    follows from the file's path below ``root``.
     """
-    feed = route_by_path()
+    feed = route_by_path(root=root)
     qty = {"pos": "quantity", "cinema": "seats_booked", "inventory": "quantity_received"}
     price = {"pos": "unit_price", "cinema": "ticket_price", "inventory": "unit_cost"}
     total = F.lit(None).cast("double")
@@ -92,7 +96,7 @@ def raw_json_to_clean_json(spark: SparkSession, raw_root: str, layout: str, out_
     try:
         good, bad = split_unreadable(parsed)
         bad.write.mode("overwrite").parquet(f"{out_root}/unreadable")
-        write_clean_json(clean_records(good, as_of), f"{out_root}/clean")
+        write_clean_json(clean_records(good, as_of, raw_root), f"{out_root}/clean")
     finally:
         parsed.unpersist()
     back = spark.read.schema("record_id string, total double, processing_stage string, processed_at timestamp, "

@@ -21,6 +21,7 @@ PAYLOAD_DDL = {
 }
 
 TRANSPORT_COLUMNS = ["message_key", "kafka_timestamp", "partition", "offset", "ingestion_timestamp"]
+TRANSPORT_DDL = "message_key string, kafka_timestamp timestamp, partition int, offset bigint, ingestion_timestamp timestamp"
 
 
 def payload_schema(topic: str) -> StructType:
@@ -30,6 +31,12 @@ def payload_schema(topic: str) -> StructType:
     return StructType.fromDDL(PAYLOAD_DDL[topic])
 
 
+def bronze_schema(topic: str) -> StructType:
+    """The columns of a topic's bronze table: its payload, then how each message was carried."""
+    payload_schema(topic)
+    return StructType.fromDDL(f"{PAYLOAD_DDL[topic]}, {TRANSPORT_DDL}")
+
+
 def text_schema(topic: str) -> StructType:
     """The same fields, all read as text (numbers keep their JSON spelling)."""
     return StructType.fromDDL(", ".join(f"{f.name} string" for f in payload_schema(topic).fields))
