@@ -8,6 +8,7 @@ from shopreel import DEFAULT_AS_OF
 from shopreel.functions.text import strip
 from shopreel.functions.times import as_date, as_timestamp, date_key
 from shopreel.operators.asof import elementary_intervals
+from shopreel.operators.dedupe import latest_copy
 from shopreel.operators.scd import OPEN_START, scd2_from_extracts, touched_versions, validate_versions, version_key
 from shopreel.session import run_folder, stored
 from shopreel.sources.tables import read_table
@@ -198,3 +199,26 @@ def calendar(spark: SparkSession, holidays: DataFrame, start: str = "2025-01-01"
 def dim_calendar_build(spark: SparkSession, data_dir: str, start: str = "2025-01-01", end: str = "2025-12-31") -> DataFrame:
     """The calendar dimension between two dates, with holidays from the holiday table."""
     return calendar(spark, read_table(spark, data_dir, "holiday_dates"), start, end)
+
+
+def attribute_changes(snapshots: DataFrame, key: str, entity: str) -> DataFrame:
+    """Every attribute that differs between an id's rows in consecutive extracts, with both values as text.
+
+    An extract is all rows of one day; the last row of an id on that day counts. The comparison is
+    exact, and tells NULL from empty text.
+    """
+    attributes = [c for c in snapshots.columns if c not in (key, "extracted_at")]
+    sent = latest_copy(snapshots.withColumn("_extract", F.to_date("extracted_at")), [key, "_extract"], ["extracted_at"])
+    values = F.struct(*[F.col(c).cast("string").alias(c) for c in attributes])
+    pairs = sent.select(key, "extracted_at", values.alias("new")).withColumn("old", F.lag("new").over(Window.partitionBy(key).orderBy("extracted_at")))
+    compared = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value")) for c in attributes])
+    return pairs.where("old IS NOT NULL").select(
+        F.lit(entity).alias("entity"), F.col(key).alias("entity_id"), F.col("extracted_at").alias("changed_at"),
+        F.inline(F.filter(compared, lambda c: ~c.old_value.eqNullSafe(c.new_value)))).select(
+        "entity", "entity_id", "attribute", "old_value", "new_value", "changed_at")
+
+
+def dimension_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit trail of the customer and title master data: what changed between extracts, and from what to what."""
+    return attribute_changes(read_table(spark, data_dir, "customer_snapshots"), "customer_id", "customer").unionByName(
+        attribute_changes(read_table(spark, data_dir, "title_schedule"), "anime_id", "title"))

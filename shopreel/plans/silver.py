@@ -94,7 +94,8 @@ def route_sale_copies(df: DataFrame) -> DataFrame:
     return df.withColumn("route", _route(F.col("_is_latest"), quarantine, F.col("failed_rules")))
 
 
-def project_transactions(routed: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def project_transactions(routed: DataFrame, as_of: str = DEFAULT_AS_OF, also: Iterable[str] = ()) -> DataFrame:
+    """The silver rows among routed sales, with the bronze columns ``also`` at the end."""
     price = cents("unit_price")
     total = cents(F.col("quantity") * price)
     return routed.where(F.col("route") == "silver").select(
@@ -108,7 +109,7 @@ def project_transactions(routed: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataF
         trimmed_or_unknown("channel").alias("channel"),
         trimmed_or_unknown("store_location").alias("store_location"),
         (F.col("delay_us") > LATE_HOURS * HOUR_MICROS).alias("is_late_arrival"),
-        as_timestamp(as_of).alias("processed_at"),
+        as_timestamp(as_of).alias("processed_at"), *also,
     )
 
 

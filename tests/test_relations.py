@@ -1,4 +1,5 @@
 """Reports on suppliers, titles, baskets, cohorts and restated revenue, against plain calculations."""
+import datetime as dt
 import itertools
 import os
 from collections import Counter, defaultdict
@@ -69,3 +70,35 @@ def test_suppliers_and_cohorts(spark, sf0001):
     members = cohorts.groupby("cohort").members.agg(["min", "max"])
     customers = read_table(spark, sf0001, "customer_snapshots").select("customer_id").distinct().count()
     assert (members["min"] == members["max"]).all() and members["min"].sum() <= customers
+
+
+def test_review_claims_match_searching_all_purchases(spark, sf001):
+    proofs = defaultdict(list)
+    for r in silver.load_silver(spark, sf001)["transactions"].collect():
+        proofs[r.customer_id, "product", r.product_id].append(r.sale_ts)
+    for r in silver.load_silver(spark, sf001)["screenings"].collect():
+        proofs[r.customer_id, "title", (r.anime_title or "").strip().lower()].append(r.screening_ts)
+    got = {r.review_id: r for r in relations.verify_review_purchases(spark, sf001).collect()}
+    reviews = facts.fact_review_engagement_build(spark, sf001).collect()
+    assert len(got) == len(reviews)
+    for r in reviews:
+        target = r.target_id.lower() if r.target_type == "title" and r.target_id else r.target_id
+        known = r.customer_id and target and r.customer_id != relations.WALK_IN
+        last = max((t for t in proofs[r.customer_id, r.target_type, target] if t <= r.review_ts), default=None) if known else None
+        verdict = {(True, True): "confirmed", (True, False): "unproven", (False, True): "unclaimed", (False, False): "none"}[bool(r.verified_purchase), last is not None]
+        assert (got[r.review_id].last_purchase_ts, got[r.review_id].verdict) == (last, verdict)
+
+
+def test_merchandise_bought_after_screenings_matches_searching_all_visits(spark, sf001):
+    visits, visitors, buyers, sales = defaultdict(list), defaultdict(set), defaultdict(set), defaultdict(list)
+    for r in facts.star_inputs(spark, sf001)["attendance_fact"].collect():
+        if r.anime_title_id and r.customer_id and r.customer_id != relations.WALK_IN:
+            visits[r.anime_title_id, r.customer_id].append(r.screening_ts)
+            visitors[r.anime_title_id].add(r.customer_id)
+    for r in facts.star_inputs(spark, sf001)["sales_fact"].collect():
+        if any(t < r.sale_ts <= t + dt.timedelta(days=60) for t in visits.get((r.anime_title_id, r.customer_id), [])):
+            buyers[r.anime_title_id].add(r.customer_id)
+            sales[r.anime_title_id].append(r.final_amount)
+    got = {r.anime_title_id: tuple(r)[1:] for r in relations.screening_merch_conversion(spark, sf001, days=60).collect()}
+    assert got == {t: (len(v), len(buyers[t]), pytest.approx(100 * len(buyers[t]) / len(v)), len(sales[t]), pytest.approx(sum(sales[t])))
+                   for t, v in visitors.items()} and any(sales.values())

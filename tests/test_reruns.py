@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopreel.functions.json import is_json_object
 from shopreel.plans import dimensions, facts, reports, silver
+from shopreel.plans.quarantine import quarantine_release
 from shopreel.plans.review_text import review_language, review_sentiment
 from shopreel.plans.upkeep_jobs import reprocess_late_days
 from shopreel.session import shared_root
@@ -43,6 +44,17 @@ def test_emptied_day_disappears_when_late_days_are_reprocessed(spark, scratch_di
     assert [tuple(r) for r in got.collect()] == [(20250302, 2, 10.0)]
 
 
+def test_released_sales_leave_quarantine_once(spark, scratch_dir):
+    land_sales(spark, scratch_dir, [*FIRST, ("c", "2025-03-02T10:00:00", "2025-03-09 10:00:00"), ("d", "at noon", "2025-03-02 10:05:00"),
+                                    ("e", "2025-03-03T10:00:00", "2025-03-09 10:00:00")])
+    out = os.path.join(scratch_dir, "out")
+    days = sorted(tuple(r) for r in quarantine_release(spark, scratch_dir, out_root=out).collect())
+    assert days == [(20250302, 1, 5.0, 1, 5.0), (20250303, 0, 0.0, 1, 5.0)]
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/quarantine").select("transaction_id").collect()] == [("d",)]
+    assert quarantine_release(spark, scratch_dir, out_root=out).isEmpty()
+    assert sorted(r[0] for r in spark.read.parquet(f"{out}/silver").select("transaction_id").collect()) == ["a", "b", "c", "e"]
+
+
 @pytest.mark.parametrize("job, parts", [
     (silver.silver_transactions_build, {"silver", "quarantine", "rejected", "late"}), (silver.silver_screenings_build, {"silver", "quarantine", "rejected"}),
     (silver.silver_inventory_build, {"silver", "rejected", "filtered_statuses"}), (silver.silver_reviews_build, {"silver", "rejected"}),
