@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField
 
 from shopreel.functions.json import is_json_object, payload_text, record_id
 from shopreel.sources.schemas import PAYLOAD_DDL, payload_schema, text_schema
-from shopreel.sources.tables import FEED_IDS, TOPIC_TABLES, table_path
+from shopreel.sources.tables import FEED_IDS, TOPIC_TABLES, landed_paths, table_path
 
 LOG_SCHEMA_DDL = ("topic string, partition int, offset bigint, timestamp timestamp, timestampType int, "
                   "key binary, value binary")
@@ -20,11 +20,11 @@ LOG_SCHEMA_DDL = ("topic string, partition int, offset bigint, timestamp timesta
 
 def read_log_stream(spark: SparkSession, data_dir: str, table: str = "topic_messages",
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a landed topic log (Parquet files ``<table>*.parquet`` with Kafka's columns) from a data folder."""
-    r = spark.readStream.schema(LOG_SCHEMA_DDL).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream a landed topic log (Parquet files or folders ``<table>*.parquet`` with Kafka's columns) from a data folder."""
+    r = spark.readStream.schema(LOG_SCHEMA_DDL)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(data_dir.rstrip("/"))
+    return r.parquet(landed_paths(data_dir, table))
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap: str, topics: list[str], starting: str = "earliest") -> DataFrame:

@@ -3,6 +3,8 @@ import datetime as dt
 import os
 
 from shopreel.plans.silver import silver_screenings
+from shopreel.sources.topics import LOG_SCHEMA_DDL
+from shopreel.streaming.ingest import drain_topics_archive
 from shopreel.streaming.lateness import sales_lateness_stream_router, stream_volumes
 from shopreel.streaming.stateful import silver_stream_upsert, stream_dedupe
 
@@ -105,3 +107,21 @@ def test_stream_upsert_equals_batch_silver(spark, scratch_dir):
     assert sorted((r.booking_id, r.seats_booked) for r in streamed.collect()) == [("K1", 3), ("K3", 2)]
     replay = silver_stream_upsert(spark, src, out_root=out, max_files_per_trigger=1)
     assert sorted(map(repr, replay.collect())) == sorted(map(repr, batch.collect()))
+
+
+def land_folder(spark, folder, rows, schema, name):
+    """Write a table as a folder of several files, as Spark itself does."""
+    path = os.path.join(folder, f"{name}.parquet")
+    spark.createDataFrame(rows, schema).repartition(3).write.mode("append").parquet(path)
+
+
+def message(offset, value=b'{"transaction_id": "T1", "quantity": 2}'):
+    return ("pos-transactions", 0, offset, t("2025-01-05T10:00:00"), 0, None, value)
+
+
+def test_archive_reads_a_log_that_is_a_folder_of_files(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    land_folder(spark, src, [message(i) for i in range(6)], LOG_SCHEMA_DDL, "topic_messages")
+    assert sorted(r.offset for r in drain_topics_archive(spark, src, out, idle_seconds=1).collect()) == list(range(6))
+    land_folder(spark, src, [message(i) for i in range(6, 8)], LOG_SCHEMA_DDL, "topic_messages")
+    assert sorted(r.offset for r in drain_topics_archive(spark, src, out, idle_seconds=1).collect()) == list(range(8))
