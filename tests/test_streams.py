@@ -4,7 +4,7 @@ import os
 
 from shopreel.plans.silver import silver_screenings
 from shopreel.sources.topics import LOG_SCHEMA_DDL
-from shopreel.streaming.ingest import drain_topics_archive
+from shopreel.streaming.ingest import drain_topics_archive, topic_to_bronze_stream
 from shopreel.streaming.lateness import sales_lateness_stream_router, stream_volumes
 from shopreel.streaming.stateful import silver_stream_upsert, stream_dedupe
 
@@ -125,3 +125,11 @@ def test_archive_reads_a_log_that_is_a_folder_of_files(spark, scratch_dir):
     assert sorted(r.offset for r in drain_topics_archive(spark, src, out, idle_seconds=1).collect()) == list(range(6))
     land_folder(spark, src, [message(i) for i in range(6, 8)], LOG_SCHEMA_DDL, "topic_messages")
     assert sorted(r.offset for r in drain_topics_archive(spark, src, out, idle_seconds=1).collect()) == list(range(8))
+
+
+def test_bronze_reads_a_log_that_is_a_folder_of_files(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    for part in (range(6), range(6, 8)):
+        land_folder(spark, src, [message(i) for i in part], LOG_SCHEMA_DDL, "topic_messages")
+        bronze = topic_to_bronze_stream(spark, src, out_root=out)
+    assert sorted((r.offset, r.transaction_id, r.quantity) for r in bronze.collect()) == [(i, "T1", 2) for i in range(8)]
