@@ -6,22 +6,22 @@ from pyspark.sql import functions as F
 
 from shopreel.functions.times import HOUR_MICROS, delay_seconds, event_time
 from shopreel.session import run_folder
+from shopreel.sources.tables import landed_paths
 from shopreel.streaming.ingest import run_stream
 
 ROUTES = ("normal", "late", "quarantine")
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a landed table of a data folder: its files are named ``<table>*.parquet``.
+    """Stream a landed table of a data folder: files named ``<table>*.parquet``, or folders of such a name.
 
-    New files landing in the folder are picked up by later micro-batches.
+    New files landing there are picked up by later micro-batches.
     """
-    glob = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(data_dir.rstrip("/")).schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    paths = landed_paths(data_dir, table)
+    r = spark.readStream.schema(spark.read.parquet(paths).schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(data_dir.rstrip("/"))
+    return r.parquet(paths)
 
 
 def route_sales_stream(sales: DataFrame) -> DataFrame:

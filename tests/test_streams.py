@@ -133,3 +133,11 @@ def test_bronze_reads_a_log_that_is_a_folder_of_files(spark, scratch_dir):
         land_folder(spark, src, [message(i) for i in part], LOG_SCHEMA_DDL, "topic_messages")
         bronze = topic_to_bronze_stream(spark, src, out_root=out)
     assert sorted((r.offset, r.transaction_id, r.quantity) for r in bronze.collect()) == [(i, "T1", 2) for i in range(8)]
+
+
+def test_router_reads_a_table_that_is_a_folder_of_files(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    for part in (range(6), range(6, 8)):
+        land_folder(spark, src, [sale(f"S{i}", "2025-01-05T10:00:00", "2025-01-05T10:01:00", i) for i in part], POS_SCHEMA, "pos_bronze")
+        routed = sales_lateness_stream_router(spark, src, out_root=out)
+    assert sorted((r.offset, r.route) for r in routed.collect()) == [(i, "normal") for i in range(8)]
