@@ -141,3 +141,12 @@ def test_router_reads_a_table_that_is_a_folder_of_files(spark, scratch_dir):
         land_folder(spark, src, [sale(f"S{i}", "2025-01-05T10:00:00", "2025-01-05T10:01:00", i) for i in part], POS_SCHEMA, "pos_bronze")
         routed = sales_lateness_stream_router(spark, src, out_root=out)
     assert sorted((r.offset, r.route) for r in routed.collect()) == [(i, "normal") for i in range(8)]
+
+
+def test_upsert_reads_a_table_that_is_a_folder_of_files(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    for seats, hour in ((2, 10), (3, 11)):
+        rows = [booking(f"K{i}", seats, f"2025-01-05T{hour}:00:00", i) for i in range(4)]
+        land_folder(spark, src, rows, BOOKING_SCHEMA, "booking_bronze")
+        current = silver_stream_upsert(spark, src, out_root=out)
+    assert sorted((r.booking_id, r.seats_booked) for r in current.collect()) == [(f"K{i}", 3) for i in range(4)]
