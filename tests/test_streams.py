@@ -150,3 +150,11 @@ def test_upsert_reads_a_table_that_is_a_folder_of_files(spark, scratch_dir):
         land_folder(spark, src, rows, BOOKING_SCHEMA, "booking_bronze")
         current = silver_stream_upsert(spark, src, out_root=out)
     assert sorted((r.booking_id, r.seats_booked) for r in current.collect()) == [(f"K{i}", 3) for i in range(4)]
+
+
+def test_volumes_read_a_table_that_is_a_folder_of_files(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "src")
+    rows = [sale(f"S{d}", f"2025-01-0{d}T00:10:00", f"2025-01-0{d}T00:11:00", d) for d in range(1, 7)]
+    land_folder(spark, src, rows, POS_SCHEMA, "pos_bronze")
+    closed = {r.window_start: r.transactions for r in stream_volumes(spark, src, out_root=os.path.join(scratch_dir, "out")).collect()}
+    assert [closed.get(t(f"2025-01-0{d}T00:00:00")) for d in range(1, 4)] == [1, 1, 1]
