@@ -66,7 +66,7 @@ def dedupe_batch(batch: DataFrame, batch_id: int, root: str, delay_hours: int) -
             firsts = firsts.join(seen, "transaction_id", "left_anti")
         firsts = firsts.persist()
         firsts.write.mode("overwrite").parquet(f"{root}/out/batch={batch_id}")
-        (firsts.select("transaction_id", F.to_date("sale_ts").alias("sale_date")).write.mode("overwrite")
+        (firsts.select("transaction_id", F.to_date("sale_ts").alias("sale_date")).hint("rebalance", "sale_date").write.mode("overwrite")
          .partitionBy("sale_date").parquet(f"{root}/seen/batch={batch_id}"))
         batch_max = b.agg(F.max("sale_ts")).first()[0]
         new_max = max([t for t in (max_prev, batch_max) if t is not None], default=None)

@@ -158,3 +158,14 @@ def test_volumes_read_a_table_that_is_a_folder_of_files(spark, scratch_dir):
     land_folder(spark, src, rows, POS_SCHEMA, "pos_bronze")
     closed = {r.window_start: r.transactions for r in stream_volumes(spark, src, out_root=os.path.join(scratch_dir, "out")).collect()}
     assert [closed.get(t(f"2025-01-0{d}T00:00:00")) for d in range(1, 4)] == [1, 1, 1]
+
+
+def test_dedupe_reads_a_table_that_is_a_folder_of_files(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    for hour in (10, 11):
+        rows = [sale(f"S{i}", "2025-01-05T10:00:00", f"2025-01-05T{hour}:01:00", 100 * hour + i) for i in range(40)]
+        land_folder(spark, src, rows, POS_SCHEMA, "pos_bronze")
+        firsts = stream_dedupe(spark, src, out_root=out)
+    assert sorted(r.offset for r in firsts.collect()) == [1000 + i for i in range(40)]
+    day = os.path.join(out, "seen", "batch=0", "sale_date=2025-01-05")
+    assert len([f for f in os.listdir(day) if f.endswith(".parquet")]) == 1  # not one from every task
