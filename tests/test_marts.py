@@ -1,4 +1,6 @@
 """Two-level window jobs checked against straightforward pandas computations at sf0.01."""
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from shopreel.plans import customers, inventory
@@ -58,3 +60,26 @@ def test_touch_attribution_sums_to_booking_amount(spark, sf001):
     att = star_inputs(spark, sf001)["attendance_fact"].where("customer_id is not null and customer_id != ''")
     j = att.join(per, "booking_id", "left").select("total_amount", "s")
     assert j.where(F.col("s").isNull() | (F.abs(F.col("s") - F.col("total_amount")) > 1e-6)).count() == 0
+
+
+def test_attribution_of_a_busy_account_sorts_no_pairs(spark, scratch_dir):
+    start = dt.datetime(2025, 1, 10)
+    at = [start + dt.timedelta(hours=h) for h in range(0, 240, 3)]
+    sales = [(f"T{i}", "C1", "P1", 1, 2.0, m.isoformat(), "web", "Tokyo", 0, i, m) for i, m in enumerate(at)]
+    bookings = [(f"B{i}", "C1" if i < 20 else "C2", "T", m.isoformat(), "vip", 2, 10.0, None, "THR001", "cash", 0, i, m) for i, m in enumerate(at[::3])]
+    tail = "partition int, offset bigint, ingestion_timestamp timestamp"
+    spark.createDataFrame(sales, "transaction_id string, customer_id string, product_id string, quantity int, unit_price double, timestamp string, "
+                                 f"channel string, store_location string, {tail}").write.parquet(f"{scratch_dir}/pos_bronze.parquet")
+    spark.createDataFrame(bookings, "booking_id string, customer_id string, anime_title string, screening_time string, ticket_type string, seats_booked int, "
+                                    f"ticket_price double, concession_amount double, theater_id string, payment_method string, {tail}"
+                          ).write.parquet(f"{scratch_dir}/booking_bronze.parquet")
+    spark.createDataFrame([], "review_id string, customer_id string, product_id string, anime_title string, rating int, review_text string, review_date string, "
+                              f"verified_purchase boolean, helpful_votes int, {tail}").write.parquet(f"{scratch_dir}/review_bronze.parquet")
+    spark.createDataFrame([], "term string, kind string, label string").write.parquet(f"{scratch_dir}/text_lexicon.parquet")
+    split = customers.touch_attribution(spark, scratch_dir, block=3)
+    expected = []
+    for i, m in enumerate(at[::3]):
+        hits = [f"T{k}" for k, a in enumerate(at) if i < 20 and m - dt.timedelta(days=7) <= a < m]
+        expected += [(f"B{i}", "purchase", hit, 20.0 / len(hits)) for hit in hits] or [(f"B{i}", "none", None, 20.0)]
+    assert sorted(map(repr, map(tuple, split.collect()))) == sorted(map(repr, expected))
+    assert "Window" not in split._jdf.queryExecution().optimizedPlan().toString()
