@@ -77,11 +77,12 @@ def product_recommendations(spark: SparkSession, data_dir: str, as_of: str = DEF
     the model's blocked recommendation step for k more products than its members bought. So removing
     bought products always leaves k where k exist, and candidates grow with a customer's own purchases.
     """
-    inter = interaction_matrix(spark, data_dir, as_of)
-    users = dense_ids(inter, "customer_id", "uid")
-    items = dense_ids(inter, "product_id", "iid")
-    data = (inter.join(users, "customer_id").join(items, "product_id")
-            .withColumn("strength", F.col("units").cast("double") + F.coalesce("rating", F.lit(0.0))))
+    # Training and every later step read these tables again, so each is computed once.
+    inter = stored(interaction_matrix(spark, data_dir, as_of), "interactions")
+    users = stored(dense_ids(inter, "customer_id", "uid"), "customer-numbers")
+    items = stored(dense_ids(inter, "product_id", "iid"), "product-numbers")
+    data = stored(inter.join(users, "customer_id").join(items, "product_id").select(
+        "uid", "iid", "purchases", (F.col("units").cast("double") + F.coalesce("rating", F.lit(0.0))).alias("strength")), "strengths")
     als = ALS(userCol="uid", itemCol="iid", ratingCol="strength", implicitPrefs=True, rank=rank, maxIter=max_iter,
               regParam=0.05, alpha=10.0, coldStartStrategy="drop", seed=7)
     model = als.fit(data)

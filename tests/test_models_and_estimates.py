@@ -1,4 +1,5 @@
 """Approximate aggregates within their error bounds, and models by held-out accuracy and properties."""
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -73,3 +74,22 @@ def test_forecast_covers_next_week_for_every_product(spark, sf001):
     days = sorted(r.day for r in fc.select("day").distinct().collect())
     assert [(d - last).days for d in days] == list(range(1, 8))
     assert fc.where(F.col("forecast_units") < 0).count() == 0
+
+
+def test_recommendations_read_the_sales_once(spark, scratch_dir):
+    tail = "partition int, offset bigint, ingestion_timestamp timestamp"
+    at = dt.datetime(2025, 1, 5, 10)
+    pairs = [("C1", "P1"), ("C1", "P2"), ("C2", "P2"), ("C2", "P3"), ("C3", "P1")]
+    sales = [(f"T{i}", c, p, 1, 2.0, at.isoformat(), "web", "Tokyo", 0, i, at) for i, (c, p) in enumerate(pairs)]
+    tables = {
+        "pos_bronze": (sales, "transaction_id string, customer_id string, product_id string, quantity int, unit_price double, timestamp string, "
+                              f"channel string, store_location string, {tail}"),
+        "review_bronze": ([], "review_id string, customer_id string, product_id string, anime_title string, rating int, review_text string, "
+                              f"review_date string, verified_purchase boolean, helpful_votes int, {tail}"),
+        "product_catalog": ([(f"P{i}", "A1", "Mug") for i in range(1, 4)], "product_id string, anime_title_id string, category string"),
+        "text_lexicon": ([], "term string, kind string, label string")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    recs = models.product_recommendations(spark, scratch_dir)
+    assert {(r.customer_id, r.product_id) for r in recs.collect()} == {("C1", "P3"), ("C2", "P1"), ("C3", "P2"), ("C3", "P3")}
+    assert not [f for f in recs.inputFiles() if "_bronze" in f]  # later steps start from stored interactions
