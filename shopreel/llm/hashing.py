@@ -90,11 +90,11 @@ def word_hashes(texts: Sequence[bytes], prefix: int | None = None) -> tuple[np.n
     return hashes, np.concatenate([[0], np.searchsorted(starts, ends)])
 
 
-def text_blocks(texts: Sequence[bytes]) -> Iterator[tuple[int, int]]:
+def text_blocks(texts: Sequence[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of texts that together hold about one block of bytes; a longer text stands alone."""
     begin, size = 0, 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > BLOCK_BYTES:
+        if size and size + len(text) > block_bytes:
             yield begin, i
             begin, size = i, 0
         size += len(text) + 1

@@ -102,3 +102,17 @@ def test_cache_overflow_keeps_ids_right(vocabulary, monkeypatch):
     tokenizer = WordTokenizer(vocabulary)
     for text in ("a b c d e", "f g", "a f b g h"):
         assert tokenizer.encode(text.encode()) == np.array(plain_ids(vocabulary, text)[:-1], "<u4").tobytes()
+
+
+def test_texts_encoded_together_look_up_each_distinct_word_once(vocabulary):
+    tokenizer = WordTokenizer(vocabulary)
+    looked_up = []
+    encode_words = tokenizer._encode_words
+    tokenizer._encode_words = lambda words: looked_up.extend(words.to_pylist()) or encode_words(words)
+    texts = [t or "" for t in TEXTS]
+    ids = [np.array(plain_ids(vocabulary, t)[:-1], "<u4").tobytes() for t in texts]
+    assert tokenizer.encode_all([t.encode() for t in texts]) == ids
+    assert len(looked_up) == len(set(looked_up)) > 0
+    looked_up.clear()
+    assert tokenizer.encode_all([t.encode() for t in reversed(texts)]) == ids[::-1]
+    assert not looked_up
