warehouse_refresh: read only the partitions that an upsert needs

Symptom: every upsert read its whole table four times, and the refresh read the silver table once more for the facts, even when few days changed.
Evidence: in the event log over the large input, 934,558 stored sales were scanned for old rows, for the new content and for the totals, and 1,018,278 again to find emptied days, while 19 days had changed.
Fix: look up the ids by their key alone, read whole rows only in partitions that hold some of them or that change, compare old and new rows in one aggregate, and take emptied days from the report. Callers now store the rows they pass, so none is written twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 967 -> 802 s, shuffle 3.86 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 1.67 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3180 -> 2628 s, shuffle 37.79 -> 24.26 GB, spill 0.00 -> 0.00 GB, read 29.02 -> 9.60 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 950 -> 792 s, shuffle 3.83 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 1.65 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -20,7 +20,7 @@ from shopreel.plans.facts import attendance_fact, sales_fact
 from shopreel.plans.silver import silver_screenings, silver_transactions
 from shopreel.session import run_folder, stored
 from shopreel.sources.tables import FEED_IDS, read_table
-from shopreel.sources.upkeep import read_or_none, read_written, replace_days, upsert_days
+from shopreel.sources.upkeep import in_partitions, read_or_none, read_written, replace_days, upsert_days
 
 
 @dataclass(frozen=True)
@@ -67,11 +67,12 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, root: str, since: str,
         key = FEED_IDS[line.feed]
         landed = read_table(spark, data_dir, line.feed).where(F.col("ingestion_timestamp") > as_timestamp(since))
         ids = stored(landed.select(key).distinct(), "new-ids")
-        silver = _silver(line, landed, as_of)
+        silver = stored(_silver(line, landed, as_of), "new-silver")
         amount = {"amount": F.sum(as_cents_decimal(line.amount))}
         days = upsert_days(f"{root}/{line.silver}", silver, ids, key, amount)
-        written = read_written(silver, f"{root}/{line.silver}").join(ids, key, "left_semi").select(*silver.columns)
-        fact_days = upsert_days(f"{root}/{line.fact}", _fact(line, written, data_dir, as_of), ids, key, amount)
+        written = read_written(silver, f"{root}/{line.silver}").where(in_partitions(silver)).join(ids, key, "left_semi").select(*silver.columns)
+        fact = stored(_fact(line, written, data_dir, as_of), "new-facts")
+        fact_days = upsert_days(f"{root}/{line.fact}", fact, ids, key, amount)
         parts += [days.withColumn("table_name", F.lit(line.silver)), fact_days.withColumn("table_name", F.lit(line.fact))]
     changes = parts[0]
     for part in parts[1:]:

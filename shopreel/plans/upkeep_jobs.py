@@ -95,7 +95,7 @@ def late_inventory_upsert(spark: SparkSession, data_dir: str, as_of: str = DEFAU
         upkeep.replace_days(silver_inventory(bronze, as_of), silver_path)
     late_ids = late.select("update_id")
     routed = route_deliveries(latest_copy(bronze, ["update_id"]).join(late_ids, "update_id", "left_semi"), superseded=False)
-    updates = project_inventory(routed, as_of).select(*SILVER_INVENTORY_COLUMNS)
+    updates = stored(project_inventory(routed, as_of).select(*SILVER_INVENTORY_COLUMNS), "updates")
     upkeep.upsert_days(silver_path, updates, late_ids, "update_id", {})
     return side.select(*late.columns)
 

@@ -50,19 +50,35 @@ def replace_days(df: DataFrame, path: str, days: DataFrame | None = None, partit
     """
     spark = df.sparkSession
     current = read_or_none(spark, path)
-    (df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(path))
+    _overwrite_days(df, path, partition_by)
     if current is None:
         return
     old = spark.read.parquet(path).select(partition_by).distinct()
     if days is not None:
         old = old.join(days.select(partition_by), partition_by, "left_semi")
-    emptied = old.join(df.select(partition_by), partition_by, "left_anti").where(F.col(partition_by).isNotNull()).collect()
-    nothing = spark.createDataFrame([], df.drop(partition_by).schema)
-    for (value,) in emptied:  # at most one per partition
+    _empty_days(df, path, old.join(df.select(partition_by), partition_by, "left_anti"), partition_by)
+
+
+def _overwrite_days(df: DataFrame, path: str, partition_by: str) -> None:
+    (df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_by).parquet(path))
+
+
+def _empty_days(df: DataFrame, path: str, emptied: DataFrame, partition_by: str) -> None:
+    """Leave the partitions ``emptied`` of the table at ``path``, which has the columns of ``df``, without rows."""
+    nothing = df.sparkSession.createDataFrame([], df.drop(partition_by).schema)
+    for (value,) in emptied.select(partition_by).where(F.col(partition_by).isNotNull()).collect():  # at most one per partition
         nothing.write.mode("overwrite").parquet(f"{path}/{partition_by}={value}")
 
 
+def in_partitions(of: DataFrame, partition_by: str = "date_key") -> Column:
+    """Whether a row lies in a partition that ``of`` has rows for, as a filter by which Spark reads no other partition.
+
+    The values are collected: at most one per partition.
+    """
+    return F.col(partition_by).isin([value for (value,) in of.select(partition_by).distinct().collect()])
+
+
 def upsert_table(spark: SparkSession, path: str, updates: DataFrame, key: str, partition_by: str | None = None) -> DataFrame:
     """Upsert ``updates`` (one row per key) into the Parquet table at ``path`` and return the table.
 
@@ -89,22 +105,28 @@ def upsert_days(path: str, rows: DataFrame, ids: DataFrame, key: str, totals: di
     An id without a row in ``rows`` leaves the table. A partition changes if the multiset of its rows
     does, in any column. Returns a row per changed partition: ``rows_before``, ``rows_after``, and each of
     ``totals`` (aggregates by name) before and after. Repeating a call finds nothing to change and writes nothing.
+
+    The ids are looked up in the whole table; its other columns are read only in partitions that hold
+    some of them or that change. ``rows`` and ``ids`` are read several times, so they should be stored.
     """
     table = read_written(rows, path)
-    rows = stored(rows, "new-rows")
-    old = stored(table.join(ids.select(key), key, "left_semi").select(*rows.columns), "old-rows")
-    days = stored(old.exceptAll(rows).unionByName(rows.exceptAll(old)).select(partition_by).distinct(), "changed-days")
+    ids = ids.select(key)
+    holding = in_partitions(table.join(ids, key, "left_semi"), partition_by) | F.col(partition_by).isNull()
+    old = table.where(holding).join(ids, key, "left_semi").select(*rows.columns)
+    balance = old.withColumn("_more", F.lit(-1)).unionByName(rows.withColumn("_more", F.lit(1))).groupBy(*rows.columns).agg(F.sum("_more").alias("_more"))
+    days = stored(balance.where("_more != 0").select(partition_by).distinct(), "changed-days")
+    changed = in_partitions(days, partition_by)
     totals = {"rows": F.count("*"), **totals}
 
     def measured(df: DataFrame, when: str) -> DataFrame:
         return df.groupBy(partition_by).agg(*[c.alias(f"{name}_{when}") for name, c in totals.items()])
 
-    current = table.join(days, partition_by, "left_semi")
-    content = stored(current.join(ids.select(key), key, "left_anti").select(*rows.columns)
-                     .unionByName(rows.join(days, partition_by, "left_semi").select(*rows.columns)), "changed-content")
+    current = table.where(changed)
+    content = stored(current.join(ids, key, "left_anti").select(*rows.columns).unionByName(rows.where(changed)), "changed-content")
     changes = stored(days.join(measured(current, "before"), partition_by, "left").join(measured(content, "after"), partition_by, "left"), "changes")
     if not days.isEmpty():
-        replace_days(content, path, days, partition_by)
+        _overwrite_days(content, path, partition_by)
+        _empty_days(content, path, changes.where("rows_before > 0 AND rows_after IS NULL"), partition_by)
     return changes.na.fill(0, ["rows_before", "rows_after"])
 
 

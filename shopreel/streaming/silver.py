@@ -80,8 +80,8 @@ def store_latest(latest: DataFrame, root: str, lexicon: DataFrame, as_of: str) -
             key = FEED_IDS[TOPIC_TABLES[topic]]
             ids = latest.where(F.col("topic") == topic).select(F.col("record_id").alias(key))
             routed = stored(route_messages(latest, topic), "routed-messages")
-            upsert_days(f"{root}/silver/{feed.table}", feed.project(routed, lexicon, as_of), ids, key, {})
-            upsert_days(f"{root}/set_aside/{feed.table}", rows_set_aside(routed), ids, key, {}, "arrival_key")
+            upsert_days(f"{root}/silver/{feed.table}", stored(feed.project(routed, lexicon, as_of), "new-silver"), ids, key, {})
+            upsert_days(f"{root}/set_aside/{feed.table}", stored(rows_set_aside(routed), "new-set-aside"), ids, key, {}, "arrival_key")
 
 
 def rows_set_aside(routed: DataFrame) -> DataFrame:

@@ -64,6 +64,21 @@ def test_ids_can_move_leave_and_come(spark, scratch_dir):
         assert sorted((r.id, r.date_key) for r in spark.read.parquet(path).collect()) == [("a", 1), ("c", 4), ("d", 3), ("e", 3)]
 
 
+def test_upsert_reads_whole_rows_only_where_ids_or_changes_are(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    stored = [("a", 1, 1), ("a", 1, 1), (None, 5, 1), ("b", 2, 2), ("c", 3, 2)]  # made up: one row comes twice, one has no id
+    spark.createDataFrame(stored, "id string, amount int, date_key int").write.partitionBy("date_key").parquet(path)
+    # Made up: amounts of another type, so that reading them fails.
+    spark.createDataFrame([("d", "four")], "id string, amount string").write.parquet(f"{path}/date_key=3")
+    rows = spark.createDataFrame([("a", 1, 1), ("b", 2, 2), ("e", 6, 4)], "id string, amount int, date_key int")
+    for expected in ([(1, 3, 2, 7, 6), (4, 0, 1, None, 6)], []):
+        changes = upsert_days(path, rows, rows, "id", {"sum": F.sum("amount")})
+        assert sorted(tuple(r) for r in changes.select("date_key", "rows_before", "rows_after", "sum_before", "sum_after").collect()) == expected
+    left = spark.read.schema(rows.schema).parquet(path).where("date_key != 3").collect()
+    assert sorted(map(repr, map(tuple, left))) == sorted(map(repr, [("a", 1, 1), (None, 5, 1), ("b", 2, 2), ("c", 3, 2), ("e", 6, 4)]))
+    assert upsert_days(path, rows.limit(0), rows.limit(0), "id", {}).isEmpty()
+
+
 def test_builds_accept_empty_feeds(spark, sf0001, scratch_dir):
     for table in ("pos_bronze", "booking_bronze", "delivery_bronze", "review_bronze"):
         spark.read.parquet(f"{sf0001}/{table}.parquet").limit(0).write.parquet(f"{scratch_dir}/{table}.parquet")
