quarantine_release: add released sales to their days without rewriting them

Symptom: releasing a few late sales rewrote almost all of the silver table, as such sales fall on nearly every day.
Evidence: over the large input, 43,736 released sales touched 181 days, for which 1,062,014 sales were stored anew, shuffled and written.
Fix: days that hold none of the released ids keep their files and get the new sales in further ones. A release that stopped half-way is still finished by the next one. Other upserts go on rewriting the days they change, since frequent additions would leave many small files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 862 -> 664 s, shuffle 2.46 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 3.22 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 806 -> 302 MB; at 6 GB of input CPU 2969 -> 2318 s, shuffle 22.75 -> 12.60 GB, spill 0.00 -> 0.00 GB, read 25.29 -> 19.75 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 783 -> 648 s, shuffle 2.44 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.21 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 806 -> 302 MB.

@@ -26,7 +26,7 @@ def quarantine_release(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     reviewed = route_sale_copies(held.withColumn("_is_latest", F.lit(True)))
     approved = reviewed.where(F.col("sale_ts").isNotNull() & (F.size("failed_rules") == 0)).withColumn("route", F.lit("silver"))
     released = stored(project_transactions(approved, as_of), "released")
-    days = upsert_days(f"{root}/silver", released, released, "transaction_id", {"revenue": F.sum(as_cents_decimal("final_amount"))})
+    days = upsert_days(f"{root}/silver", released, released, "transaction_id", {"revenue": F.sum(as_cents_decimal("final_amount"))}, add_files=True)
     if not released.isEmpty():
         write_side_table(stored(held.join(released, "transaction_id", "left_anti").select(*held.columns), "still-held"), f"{root}/quarantine")
     before, after = (F.coalesce(f"revenue_{when}", F.lit(0)) for when in ("before", "after"))

@@ -76,7 +76,7 @@ def in_partitions(of: DataFrame, partition_by: str = "date_key") -> Column:
 
     The values are collected: at most one per partition.
     """
-    return F.col(partition_by).isin([value for (value,) in of.select(partition_by).distinct().collect()])
+    return F.col(partition_by).isin([value for (value,) in of.select(partition_by).distinct().collect() if value is not None])
 
 
 def upsert_table(spark: SparkSession, path: str, updates: DataFrame, key: str, partition_by: str | None = None) -> DataFrame:
@@ -99,7 +99,8 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, key: str, p
     return spark.read.parquet(path)
 
 
-def upsert_days(path: str, rows: DataFrame, ids: DataFrame, key: str, totals: dict[str, Column], partition_by: str = "date_key") -> DataFrame:
+def upsert_days(path: str, rows: DataFrame, ids: DataFrame, key: str, totals: dict[str, Column], partition_by: str = "date_key",
+                add_files: bool = False) -> DataFrame:
     """Make ``rows`` the only rows of the given ``ids`` in the table at ``path``; rewrite just the partitions that change.
 
     An id without a row in ``rows`` leaves the table. A partition changes if the multiset of its rows
@@ -108,6 +109,9 @@ def upsert_days(path: str, rows: DataFrame, ids: DataFrame, key: str, totals: di
 
     The ids are looked up in the whole table; its other columns are read only in partitions that hold
     some of them or that change. ``rows`` and ``ids`` are read several times, so they should be stored.
+
+    With ``add_files``, partitions that hold none of the ids keep their files and get the new rows in
+    further ones. That suits calls that are rare: frequent ones would leave many small files.
     """
     table = read_written(rows, path)
     ids = ids.select(key)
@@ -121,10 +125,14 @@ def upsert_days(path: str, rows: DataFrame, ids: DataFrame, key: str, totals: di
     def measured(df: DataFrame, when: str) -> DataFrame:
         return df.groupBy(partition_by).agg(*[c.alias(f"{name}_{when}") for name, c in totals.items()])
 
-    current = table.where(changed)
-    content = stored(current.join(ids, key, "left_anti").select(*rows.columns).unionByName(rows.where(changed)), "changed-content")
-    changes = stored(days.join(measured(current, "before"), partition_by, "left").join(measured(content, "after"), partition_by, "left"), "changes")
+    growing = changed & ~holding if add_files else F.lit(False)
+    rewritten = changed & ~growing
+    content = stored(table.where(rewritten).join(ids, key, "left_anti").select(*rows.columns).unionByName(rows.where(rewritten)), "changed-content")
+    after = content.unionByName(table.where(growing)).unionByName(rows.where(growing))
+    changes = stored(days.join(measured(table.where(changed), "before"), partition_by, "left").join(measured(after, "after"), partition_by, "left"), "changes")
     if not days.isEmpty():
+        if add_files:  # first, so that an id that moves is never missing
+            rows.where(growing).hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
         _overwrite_days(content, path, partition_by)
         _empty_days(content, path, changes.where("rows_before > 0 AND rows_after IS NULL"), partition_by)
     return changes.na.fill(0, ["rows_before", "rows_after"])

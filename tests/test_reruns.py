@@ -55,6 +55,25 @@ def test_released_sales_leave_quarantine_once(spark, scratch_dir):
     assert sorted(r[0] for r in spark.read.parquet(f"{out}/silver").select("transaction_id").collect()) == ["a", "b", "c", "e"]
 
 
+def test_release_adds_to_a_day_without_rewriting_it(spark, scratch_dir):
+    late = [("c", "2025-03-02T10:00:00", "2025-03-09 10:00:00"), ("d", "2025-03-01T11:00:00", "2025-03-09 10:00:00")]
+    land_sales(spark, scratch_dir, [*FIRST, *late, *late, (None, "2025-03-02T11:00:00", "2025-03-02 11:05:00")])
+    out = os.path.join(scratch_dir, "out")
+    silver.silver_transactions_build(spark, scratch_dir, out_root=out)
+    held = spark.createDataFrame(spark.read.parquet(f"{out}/quarantine").collect(), spark.read.parquet(f"{out}/quarantine").schema)
+    built = set(glob.glob(f"{out}/silver/*/*.parquet"))
+    days = sorted(tuple(r) for r in quarantine_release(spark, scratch_dir, out_root=out).collect())
+    assert days == [(20250301, 1, 5.0, 1, 5.0), (20250302, 2, 10.0, 1, 5.0)]
+    released = set(glob.glob(f"{out}/silver/*/*.parquet"))
+    assert built < released
+    # A release that stopped after it wrote one of the two days, and before the sales left quarantine.
+    day = f"{out}/silver/date_key=20250301"
+    spark.createDataFrame(spark.read.parquet(day).where("transaction_id = 'a'").collect(), spark.read.parquet(day).schema).write.mode("overwrite").parquet(day)
+    held.write.mode("overwrite").parquet(f"{out}/quarantine")
+    assert [tuple(r) for r in quarantine_release(spark, scratch_dir, out_root=out).collect()] == [(20250301, 1, 5.0, 1, 5.0)]
+    assert sorted((r[0] for r in spark.read.parquet(f"{out}/silver").select("transaction_id").collect()), key=str) == [None, "a", "b", "c", "d"]
+
+
 @pytest.mark.parametrize("job, parts", [
     (silver.silver_transactions_build, {"silver", "quarantine", "rejected", "late"}), (silver.silver_screenings_build, {"silver", "quarantine", "rejected"}),
     (silver.silver_inventory_build, {"silver", "rejected", "filtered_statuses"}), (silver.silver_reviews_build, {"silver", "rejected"}),
